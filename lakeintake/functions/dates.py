@@ -38,7 +38,7 @@ def utc_date(instant: Column) -> Column:
 
 def _padded_date(year: Column, month: Column, day: Column) -> Column:
     text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def dmy_date(text: Column) -> Column:
