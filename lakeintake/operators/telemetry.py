@@ -170,17 +170,19 @@ READING_COLUMNS = (
 )
 
 
-def room_readings(snapshots: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+def room_readings(
+    snapshots: DataFrame, extra_keys: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
     """One wide row per snapshot room reading with group-averaged measures and UTC date parts.
 
     ``extra_keys`` widens the group key (for example ``device`` to average within one device only) and
-    is kept in the output.
+    is kept in the output; ``carry`` columns are kept in the output without changing the groups.
     """
-    for key in extra_keys:
+    for key in (*extra_keys, *carry):
         if key not in snapshots.columns:
-            raise ValueError(f"unknown key column {key}")
-    base = snapshots.select(*extra_keys, "HomeID", "TimeStamp", "TimeZone", "Rooms")
-    parts = room_partials(base, READING_MEASURES, carry=extra_keys)
+            raise ValueError(f"unknown column {key}")
+    base = snapshots.select(*extra_keys, *carry, "HomeID", "TimeStamp", "TimeZone", "Rooms")
+    parts = room_partials(base, READING_MEASURES, carry=(*extra_keys, *carry))
     group = Window.partitionBy(*extra_keys, *GROUP_KEYS)
     averaged = {
         name: F.try_divide(
@@ -189,7 +191,7 @@ def room_readings(snapshots: DataFrame, extra_keys: Sequence[str] = ()) -> DataF
         for name in READING_MEASURES
     }
     out = parts.withColumns({"_g": F.sum("_n").over(group), **averaged}).where(F.col("_g") > 0)
-    return with_date_parts(out).select(*extra_keys, *READING_COLUMNS)
+    return with_date_parts(out).select(*extra_keys, *carry, *READING_COLUMNS)
 
 
 def select_device_batch(snapshots: DataFrame, devices: DataFrame, column: str = "MacAddress") -> DataFrame:

@@ -30,7 +30,7 @@ def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------------
 # Reference SQL building blocks: rooms with keys, their measurements, and the per-group averages.
 
-_ROOMS_CTE = """
+ROOM_READINGS_CTE_SQL = """
 rooms AS (
   SELECT HomeID, TimeStamp, TimeZone, unnest(Rooms) AS r FROM home_snapshots
 ),
@@ -115,7 +115,7 @@ def pivot_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PIVOT_MEASUREMENTS_SQL = (
     "WITH "
-    + _ROOMS_CTE
+    + ROOM_READINGS_CTE_SQL
     + """
 SELECT HomeID, TimeStamp, RoomName, CAST(BoilerOutput AS DOUBLE) AS BoilerOutput,
        CAST(MeasuredTemperature AS DOUBLE) AS MeasuredTemperature, CAST(SetPoint AS DOUBLE) AS SetPoint,
@@ -130,7 +130,7 @@ def room_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.room_readings(snapshots(spark, tables_dir))
 
 
-ROOM_READINGS_SQL = "WITH " + _ROOMS_CTE + "SELECT * FROM readings"
+ROOM_READINGS_SQL = "WITH " + ROOM_READINGS_CTE_SQL + "SELECT * FROM readings"
 
 
 def derive_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,7 +299,7 @@ def daily_room_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DAILY_ROOM_CLIMATE_SQL = (
     "WITH "
-    + _ROOMS_CTE
+    + ROOM_READINGS_CTE_SQL
     + f"""
 SELECT HomeID, RoomName, CAST({duck_epoch_ts('TimeStamp')} AS DATE) AS day, count(*) AS readings,
        avg(MeasuredTemperature) AS temperature, avg(SetPoint) AS set_point, avg(BoilerOutput) AS boiler
@@ -321,7 +321,7 @@ def heating_gap_by_home(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 HEATING_GAP_BY_HOME_SQL = (
     "WITH "
-    + _ROOMS_CTE
+    + ROOM_READINGS_CTE_SQL
     + """
 SELECT HomeID, paired, below, CASE WHEN paired = 0 THEN NULL ELSE below / paired END AS share FROM (
   SELECT HomeID,
@@ -359,7 +359,7 @@ def temperature_anomalies(spark: SparkSession, tables_dir: str, threshold: float
 
 TEMPERATURE_ANOMALIES_SQL = (
     "WITH "
-    + _ROOMS_CTE
+    + ROOM_READINGS_CTE_SQL
     + """,
 r AS (SELECT HomeID, RoomID, TimeStamp, MeasuredTemperature FROM readings
       WHERE MeasuredTemperature IS NOT NULL AND RoomID IS NOT NULL),
@@ -407,7 +407,7 @@ def boiler_output_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 BOILER_OUTPUT_MODEL_SQL = (
     "WITH "
-    + _ROOMS_CTE
+    + ROOM_READINGS_CTE_SQL
     + """,
 xy AS (SELECT HomeID, SetPoint - MeasuredTemperature AS x, BoilerOutput AS y FROM readings
        WHERE BoilerOutput IS NOT NULL AND SetPoint IS NOT NULL AND MeasuredTemperature IS NOT NULL),
