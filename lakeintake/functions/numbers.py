@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optionally signed plain decimal: digits, optionally a point and more digits (21.7, -0.5, 20).
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-
-
-def _strip(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+# Optionally signed plain decimal (21.7, -0.5, 20) with optional surrounding white space; group 1 is
+# the integer part, so one regular expression both validates the text and truncates it toward zero.
+DECIMAL_TEXT = r"^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*$"
 
 
 def is_decimal_text(text: Column) -> Column:
     """True when the text, trimmed of surrounding white space, is a plain signed decimal; false otherwise."""
-    return F.coalesce(_strip(text).rlike(DECIMAL_TEXT), F.lit(False))
+    return F.coalesce(text.rlike(DECIMAL_TEXT), F.lit(False))
 
 
 def truncated_int(text: Column) -> Column:
@@ -23,8 +20,7 @@ def truncated_int(text: Column) -> Column:
 
     This is the lenient string-to-int cast applied to telemetry values: ``'21.7'`` gives 21,
     ``'-0.5'`` gives 0, while ``'n/a'``, ``''``, ``'22,5'`` and ``'1e2'`` give null. It stays valid
-    under ANSI mode because the integer part is taken textually and cast with ``try_cast``.
+    under ANSI mode: a non-matching text extracts as the empty string, and ``try_cast`` turns that
+    (or an integer too large for the type) into null.
     """
-    stripped = _strip(text)
-    whole = F.regexp_extract(stripped, r"^([+-]?[0-9]+)", 1)
-    return F.when(stripped.rlike(DECIMAL_TEXT), whole.try_cast("int"))
+    return F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("int")

@@ -75,17 +75,29 @@ def flatten_measurements(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _measure_partials(measurements: Column, name: str) -> tuple[Column, Column]:
-    """Sum and count of the integer values of one measurement kind inside a room's array."""
-    values = F.transform(
-        F.filter(measurements, lambda m: m["Name"] == F.lit(name)),
-        lambda m: truncated_int(m["Value"]),
+def _measure_partials(measurements: Column, names: Sequence[str]) -> Column:
+    """Struct of the sum (``s{i}``) and count (``c{i}``) of integer values of each kind ``names[i]``.
+
+    Each measurement's text is parsed once (``transform``) and all kinds are summed in a single pass
+    over the array (``aggregate``), so the work per room does not grow with the number of kinds.
+    """
+    parsed = F.transform(
+        measurements, lambda m: F.struct(m["Name"].alias("n"), truncated_int(m["Value"]).alias("v"))
     )
-    total = F.aggregate(
-        values, F.lit(0).cast("long"), lambda acc, v: acc + F.coalesce(v, F.lit(0)).cast("long")
+    zero = F.lit(0).cast("long")
+    init = F.struct(
+        *[zero.alias(f"s{i}") for i in range(len(names))], *[zero.alias(f"c{i}") for i in range(len(names))]
     )
-    count = F.size(F.filter(values, lambda v: v.isNotNull()))
-    return total, count
+
+    def merge(acc: Column, m: Column) -> Column:
+        sums, counts = [], []
+        for i, name in enumerate(names):
+            value = F.when(m["n"] == F.lit(name), m["v"])
+            sums.append((acc[f"s{i}"] + F.coalesce(value, zero)).alias(f"s{i}"))
+            counts.append((acc[f"c{i}"] + F.when(value.isNotNull(), 1).otherwise(0)).alias(f"c{i}"))
+        return F.struct(*sums, *counts)
+
+    return F.when(measurements.isNull(), init).otherwise(F.aggregate(parsed, init, merge))
 
 
 def room_partials(snapshots: DataFrame, names: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -112,10 +124,14 @@ def room_partials(snapshots: DataFrame, names: Sequence[str], carry: Sequence[st
         F.col("r.setpointOrigin").alias("SetPointOrigin"),
         _room_count(ms).alias("_n"),
     ]
-    for name in names:
-        total, count = _measure_partials(ms, name)
-        cols += [total.alias(f"_s_{name}"), count.alias(f"_c_{name}")]
-    return rooms.select(*cols)
+    if names:
+        cols.append(_measure_partials(ms, names).alias("_p"))
+    out = rooms.select(*cols)
+    if not names:
+        return out
+    parts = [F.col(f"_p.s{i}").alias(f"_s_{n}") for i, n in enumerate(names)]
+    parts += [F.col(f"_p.c{i}").alias(f"_c_{n}") for i, n in enumerate(names)]
+    return out.select(*[c for c in out.columns if c != "_p"], *parts)
 
 
 def pivot_measurements(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeintake.operators import quality as Q
-from lakeintake.session import read_table, run_folder
+from lakeintake.session import read_table, run_folder, spread
 from lakeintake.sources.delimited import write_delimited, write_quarantine
 
 SCALE_FACTOR = 2.5
@@ -15,7 +15,7 @@ MINIMUM_TOTAL = 10_000_000.0
 
 
 def fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "fact_rows")
+    return spread(read_table(spark, tables_dir, "fact_rows"))
 
 
 # Reference SQL fragments ----------------------------------------------------------------------------

@@ -15,13 +15,13 @@ from lakeintake.operators import retail as R
 from lakeintake.operators import routing as RT
 from lakeintake.operators import versions as V
 from lakeintake.plans.sql_fragments import duck_dmy_date, duck_ymd_date
-from lakeintake.session import read_table
+from lakeintake.session import read_table, spread
 
 log = logging.getLogger(__name__)
 
 
 def partner_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "partner_files")
+    return spread(read_table(spark, tables_dir, "partner_files"))
 
 
 def _names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,13 +18,13 @@ from lakeintake.plans.sql_fragments import (
     duck_is_decimal,
     duck_truncated_int,
 )
-from lakeintake.session import read_table
+from lakeintake.session import read_table, spread
 from lakeintake.sources.snapshots import conform_snapshots
 
 
 def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed snapshot records under the declared nested schema."""
-    return conform_snapshots(read_table(spark, tables_dir, "home_snapshots"))
+    return spread(conform_snapshots(read_table(spark, tables_dir, "home_snapshots")))
 
 
 # ---------------------------------------------------------------------------------------------------
