@@ -65,19 +65,30 @@ def offset_days(date_offset: Column) -> Column:
     return F.when(date_offset.startswith("Week"), days * 7).otherwise(days)
 
 
-def resolve_retailer_rules(rules: DataFrame) -> DataFrame:
-    """One row per retailer: rule rows, conflict flag, and the effective values when unambiguous."""
+def type_overrides(rules: DataFrame) -> DataFrame:
+    """(retailer, file_type) -> new_file_type, with ``_ambiguous`` when a type maps two ways."""
     entries = rules.select("retailer", F.explode("type_map").alias("t")).select(
         "retailer", F.col("t.file_type").alias("file_type"), F.col("t.new_file_type").alias("new")
     )
+    return entries.groupBy("retailer", "file_type").agg(
+        F.min("new").alias("new_file_type"), (F.count_distinct("new") > 1).alias("_ambiguous")
+    )
+
+
+def resolve_retailer_rules(rules: DataFrame) -> DataFrame:
+    """One row per retailer: rule rows, conflict flag, and the effective values when unambiguous.
+
+    A retailer conflicts when several rule rows name it or one of its file types maps two ways. Its
+    override values and day offset are given only when exactly one row names it.
+    """
     two_way = (
-        entries.groupBy("retailer", "file_type")
-        .agg(F.count_distinct("new").alias("_targets"))
-        .where(F.col("_targets") > 1)
+        type_overrides(rules)
+        .where("_ambiguous")
         .select("retailer")
         .distinct()
         .withColumn("_two_way", F.lit(True))
     )
+
     def single(c: str) -> Column:
         return F.when(F.count(F.lit(1)) == 1, F.first(c)).alias(c)
 
@@ -101,79 +112,31 @@ def resolve_retailer_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def type_overrides(rules: DataFrame) -> DataFrame:
-    """(retailer, file_type) -> new_file_type, with ``_ambiguous`` when a type maps two ways."""
-    entries = rules.select("retailer", F.explode("type_map").alias("t")).select(
-        "retailer", F.col("t.file_type").alias("file_type"), F.col("t.new_file_type").alias("new")
-    )
-    return entries.groupBy("retailer", "file_type").agg(
-        F.min("new").alias("new_file_type"), (F.count_distinct("new") > 1).alias("_ambiguous")
-    )
-
-
-def _with_rule(files: DataFrame, rules: DataFrame, retailer_col: str) -> DataFrame:
-    """Joins each file to its retailer's resolved rule (columns prefixed ``rule_``)."""
-    resolved = resolve_retailer_rules(rules).select(
-        F.col("retailer").alias("rule_retailer"),
-        F.col("rows").alias("rule_rows"),
-        F.col("output_name").alias("rule_output_name"),
-        F.col("calendar_name").alias("rule_calendar_name"),
-        F.col("frequency").alias("rule_frequency"),
-        F.col("offset_days").alias("rule_offset_days"),
-        F.col("date_offset").alias("rule_date_offset"),
-    )
-    return files.join(resolved, files[retailer_col] == resolved["rule_retailer"], "left")
-
-
-def _with_type(files: DataFrame, rules: DataFrame, retailer_col: str, type_col: str) -> DataFrame:
-    types = type_overrides(rules).select(
-        F.col("retailer").alias("_tr"),
-        F.col("file_type").alias("_tt"),
-        F.col("new_file_type").alias("rule_new_type"),
-        F.col("_ambiguous").alias("rule_type_ambiguous"),
-    )
-    cond = (files[retailer_col] == types["_tr"]) & (files[type_col] == types["_tt"])
-    return files.join(types, cond, "left").drop("_tr", "_tt")
+# Restatement renames -------------------------------------------------------------------------------------
 
+WEEKLY_KINDS = ("weekly_history", "weekly")
+DAILY_KIND = "daily_history"
 
-# Restatement rewrites ----------------------------------------------------------------------------------
 
+def restatement_parts(names: DataFrame) -> DataFrame:
+    """Restated names with their kind, tokens, retailer, file type, period and (weekly) retail week.
 
-def weekly_parts(names: DataFrame) -> DataFrame:
-    """Weekly restatements with tokens, retailer, file type and period (``yyyyww`` plus frequency)."""
-    kind = restatement_kind(F.col("name"))
-    tok = name_tokens(F.col("name"))
-    hist = token(F.col("_tok"), 4) == "History"
-    return (
-        names.withColumn("kind", kind)
-        .where(F.col("kind").isin("weekly_history", "weekly"))
-        .withColumn("_tok", tok)
-        .withColumn("retailer", F.when(hist, token(F.col("_tok"), 5)).otherwise(token(F.col("_tok"), 4)))
-        .withColumn("file_type", F.when(hist, token(F.col("_tok"), 6)).otherwise(token(F.col("_tok"), 5)))
-        .withColumn("_period", F.when(hist, token(F.col("_tok"), 7)).otherwise(token(F.col("_tok"), 6)))
-        .withColumn("year_week", F.substring(F.col("_period"), 1, 6))
-    )
-
-
-def lookup_week_date(weekly: DataFrame, calendar: DataFrame, rules: DataFrame) -> DataFrame:
-    """Adds ``base_date``: the calendar date of the file's retail week under the retailer's calendar name.
-
-    The calendar alias applies only when exactly one rule row names the retailer; with several rows the
-    lookup is ambiguous and gives null. Only the file's side is upper-cased.
+    Token positions: a daily restatement, or a weekly one whose t4 is exactly ``History``, has retailer
+    t5, type t6 and period t7; any other weekly one has retailer t4, type t5 and period t6. A weekly
+    period is ``yyyyww`` followed by the frequency; a daily period is ``yyyyMMdd`` followed by it.
     """
-    with_rule = _with_rule(weekly, rules, "retailer")
-    cal_name = F.when(
-        (F.col("rule_rows") == 1) & F.col("rule_calendar_name").isNotNull(), F.col("rule_calendar_name")
-    ).otherwise(F.col("retailer"))
-    keyed = with_rule.withColumn("_cal_key", F.upper(cal_name))
-    cal = parse_retail_calendar(calendar).select(
-        F.col("retailer").alias("_cr"), F.col("year_week").alias("_cw"), F.col("publish_date").alias("_pd")
-    )
-    joined = keyed.join(
-        cal, (keyed["_cal_key"] == cal["_cr"]) & (keyed["year_week"] == cal["_cw"]), "left"
+    tok = F.col("_tok")
+    daily = F.col("kind") == DAILY_KIND
+    shifted = daily | (token(tok, 4) == "History")
+    return (
+        names.withColumn("kind", restatement_kind(F.col("name")))
+        .where(F.col("kind").isNotNull())
+        .withColumn("_tok", name_tokens(F.col("name")))
+        .withColumn("retailer", F.when(shifted, token(tok, 5)).otherwise(token(tok, 4)))
+        .withColumn("file_type", F.when(shifted, token(tok, 6)).otherwise(token(tok, 5)))
+        .withColumn("_period", F.when(shifted, token(tok, 7)).otherwise(token(tok, 6)))
+        .withColumn("year_week", F.when(~daily, F.substring(F.col("_period"), 1, 6)))
     )
-    ambiguous = F.coalesce(F.col("rule_rows"), F.lit(0)) > 1
-    return joined.withColumn("base_date", F.when(~ambiguous, F.col("_pd"))).drop("_cr", "_cw", "_pd", "_cal_key")
 
 
 def _original_name(tok: Column, retailer: Column, file_type: Column, frequency: Column, day: Column) -> Column:
@@ -184,66 +147,86 @@ def _original_name(tok: Column, retailer: Column, file_type: Column, frequency:
     )
 
 
-def rewrite_weekly_names(names: DataFrame, calendar: DataFrame, rules: DataFrame) -> DataFrame:
-    """Weekly restated names renamed to their original: ``t0=t1-t2=t3-R-T-F=yyyyMMdd``.
+def rename_restatements(names: DataFrame, calendar: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every restated name with the name of the original delivery it corrects: ``t0=t1-t2=t3-R-T-F=yyyyMMdd``.
+
+    R is the retailer's output name, T its type override, and the date the base date plus the
+    retailer's offset (``Week_n`` weeks or ``Day_n`` days). A weekly restatement's base date is the
+    retail calendar's date for its week, looked up under the retailer's calendar alias upper-cased, and
+    F is the retailer's frequency override or the period's text after the week. A daily
+    restatement's base date is its own eight digits and F the period's text after them.
 
-    R is the retailer's output name, T its type override, F its weekly frequency override (else the
-    period's text after the week), and the date is the calendar date of the week plus the retailer's
-    offset. ``reason`` explains a null ``new_name``: a calendar miss, an ambiguous rule or type.
+    One pass over the names with left joins to the per-retailer rules, type overrides and parsed
+    calendar. ``new_name`` is null with a ``reason`` for an ambiguous rule or type, a calendar miss or
+    an impossible date.
     """
-    w = lookup_week_date(weekly_parts(names), calendar, rules)
-    w = _with_type(w, rules, "retailer", "file_type")
-    single = F.coalesce(F.col("rule_rows"), F.lit(0)) <= 1
-    r_name = F.when(single, F.coalesce(F.col("rule_output_name"), F.col("retailer")))
-    t_name = F.coalesce(F.col("rule_new_type"), F.col("file_type"))
-    freq = F.coalesce(F.col("rule_frequency"), F.substring(F.col("_period"), 7, 1 << 20))
-    day = F.date_add(F.col("base_date"), F.coalesce(F.col("rule_offset_days"), F.lit(0)))
+    parts = restatement_parts(names)
+    resolved = resolve_retailer_rules(rules).select(
+        F.col("retailer").alias("_rr"),
+        F.col("rows").alias("_rows"),
+        F.col("output_name").alias("_out"),
+        F.col("calendar_name").alias("_cal"),
+        F.col("frequency").alias("_freq"),
+        F.col("offset_days").alias("_offset"),
+    )
+    types = type_overrides(rules).select(
+        F.col("retailer").alias("_tr"),
+        F.col("file_type").alias("_tt"),
+        F.col("new_file_type").alias("_new_type"),
+        F.col("_ambiguous").alias("_type_two_way"),
+    )
+    cal = parse_retail_calendar(calendar).select(
+        F.col("retailer").alias("_cr"), F.col("year_week").alias("_cw"), F.col("publish_date").alias("_pd")
+    )
+    j = parts.join(resolved, parts["retailer"] == resolved["_rr"], "left")
+    j = j.join(types, (j["retailer"] == types["_tr"]) & (j["file_type"] == types["_tt"]), "left")
+    weekly = F.col("kind").isin(*WEEKLY_KINDS)
+    single = F.coalesce(F.col("_rows"), F.lit(0)) <= 1
+    alias = F.when((F.col("_rows") == 1) & F.col("_cal").isNotNull(), F.col("_cal")).otherwise(F.col("retailer"))
+    j = j.withColumn("_cal_key", F.when(weekly, F.upper(alias)))
+    j = j.join(cal, (j["_cal_key"] == cal["_cr"]) & (j["year_week"] == cal["_cw"]), "left")
+    base = F.when(weekly, F.when(single, F.col("_pd"))).otherwise(ymd_date(F.col("_period")))
+    freq = F.when(weekly, F.coalesce(F.col("_freq"), F.substring(F.col("_period"), 7, 1 << 20))).otherwise(
+        F.substring(F.col("_period"), 9, 1 << 20)
+    )
+    day = F.date_add(F.col("base_date"), F.coalesce(F.col("_offset"), F.lit(0)))
     reason = (
         F.when(~single, F.lit("ambiguous_rule"))
-        .when(F.coalesce(F.col("rule_type_ambiguous"), F.lit(False)), F.lit("ambiguous_type"))
-        .when(F.col("base_date").isNull(), F.lit("calendar_miss"))
+        .when(F.coalesce(F.col("_type_two_way"), F.lit(False)), F.lit("ambiguous_type"))
+        .when(F.col("base_date").isNull() & weekly, F.lit("calendar_miss"))
+        .when(F.col("base_date").isNull(), F.lit("impossible_date"))
+    )
+    out = j.withColumn("base_date", base).withColumn("reason", reason)
+    new_name = _original_name(
+        F.col("_tok"),
+        F.coalesce(F.col("_out"), F.col("retailer")),
+        F.coalesce(F.col("_new_type"), F.col("file_type")),
+        freq,
+        day,
     )
-    return w.select(
+    return out.select(
         "name",
         "kind",
         "retailer",
+        "file_type",
         "year_week",
         "base_date",
-        F.when(reason.isNull(), _original_name(F.col("_tok"), r_name, t_name, freq, day)).alias("new_name"),
-        reason.alias("reason"),
+        F.when(F.col("reason").isNull(), new_name).alias("new_name"),
+        "reason",
     )
 
 
-def rewrite_daily_names(names: DataFrame, rules: DataFrame) -> DataFrame:
-    """Daily restated names renamed to their original: ``t0=t1-t2=t3-R-T-F=yyyyMMdd``.
+def lookup_week_date(names: DataFrame, calendar: DataFrame, rules: DataFrame) -> DataFrame:
+    """Weekly restatements with retailer, retail week and the calendar's publication date (``base_date``)."""
+    renamed = rename_restatements(names, calendar, rules)
+    return renamed.where(F.col("kind").isin(*WEEKLY_KINDS))
 
-    R and T as for weekly names; F is the period's text after its eight digits (no frequency override);
-    the date is those eight digits plus the retailer's offset. ``new_name`` is null, with a ``reason``,
-    for an impossible date or an ambiguous rule or type.
-    """
-    tok = name_tokens(F.col("name"))
-    d = (
-        names.withColumn("kind", restatement_kind(F.col("name")))
-        .where(F.col("kind") == "daily_history")
-        .withColumn("_tok", tok)
-        .withColumn("retailer", token(F.col("_tok"), 5))
-        .withColumn("file_type", token(F.col("_tok"), 6))
-        .withColumn("_period", token(F.col("_tok"), 7))
-    )
-    d = _with_type(_with_rule(d, rules, "retailer"), rules, "retailer", "file_type")
-    single = F.coalesce(F.col("rule_rows"), F.lit(0)) <= 1
-    base = ymd_date(F.col("_period"))
-    day = F.date_add(base, F.coalesce(F.col("rule_offset_days"), F.lit(0)))
-    r_name = F.coalesce(F.col("rule_output_name"), F.col("retailer"))
-    t_name = F.coalesce(F.col("rule_new_type"), F.col("file_type"))
-    freq = F.substring(F.col("_period"), 9, 1 << 20)
-    reason = (
-        F.when(~single, F.lit("ambiguous_rule"))
-        .when(F.coalesce(F.col("rule_type_ambiguous"), F.lit(False)), F.lit("ambiguous_type"))
-        .when(base.isNull(), F.lit("impossible_date"))
-    )
-    return d.select(
-        "name",
-        F.when(reason.isNull(), _original_name(F.col("_tok"), r_name, t_name, freq, day)).alias("new_name"),
-        reason.alias("reason"),
-    )
+
+def rewrite_weekly_names(names: DataFrame, calendar: DataFrame, rules: DataFrame) -> DataFrame:
+    """Weekly restated names renamed to their original, dated from the retail calendar."""
+    return rename_restatements(names, calendar, rules).where(F.col("kind").isin(*WEEKLY_KINDS))
+
+
+def rewrite_daily_names(names: DataFrame, calendar: DataFrame, rules: DataFrame) -> DataFrame:
+    """Daily restated names renamed to their original, dated from their own eight digits."""
+    return rename_restatements(names, calendar, rules).where(F.col("kind") == DAILY_KIND)

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 def partner_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "partner_files"))
+    return read_table(spark, tables_dir, "partner_files")
 
 
 def _names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,9 +218,8 @@ RESOLVE_RETAILER_RULES_SQL = "WITH " + _DUCK_RULES + "SELECT * FROM rules"
 
 def lookup_week_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly restated names with retailer, retail week and the calendar's original publication date."""
-    weekly = R.weekly_parts(_names(spark, tables_dir))
     out = R.lookup_week_date(
-        weekly,
+        _names(spark, tables_dir),
         read_table(spark, tables_dir, "retail_calendar"),
         read_table(spark, tables_dir, "retailer_rules"),
     )
@@ -255,7 +254,9 @@ LEFT JOIN cal c ON c.retailer = upper(CASE WHEN r.rows = 1 AND r.calendar_name I
 def rewrite_daily_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily restated names with the name of the original delivery each one corrects."""
     return R.rewrite_daily_names(
-        _names(spark, tables_dir), read_table(spark, tables_dir, "retailer_rules")
+        _names(spark, tables_dir),
+        read_table(spark, tables_dir, "retail_calendar"),
+        read_table(spark, tables_dir, "retailer_rules"),
     ).select("name", "new_name")
 
 
@@ -318,9 +319,7 @@ def route(
     """
     retail_names = files.where(F.col("folder") == RT.RETAIL_FOLDER).select("name").distinct()
     renames = (
-        R.rewrite_weekly_names(retail_names, calendar, rules)
-        .select("name", "new_name", "reason")
-        .unionByName(R.rewrite_daily_names(retail_names, rules).select("name", "new_name", "reason"))
+        R.rename_restatements(retail_names, calendar, rules)
         .select(
             F.col("name").alias("_rn"),
             F.col("new_name").alias("_new"),
