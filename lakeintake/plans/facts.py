@@ -220,37 +220,44 @@ def load_fact(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Loads the fact feed and returns (exported rows, per-file header report, gate verdict).
 
-    Steps: per-file header audit; rows of failing files and rows failing the required-column check are
-    appended to the quarantine folder as headerless comma-separated text; F is scaled; one row per
-    outlet is kept; the sum gate is evaluated (its one-row verdict is the only value brought to the
-    driver) before anything is exported; kept rows are enriched with area and product names, written
-    once to a staging table (which also cuts the lineage) and exported as tab-separated text with a
-    header, overwriting the target. A target overlapping an input is refused. A failed gate exports
-    nothing and returns no rows.
+    1. Header audit per file (field count, missing names), written to the staging folder.
+    2. Rows of failing files and rows failing the required-column check are appended to the
+       quarantine folder as headerless comma-separated text.
+    3. F is scaled and one row per outlet is kept; the kept rows are written to the staging folder,
+       which cuts the lineage so the gate and the export reuse them instead of recomputing them.
+    4. The sum gate is evaluated from the kept rows (its one-row verdict is the only value brought to
+       the driver) before anything is exported. A failed gate exports nothing and returns no rows.
+    5. Kept rows are enriched with area and product names, written to the staging folder and exported
+       from there as tab-separated text with a header, overwriting the target.
+
+    A target overlapping an input is refused before anything is written.
     """
     for target in (export_path, quarantine_path, staging_path):
         for source in inputs:
             if _overlaps(target, source):
                 raise ValueError(f"output {target} overlaps input {source}")
-    headers = Q.header_audit(Q.file_headers(rows))
-    report = headers.select("source_file", "fields", "missing", "header_ok")
+    spark = rows.sparkSession
+    Q.header_audit(Q.file_headers(rows)).select("source_file", "fields", "missing", "header_ok").write.mode(
+        "overwrite"
+    ).parquet(f"{staging_path}/headers")
+    report = spark.read.parquet(f"{staging_path}/headers")
     flagged = rows.join(report.select("source_file", "header_ok"), "source_file", "left")
     bad = (~F.coalesce(F.col("header_ok"), F.lit(False))) | Q.rejected_condition(rows)
     write_quarantine(flagged.where(bad).select(*Q.FACT_COLUMNS), quarantine_path)
     good = flagged.where(~bad).select(*Q.FACT_COLUMNS)
     kept = Q.dedup_by_key(Q.scale_measure(good, "F", SCALE_FACTOR), "A", Q.FACT_COLUMNS[1:], Q.FACT_COLUMNS)
+    kept.write.mode("overwrite").parquet(f"{staging_path}/kept")
+    kept = spark.read.parquet(f"{staging_path}/kept")
     verdict_row = Q.sum_threshold(kept, "F", minimum).collect()[0]
-    spark = rows.sparkSession
     verdict = spark.createDataFrame(
         [(verdict_row["total"], bool(verdict_row["passed"]))], "total double, passed boolean"
     )
     if not verdict_row["passed"]:
-        empty = spark.createDataFrame([], _export_schema())
-        return empty, report, verdict
+        return spark.createDataFrame([], _export_schema()), report, verdict
     enriched = Q.join_dimension(kept, geo, "A", ["M"])
     enriched = Q.join_dimension(enriched, product, "B", ["P"], where=F.col("O") > 10)
-    enriched.select(*EXPORT_COLUMNS).write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    enriched.select(*EXPORT_COLUMNS).write.mode("overwrite").parquet(f"{staging_path}/export")
+    staged = spark.read.parquet(f"{staging_path}/export")
     write_delimited(staged, export_path, sep="\t")
     return staged, report, verdict
 
