@@ -155,7 +155,7 @@ def resume_ingest(
     devices: DataFrame,
     table_path: str,
     state_path: str,
-    slices: int = 16,
+    slices: int = 8,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Ingests a batch in restartable steps; returns the final run log.
@@ -200,10 +200,11 @@ def resume_ingest(
         if stop_after is not None and published >= stop_after:
             raise IngestStopped(f"stopped before slice {k}")
         src_root = f"{attempt}/readings/slice={k}"
+        moves = []
         for src in files.list_files(spark, src_root):
-            rel = src.split(f"slice={k}/", 1)[1]
-            folder, name = rel.rsplit("/", 1)
-            files.move(spark, src, f"{table_path.rstrip('/')}/{folder}/s{k}-{name}")
+            folder, name = src.split(f"slice={k}/", 1)[1].rsplit("/", 1)
+            moves.append((src, f"{table_path.rstrip('/')}/{folder}/s{k}-{name}"))
+        files.move_all(spark, moves)
         files.write_marker(spark, commit, "")
         published += 1
     log_path = f"{state_path}/run_log"
@@ -221,7 +222,7 @@ def resume_telemetry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     devices = read_table(spark, tables_dir, "device_batches")
     table, state = f"{out}/readings", f"{out}/state"
     try:
-        resume_ingest(snaps, devices, table, state, stop_after=5)
+        resume_ingest(snaps, devices, table, state, stop_after=3)
     except IngestStopped:
         pass
     resume_ingest(snaps, devices, table, state)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeintake.plans import ingest as I
 from lakeintake.plans.telemetry import snapshots
 from lakeintake.session import read_table, run_folder
+from lakeintake.sources import files
 from tests.compare import assert_same
 
 
@@ -37,7 +38,7 @@ def test_run_log_statuses(spark, sf0001):
     assert len(rows) == devices.select("MacAddress", "batch").distinct().count()
 
 
-@pytest.mark.parametrize("stops", [[0], [3], [1, 1, 2], [15]])
+@pytest.mark.parametrize("stops", [[0], [3], [1, 1, 2], [7]])
 def test_resume_equals_uninterrupted(spark, sf0001, stops):
     snaps = snapshots(spark, sf0001)
     devices = read_table(spark, sf0001, "device_batches")
@@ -52,3 +53,14 @@ def test_resume_equals_uninterrupted(spark, sf0001, stops):
     )
     assert_same(I.read_readings(spark, f"{out}/t"), sf0001, I.RESUME_TELEMETRY_INGEST_SQL)
     assert log.groupBy("device", "batch").count().where(F.col("count") > 1).count() == 0
+
+
+def test_restart_reuses_staged_batch(spark, sf0001):
+    snaps = snapshots(spark, sf0001)
+    devices = read_table(spark, sf0001, "device_batches")
+    out = run_folder(spark, "test_resume_stage_once")
+    with pytest.raises(I.IngestStopped):
+        I.resume_ingest(snaps, devices, f"{out}/t", f"{out}/s", stop_after=0)
+    first = files.read_marker(spark, f"{out}/s/_STAGED")
+    I.resume_ingest(snaps, devices, f"{out}/t", f"{out}/s")
+    assert first and files.read_marker(spark, f"{out}/s/_STAGED") == first
