@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeintake.session import work_dir
+
 # Columns the fact feed declares, in file order; the first five are required.
 FACT_COLUMNS = ("A", "B", "C", "D", "E", "F", "G", "H", "I", "J")
 REQUIRED_COLUMNS = ("A", "B", "C", "D", "E")
@@ -134,25 +136,26 @@ def exact_group_median(
 ) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).
 
-    Rows are first reduced to distinct (group, value) pairs with counts, with map-side combining; only
-    those pairs are ordered within each group to find the middle ranks. The work for a very large
-    group therefore grows with its number of distinct values, not its number of rows, and no group's
-    values are ever gathered into a single array.
+    A distributed sort: rows are range-partitioned on (group, value), which spreads a group holding a
+    large share of the rows over many partitions, and checkpointed so every later step sees the same
+    partitions. Counting rows per (group, partition) and summing those counts in partition order gives
+    each partition's rank offset within its group; a row number inside the (group, partition) slice
+    completes the rank. Only the one or two middle rows of each group are then kept and averaged. No
+    step gathers a whole group in one task.
     """
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    ranked = counts.withColumns(
-        {"_cum": F.sum("_c").over(ordered), "_n": F.sum("_c").over(whole)}
+    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    work_dir(df.sparkSession)
+    ranged = vals.repartitionByRange(*keys, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    counts = ranged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumns(
+        {"_before": F.coalesce(F.sum("_c").over(before), F.lit(0)), "_n": F.sum("_c").over(Window.partitionBy(*keys))}
+    ).drop("_c")
+    slice_order = Window.partitionBy(*keys, "_pid").orderBy("_v")
+    ranked = ranged.join(offsets, [*keys, "_pid"]).withColumn(
+        "_rank", F.col("_before") + F.row_number().over(slice_order)
     )
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
-    start = F.col("_cum") - F.col("_c")
-    v = F.col(value).cast("double")
-    return ranked.groupBy(*keys).agg(
-        ((F.min(F.when((start < lo) & (F.col("_cum") >= lo), v)) + F.min(F.when((start < hi) & (F.col("_cum") >= hi), v))) / 2).alias(out)
-    )
+    middle = ranked.where((F.col("_rank") == lo) | (F.col("_rank") == hi))
+    return middle.groupBy(*keys).agg(F.avg("_v").alias(out))
