@@ -66,25 +66,36 @@ def replaced_files(targets: DataFrame, listing: DataFrame, stamp: str, root: str
     return out.withColumn("trash_path", trash_path(F.col("target_dir"), F.col("replaced_name"), stamp, root))
 
 
-def folder_contents(listing: DataFrame) -> DataFrame:
+def folder_contents(listing: DataFrame, folders: DataFrame | None = None) -> DataFrame:
     """Per folder: lower-case ``.csv`` files, other direct files and direct subfolders.
 
     Subfolders come from folder entries and from the parents of deeper entries, since a listing of
-    files alone never names a folder that holds only folders or files.
+    files alone never names a folder that holds only folders or files. With ``folders`` (a column
+    ``folder``), the listing is first cut to entries directly inside those folders or one level deeper,
+    by semi joins, so a lake-wide listing is never aggregated whole.
     """
-    direct = listing.groupBy(F.col("directory").alias("folder")).agg(
+    entries = listing.select("path", "directory", "name", "is_file").withColumn(
+        "_parent_dir", parent_of(F.col("directory"))
+    )
+    direct = entries
+    deeper = entries
+    if folders is not None:
+        wanted = folders.select(F.col("folder").alias("_f")).distinct()
+        direct = entries.join(wanted, entries["directory"] == wanted["_f"], "left_semi")
+        deeper = entries.join(wanted, entries["_parent_dir"] == wanted["_f"], "left_semi")
+    files = direct.groupBy(F.col("directory").alias("folder")).agg(
         F.count_if(F.col("is_file") & F.col("name").endswith(".csv")).alias("csv_files"),
         F.count_if(F.col("is_file") & ~F.col("name").endswith(".csv")).alias("other_files"),
     )
     subs = (
-        listing.where(~F.col("is_file"))
+        direct.where(~F.col("is_file"))
         .select(F.col("directory").alias("folder"), F.col("path").alias("sub"))
-        .unionByName(listing.select(parent_of(F.col("directory")).alias("folder"), F.col("directory").alias("sub")))
+        .unionByName(deeper.select(F.col("_parent_dir").alias("folder"), F.col("directory").alias("sub")))
         .distinct()
         .groupBy("folder")
         .agg(F.count(F.lit(1)).alias("subfolders"))
     )
-    return direct.join(subs, "folder", "full").select(
+    return files.join(subs, "folder", "full").select(
         "folder",
         F.coalesce("csv_files", F.lit(0)).alias("csv_files"),
         F.coalesce("other_files", F.lit(0)).alias("other_files"),
@@ -94,8 +105,10 @@ def folder_contents(listing: DataFrame) -> DataFrame:
 
 def count_superseded(targets: DataFrame, listing: DataFrame) -> DataFrame:
     """Per target folder: deliveries routed there, CSV files replaced, entries kept, and whether it exists."""
-    contents = folder_contents(listing).withColumnRenamed("folder", "target_dir")
     per_dir = targets.groupBy("target_dir").agg(F.count(F.lit(1)).alias("deliveries"))
+    contents = folder_contents(listing, per_dir.select(F.col("target_dir").alias("folder"))).withColumnRenamed(
+        "folder", "target_dir"
+    )
     joined = per_dir.join(contents, "target_dir", "left")
     exists = F.col("csv_files").isNotNull()
     return joined.select(
