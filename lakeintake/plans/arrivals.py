@@ -88,3 +88,23 @@ SELECT feed, folder_date, modified_at, timezone(time_zone, CAST(folder_date + 1
        modified_at > timezone(time_zone, CAST(folder_date + 1 AS TIMESTAMP) + INTERVAL 8 HOUR) AS late
 FROM j WHERE folder_date IS NOT NULL
 """
+
+
+def feed_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: dated drops, how many landed after the next-day 08:00 local deadline, and the worst
+    delay past the deadline in seconds (null when none was late)."""
+    drops = late_feed_drops(spark, tables_dir)
+    delay = F.unix_seconds(F.col("modified_at")) - F.unix_seconds(F.col("deadline"))
+    return drops.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("drops"),
+        F.count_if("late").alias("late"),
+        F.max(F.when(F.col("late"), delay)).alias("worst_delay_seconds"),
+    )
+
+
+FEED_LATENESS_SQL = (
+    "SELECT feed, count(*) AS drops, count(*) FILTER (WHERE late) AS late, "
+    "max(CASE WHEN late THEN CAST(epoch(modified_at) - epoch(deadline) AS BIGINT) END) AS worst_delay_seconds FROM ("
+    + LATE_FEED_DROPS_SQL
+    + ") GROUP BY feed"
+)

@@ -613,3 +613,18 @@ FROM (SELECT name, size, string_split(substr(path, 16), '/') AS seg, string_spli
       FROM lake_listing WHERE is_file AND starts_with(path, '/lake/retailer/'))
 GROUP BY ALL
 """
+
+
+# Operational summaries ----------------------------------------------------------------------------------
+
+
+def route_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routing outcome per landing folder: deliveries and bytes routed, and failures by reason.
+
+    A daily check of the routing run: a rise in ``calendar_miss`` or ``no_rule`` points at a missing
+    calendar week or a new naming convention before files pile up in the failure folders.
+    """
+    routes = route_files(spark, tables_dir)
+    return routes.groupBy("folder", "failed", "reason").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.sum("size").alias("bytes")
+    )

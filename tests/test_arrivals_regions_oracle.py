@@ -28,3 +28,9 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert_same(job(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_feed_lateness(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same(A.feed_lateness(spark, tables), tables, A.FEED_LATENESS_SQL)

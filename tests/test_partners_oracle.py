@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lakeintake.plans import partners as P
-from tests.compare import assert_same
+from tests.compare import assert_same, duck_rows
 
 CASES = [
     (P.csv_deliveries, P.CSV_DELIVERIES_SQL),
@@ -35,3 +35,14 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert_same(job(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_route_outcomes_cover_every_delivery(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    outcomes = P.route_outcomes(spark, tables).collect()
+    routes = P.route_files(spark, tables)
+    assert sum(r["deliveries"] for r in outcomes) == routes.count()
+    assert all((r["reason"] is None) == (not r["failed"]) for r in outcomes)
+    _, distinct_paths = duck_rows(tables, "SELECT count(DISTINCT path) FROM partner_files WHERE is_file")
+    assert routes.count() == distinct_paths[0][0]
