@@ -66,10 +66,16 @@ def read_snapshot_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_snapshots(df: DataFrame) -> DataFrame:
-    """Casts an already loaded snapshot table to the declared schema, keeping its landing columns."""
+    """Brings an already loaded snapshot table to the declared schema, keeping its landing columns.
+
+    Columns already of the declared type pass through untouched: a cast of the nested ``Rooms`` column
+    would make the scan read every nested field, whereas a plain reference lets the reader prune the
+    nested fields a query does not use.
+    """
     keep = [c for c in ("source_file", "arrived_at") if c in df.columns]
-    return df.select(
-        *keep,
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in SNAPSHOT_SCHEMA.fields],
-    )
+    cols = []
+    for f in SNAPSHOT_SCHEMA.fields:
+        same = f.name in df.columns and df.schema[f.name].dataType == f.dataType
+        cols.append(F.col(f.name) if same else F.col(f.name).cast(f.dataType).alias(f.name))
+    return df.select(*keep, *cols)
 
