@@ -24,3 +24,10 @@ def truncated_int(text: Column) -> Column:
     (or an integer too large for the type) into null.
     """
     return F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("int")
+
+
+def decimal_value(text: Column) -> Column:
+    """Plain decimal text as a double, keeping fractions (``'21.7'`` gives 21.7); null for anything else."""
+    return F.when(
+        text.rlike(DECIMAL_TEXT), F.regexp_extract(text, r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$", 1).try_cast("double")
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeintake.functions.dates import day_of_epoch, epoch_datetime_text
-from lakeintake.functions.numbers import truncated_int
+from lakeintake.functions.numbers import decimal_value, truncated_int
 from lakeintake.sources.snapshots import device_of
 
 # Measurement kinds carried into a room reading, in output order.
@@ -54,8 +54,19 @@ def flatten_rooms(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def flatten_measurements(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot, room and measurement, with the value as a truncated integer."""
+def flatten_measurements(snapshots: DataFrame, value_type: str = "int") -> DataFrame:
+    """One row per snapshot, room and measurement, with the value parsed from its text.
+
+    ``value_type="int"`` gives ``value_int``, the value truncated toward zero; ``"double"`` gives
+    ``value``, keeping fractions. Text that is not a plain decimal gives null either way.
+    """
+    if value_type not in ("int", "double"):
+        raise ValueError("value_type must be 'int' or 'double'")
+    parsed = (
+        truncated_int(F.col("m.Value")).alias("value_int")
+        if value_type == "int"
+        else decimal_value(F.col("m.Value")).alias("value")
+    )
     rooms = snapshots.select("HomeID", "TimeStamp", F.explode("Rooms").alias("r"))
     return rooms.select(
         "HomeID",
@@ -71,7 +82,7 @@ def flatten_measurements(snapshots: DataFrame) -> DataFrame:
         F.col("m.Name").alias("name"),
         F.col("m.Value").alias("value_text"),
         F.col("m.Unit").alias("unit"),
-        truncated_int(F.col("m.Value")).alias("value_int"),
+        parsed,
     )
 
 

@@ -42,6 +42,26 @@ def file_header_lines(spark: SparkSession, path: str) -> DataFrame:
     return first.groupBy("source_file").agg(F.min_by("header", "_pos").alias("header"))
 
 
+def row_width_audit(spark: SparkSession, path: str, sep: str = "\t", expected: int = 10) -> DataFrame:
+    """Per file: data lines and how many do not split into ``expected`` fields (empty fields count).
+
+    The header (the line at byte offset 0) is left out. Lines are split on the plain separator;
+    quoted separators and records spanning lines are not supported.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_pos"),
+        "value",
+    )
+    first = lines.where(F.col("_start") == 0).groupBy("source_file").agg(F.min("_pos").alias("_first"))
+    data = lines.join(first, "source_file").where(F.col("_pos") != F.col("_first"))
+    width = F.size(F.split(F.col("value"), "\\" + sep if sep in ".|\\^$*+?()[]{}" else sep, -1))
+    return data.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(width != expected).alias("wrong_width")
+    )
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", num_files: int | None = None) -> None:
     """Overwrites a delimited export with a header; ``num_files`` optionally fixes the file count."""
     out = df.coalesce(num_files) if num_files else df

@@ -154,3 +154,13 @@ def test_json_landing_reader(spark):
     assert devices == ["AA-01", "AA-02", "AA-02"]
     readings = T.room_readings(snaps).collect()
     assert sorted((r["HomeID"], r["SetPoint"]) for r in readings) == [("H1", 20.0), ("H2", 18.0)]
+
+
+def test_measurements_as_doubles(snaps):
+    values = {
+        (r["HomeID"], r["value_text"]): r["value"]
+        for r in T.flatten_measurements(snaps, value_type="double").collect()
+    }
+    assert values[("H1", "21.7")] == 21.7
+    assert values[("H2", "n/a")] is None
+    assert values[("H10", "40")] == 40.0
