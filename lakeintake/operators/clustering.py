@@ -23,8 +23,13 @@ def _collapse_cells(points: DataFrame, side: float) -> DataFrame:
 
 
 def _link_edges(points: DataFrame, radius_m: float) -> DataFrame:
-    """Distinct representative pairs (a < b) that have some member points within ``radius_m``."""
+    """Distinct representative pairs (a < b) that have some member points within ``radius_m``.
+
+    Points sharing a representative and exact coordinates are one candidate, so stacked or duplicated
+    locations, however many, never multiply the pairs formed by the grid join.
+    """
     side = chord_for(radius_m)
+    points = points.select("rep", "lat", "lon", "_ux", "_uy", "_uz").distinct()
     left = points.select(
         F.col("rep").alias("a"), F.col("lat").alias("_la1"), F.col("lon").alias("_lo1"), cell_of("_u", side).alias("_cell")
     )
