@@ -131,3 +131,24 @@ def test_proximity_groups_equal_brute_force(spark):
     got = {r["id"]: (r["group_id"], r["group_size"]) for r in C.proximity_groups(df, 1000.0).collect()}
     assert got == _brute_groups(pts, 1000.0)
     assert got[1007] == (1000, 8) and got[2004] == (2000, 5) and got[3001] == (3000, 2)
+
+
+def test_kmeans_separates_distinct_blobs(spark):
+    rnd = random.Random(3)
+    centres = [(51.5, -0.1), (40.7, -74.0), (-17.0, 179.95)]
+    pts = []
+    for c, (lat, lon) in enumerate(centres):
+        for i in range(60):
+            lo = lon + rnd.uniform(-0.1, 0.1)
+            lo = lo - 360 if lo > 180 else lo
+            pts.append((f"{c}-{i}", lat + rnd.uniform(-0.1, 0.1), lo))
+    df = spark.createDataFrame(pts, "RowKey string, lat double, lon double")
+    out = C.kmeans_regions(df, 3).collect()
+    by_blob = {}
+    for r in out:
+        by_blob.setdefault(r["RowKey"].split("-")[0], set()).add(r["region"])
+    assert all(len(v) == 1 for v in by_blob.values())
+    assert len({next(iter(v)) for v in by_blob.values()}) == 3
+    for r in out:
+        lat, lon = centres[int(r["RowKey"].split("-")[0])]
+        assert _hav(lat, lon, r["centre_lat"], r["centre_lon"]) < 20_000

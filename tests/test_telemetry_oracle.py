@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from lakeintake.plans import telemetry as P
-from tests.compare import assert_same
+from lakeintake.plans.sql_fragments import duck_truncated_int
+from tests.compare import assert_same, duck_rows
 
 CASES = [
     (P.flatten_rooms, P.FLATTEN_ROOMS_SQL),
@@ -35,3 +36,39 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert_same(job(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_daily_homes_within_five_percent(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    got = {str(r["day"]): r["homes"] for r in P.approx_daily_homes(spark, tables).collect()}
+    _, exact = duck_rows(
+        tables,
+        "SELECT CAST(make_timestamp(TimeStamp * 1000000) AS DATE)::VARCHAR, count(DISTINCT HomeID) "
+        "FROM home_snapshots WHERE TimeStamp IS NOT NULL GROUP BY 1",
+    )
+    assert set(got) == {d for d, _ in exact}
+    for day, n in exact:
+        assert abs(got[day] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_quantiles_rank_bounds(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    got = {r["HomeID"]: r for r in P.approx_temperature_quantiles(spark, tables).collect()}
+    _, values = duck_rows(
+        tables,
+        "SELECT HomeID, list_sort(list(v)) FROM (SELECT HomeID, m.Name AS name, "
+        + duck_truncated_int("m.Value")
+        + " AS v FROM (SELECT HomeID, unnest(r.Measurements) AS m FROM (SELECT HomeID, unnest(Rooms) AS r "
+        "FROM home_snapshots WHERE HomeID IS NOT NULL))) WHERE name = 'MeasuredTemperature' AND v IS NOT NULL "
+        "GROUP BY HomeID",
+    )
+    assert set(got) == {h for h, _ in values}
+    for home, vs in values:
+        n = len(vs)
+        assert got[home]["n"] == n
+        slack = max(1, 0.01 * n)
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            ranks = [i + 1 for i, v in enumerate(vs) if v == got[home][col]]
+            assert any(abs(r - q * n) <= slack for r in ranks), (home, col)
