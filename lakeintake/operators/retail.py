@@ -112,6 +112,37 @@ def resolve_retailer_rules(rules: DataFrame) -> DataFrame:
     )
 
 
+def apply_overrides(files: DataFrame, rules: DataFrame, retailer_col: str = "retailer", type_col: str = "file_type") -> DataFrame:
+    """Adds each file's retailer overrides, keyed by the retailer as written (case-sensitive).
+
+    Added columns: ``_rows`` (rule rows naming the retailer), ``_out`` (output name), ``_cal`` (calendar
+    alias), ``_freq`` (weekly frequency), ``_offset`` (days) and, by retailer and file type, ``_new_type``
+    and ``_type_two_way``. Values are null on a miss, so ``coalesce(override, value)`` keeps the input.
+    Both lookups are left joins against per-retailer tables that the planner may broadcast.
+    """
+    resolved = resolve_retailer_rules(rules).select(
+        F.col("retailer").alias("_rr"),
+        F.col("rows").alias("_rows"),
+        F.col("output_name").alias("_out"),
+        F.col("calendar_name").alias("_cal"),
+        F.col("frequency").alias("_freq"),
+        F.col("offset_days").alias("_offset"),
+    )
+    types = type_overrides(rules).select(
+        F.col("retailer").alias("_tr"),
+        F.col("file_type").alias("_tt"),
+        F.col("new_file_type").alias("_new_type"),
+        F.col("_ambiguous").alias("_type_two_way"),
+    )
+    j = files.join(resolved, files[retailer_col] == resolved["_rr"], "left")
+    return j.join(types, (j[retailer_col] == types["_tr"]) & (j[type_col] == types["_tt"]), "left")
+
+
+def shift_publish_date(df: DataFrame, date_col: str, out: str, offset_col: str = "_offset") -> DataFrame:
+    """Adds ``out``: ``date_col`` shifted by the retailer's offset in days (no offset, no shift)."""
+    return df.withColumn(out, F.date_add(F.col(date_col), F.coalesce(F.col(offset_col), F.lit(0))))
+
+
 # Restatement renames -------------------------------------------------------------------------------------
 
 WEEKLY_KINDS = ("weekly_history", "weekly")
@@ -160,26 +191,10 @@ def rename_restatements(names: DataFrame, calendar: DataFrame, rules: DataFrame)
     calendar. ``new_name`` is null with a ``reason`` for an ambiguous rule or type, a calendar miss or
     an impossible date.
     """
-    parts = restatement_parts(names)
-    resolved = resolve_retailer_rules(rules).select(
-        F.col("retailer").alias("_rr"),
-        F.col("rows").alias("_rows"),
-        F.col("output_name").alias("_out"),
-        F.col("calendar_name").alias("_cal"),
-        F.col("frequency").alias("_freq"),
-        F.col("offset_days").alias("_offset"),
-    )
-    types = type_overrides(rules).select(
-        F.col("retailer").alias("_tr"),
-        F.col("file_type").alias("_tt"),
-        F.col("new_file_type").alias("_new_type"),
-        F.col("_ambiguous").alias("_type_two_way"),
-    )
+    j = apply_overrides(restatement_parts(names), rules)
     cal = parse_retail_calendar(calendar).select(
         F.col("retailer").alias("_cr"), F.col("year_week").alias("_cw"), F.col("publish_date").alias("_pd")
     )
-    j = parts.join(resolved, parts["retailer"] == resolved["_rr"], "left")
-    j = j.join(types, (j["retailer"] == types["_tr"]) & (j["file_type"] == types["_tt"]), "left")
     weekly = F.col("kind").isin(*WEEKLY_KINDS)
     single = F.coalesce(F.col("_rows"), F.lit(0)) <= 1
     alias = F.when((F.col("_rows") == 1) & F.col("_cal").isNotNull(), F.col("_cal")).otherwise(F.col("retailer"))
@@ -189,20 +204,19 @@ def rename_restatements(names: DataFrame, calendar: DataFrame, rules: DataFrame)
     freq = F.when(weekly, F.coalesce(F.col("_freq"), F.substring(F.col("_period"), 7, 1 << 20))).otherwise(
         F.substring(F.col("_period"), 9, 1 << 20)
     )
-    day = F.date_add(F.col("base_date"), F.coalesce(F.col("_offset"), F.lit(0)))
     reason = (
         F.when(~single, F.lit("ambiguous_rule"))
         .when(F.coalesce(F.col("_type_two_way"), F.lit(False)), F.lit("ambiguous_type"))
         .when(F.col("base_date").isNull() & weekly, F.lit("calendar_miss"))
         .when(F.col("base_date").isNull(), F.lit("impossible_date"))
     )
-    out = j.withColumn("base_date", base).withColumn("reason", reason)
+    out = shift_publish_date(j.withColumn("base_date", base).withColumn("reason", reason), "base_date", "_day")
     new_name = _original_name(
         F.col("_tok"),
         F.coalesce(F.col("_out"), F.col("retailer")),
         F.coalesce(F.col("_new_type"), F.col("file_type")),
         freq,
-        day,
+        F.col("_day"),
     )
     return out.select(
         "name",

@@ -21,6 +21,7 @@ from lakeintake.plans.sql_fragments import duck_device
 from lakeintake.plans.telemetry import ROOM_READINGS_CTE_SQL, device_reading_counts, snapshots
 from lakeintake.session import read_table, run_folder
 from lakeintake.sources import files
+from lakeintake.sources.sinks import append_partitioned, append_run_log
 
 PARTITIONS = ("Year", "Month", "Day")
 
@@ -62,18 +63,8 @@ def read_readings(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def append_readings(readings: DataFrame, table_path: str) -> None:
-    """Appends readings partitioned by Year, Month, Day; other partitions are untouched.
-
-    The ``rebalance`` hint lets adaptive execution size the write tasks (splitting a busy day) instead
-    of one task per date partition.
-    """
-    (
-        readings.select(*READING_SCHEMA.fieldNames())
-        .hint("rebalance", *PARTITIONS)
-        .write.mode("append")
-        .partitionBy(*PARTITIONS)
-        .parquet(table_path)
-    )
+    """Appends readings partitioned by Year, Month, Day; other partitions are untouched."""
+    append_partitioned(readings.select(*READING_SCHEMA.fieldNames()), table_path, PARTITIONS)
 
 
 def _log_rows(
@@ -119,7 +110,7 @@ def ingest_telemetry(
         failed = True
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     log = _log_rows(listed_pairs(devices), device_reading_counts(selected), started, ended, failed)
-    log.write.mode("append").parquet(log_path)
+    append_run_log(log, log_path)
     return spark.read.schema(LOG_SCHEMA).parquet(log_path)
 
 
