@@ -50,9 +50,16 @@ good AS (
 
 
 def dq_null_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every fact row with ``rejected``: a required column (A-E) null, or NaN in a float one."""
+    """Every fact row with ``rejected``: a required column (A-E) null, or NaN in a float one.
+
+    The rejected rows are also appended to a fresh quarantine folder as headerless comma-separated
+    text. The flag is a deterministic function of each row, so the quarantined rows are exactly those
+    flagged here and good plus rejected equals the input.
+    """
     rows = fact_rows(spark, tables_dir)
-    return rows.select("source_file", "line_no", Q.rejected_condition(rows).alias("rejected"))
+    bad = Q.rejected_condition(rows)
+    write_quarantine(rows.where(bad).select(*Q.FACT_COLUMNS), f"{run_folder(spark, 'dq_null_split')}/quarantine")
+    return rows.select("source_file", "line_no", bad.alias("rejected"))
 
 
 DQ_NULL_SPLIT_SQL = f"SELECT source_file, line_no, {_DUCK_REJECTED} AS rejected FROM fact_rows"

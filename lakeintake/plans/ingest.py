@@ -236,3 +236,16 @@ RESUME_TELEMETRY_INGEST_SQL = _LISTED_READINGS
 ROOM_READINGS_PARTITION_COUNTS_SQL = (
     "WITH " + ROOM_READINGS_CTE_SQL + "SELECT Year, Month, Day, count(*) AS readings FROM readings GROUP BY ALL"
 )
+
+
+def telemetry_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs a batch ingestion into a fresh table and returns the run-log rows it appended
+    (device, batch, status, readings; start, end and seconds stay in the log table)."""
+    out = run_folder(spark, "telemetry_run_log")
+    log = ingest_telemetry(
+        snapshots(spark, tables_dir),
+        read_table(spark, tables_dir, "device_batches"),
+        f"{out}/readings",
+        f"{out}/run_log",
+    )
+    return log.select("device", "batch", "status", "readings")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from lakeintake.plans import ingest as I
 from lakeintake.plans import telemetry as P
 from lakeintake.plans.sql_fragments import duck_truncated_int
 from tests.compare import assert_same, duck_rows
@@ -18,6 +19,7 @@ CASES = [
     (P.snapshot_devices, P.SNAPSHOT_DEVICES_SQL),
     (P.device_batch_list, P.DEVICE_BATCH_LIST_SQL),
     (P.telemetry_run_log, P.TELEMETRY_RUN_LOG_SQL),
+    (I.telemetry_run_log, P.TELEMETRY_RUN_LOG_SQL),
     (P.device_batch_coverage, P.DEVICE_BATCH_COVERAGE_SQL),
     (P.daily_room_climate, P.DAILY_ROOM_CLIMATE_SQL),
     (P.heating_gap_by_home, P.HEATING_GAP_BY_HOME_SQL),
