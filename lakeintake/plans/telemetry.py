@@ -193,11 +193,14 @@ FROM home_snapshots GROUP BY 1
 """
 
 
+def device_batch_pairs(devices: DataFrame) -> DataFrame:
+    """Distinct (MacAddress, batch) pairs of a batch list, values as given, with how often each is listed."""
+    return devices.groupBy("MacAddress", "batch").agg(F.count(F.lit(1)).alias("listed"))
+
+
 def device_batch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct (MacAddress, batch) pairs of the batch list, with how often each is listed."""
-    return device_batches(spark, tables_dir).groupBy("MacAddress", "batch").agg(
-        F.count(F.lit(1)).alias("listed")
-    )
+    """Distinct (MacAddress, batch) pairs of the batch list table, with how often each is listed."""
+    return device_batch_pairs(device_batches(spark, tables_dir))
 
 
 DEVICE_BATCH_LIST_SQL = """
