@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeintake.llm import byte_bpe, mixing, simhash
+from lakeintake.llm import byte_bpe, importance, mixing, pseudonyms, simhash
 from lakeintake.session import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "change this key")
 
 
 def tokenizer_file(name: str) -> str:
@@ -43,3 +44,15 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     mixed = mixing.mix(docs, "doc_id", "source", "text")
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken")
+
+
+def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced, and how many values that were."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymized(docs, "text", PSEUDONYM_KEY, count="n_replaced")
+
+
+def document_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log importance weight of every document as good text, and whether the resampling keeps it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return importance.resample(docs, read_table(spark, tables_dir, "labels"), "doc_id", "text")[1]
