@@ -35,7 +35,7 @@ def weigh_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Adds the token ids that training reads."""
-    return byte_bpe.with_token_ids(docs, byte_bpe.read_ranks(spark, tokenizer_file(RANK_FILE)))
+    return byte_bpe.with_token_ids(docs, byte_bpe.read_file(spark, tokenizer_file(RANK_FILE)))
 
 
 STAGES = [

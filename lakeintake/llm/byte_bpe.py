@@ -31,8 +31,8 @@ REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
 
 
-def read_ranks(spark: SparkSession, path: str) -> bytes:
-    """The rank file's content; any file system that Spark can read."""
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """A vocabulary file's content, from any file system that Spark can read."""
     return bytes(spark.read.format("binaryFile").load(path).select("content").head()[0])
 
 

@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeintake.llm import byte_bpe, importance, mixing, pseudonyms, simhash
+from lakeintake.llm import byte_bpe, importance, licenses, mixing, pseudonyms, simhash, unigram_counts
 from lakeintake.session import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "change this key")
 
 
@@ -21,7 +22,7 @@ def tokenizer_file(name: str) -> str:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the bytes they decode to."""
-    ranks = byte_bpe.read_ranks(spark, tokenizer_file(RANK_FILE))
+    ranks = byte_bpe.read_file(spark, tokenizer_file(RANK_FILE))
     docs = byte_bpe.with_token_ids(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
     return docs.select(
         "doc_id",
@@ -56,3 +57,16 @@ def document_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log importance weight of every document as good text, and whether the resampling keeps it."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return importance.resample(docs, read_table(spark, tables_dir, "labels"), "doc_id", "text")[1]
+
+
+def document_piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens of every document under a unigram vocabulary."""
+    model = byte_bpe.read_file(spark, tokenizer_file(PIECE_FILE))
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", unigram_counts.piece_count(F.col("text"), model).alias("n_tokens"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical digest of every document, and the licence that the whole document is, if any."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return licenses.with_license(docs, "text").select("doc_id", "digest", "license")
