@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeintake.llm import byte_bpe, importance, licenses, mixing, pseudonyms, simhash, unigram_counts
+from lakeintake.llm import (
+    byte_bpe,
+    importance,
+    licenses,
+    mixing,
+    near_vectors,
+    nearest,
+    pseudonyms,
+    simhash,
+    unigram_counts,
+)
 from lakeintake.session import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -70,3 +80,13 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical digest of every document, and the licence that the whole document is, if any."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return licenses.with_license(docs, "text").select("doc_id", "digest", "license")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product of every twentieth vector."""
+    return nearest.nearest(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", "{id} % 20 = 0", k=20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.95."""
+    return near_vectors.near_duplicates(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", 0.95)
