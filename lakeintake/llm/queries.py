@@ -15,6 +15,7 @@ from lakeintake.llm import (
     near_vectors,
     nearest,
     pseudonyms,
+    repeated_text,
     simhash,
     unigram_counts,
 )
@@ -90,3 +91,9 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of at least 0.95."""
     return near_vectors.near_duplicates(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", 0.95)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text of 100 bytes or more, and a digest of the rest."""
+    docs = repeated_text.without_repeats(read_table(spark, tables_dir, "documents"), "doc_id", "text")
+    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
