@@ -6,9 +6,7 @@ weight, and Gumbel noise on top turns "the k largest" into a weighted sample wit
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -16,34 +14,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeintake.llm.hashing import Slices
 from lakeintake.session import work_dir
 
-TOKENS = re.compile(r"\w+|[^\w\s]+")
+SPACE, WORD, MARK = 0, 1, 2
+KINDS = np.array([SPACE if chr(b).isspace() else WORD if chr(b).isalnum() else MARK for b in range(256)], np.int8)
+KINDS[128:] = WORD  # parts of letters beyond ASCII
 BUCKETS = 1 << 14
 REPEATED = 0  # the bucket of a word that follows itself
-REMEMBERED = 300_000
 LABELLED_ROWS = 20_000
 PRIOR = 10
 FEW = 10_000
 
 
-class _Hashes(dict):
-    def __missing__(self, token: str) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[token] = found = crc32(token.encode("utf-8"))
-        return found
-
-
-_hashes = _Hashes()
-
-
 def ngram_buckets(text: str | None) -> np.ndarray:
     """Buckets of a text's words, runs of marks, and pairs of neighbours."""
-    single = np.array([_hashes[token] for token in TOKENS.findall(text or "")], np.int64)
-    pairs = (single[:-1] * 31 + single[1:]) % (BUCKETS - 1) + 1
+    data = np.frombuffer((text or "").encode("utf-8"), np.uint8)
+    kinds = KINDS[data]
+    starts = np.flatnonzero(np.diff(kinds, prepend=SPACE))
+    ends = np.append(starts[1:], len(data))[: len(starts)]
+    tokens = kinds[starts] != SPACE
+    single = Slices(data).hashes(starts[tokens], ends[tokens])
+    pairs = (single[:-1] * np.uint64(31) + single[1:]) % np.uint64(BUCKETS - 1) + np.uint64(1)
     pairs[single[:-1] == single[1:]] = REPEATED
-    return np.concatenate((single % (BUCKETS - 1) + 1, pairs))
+    return np.concatenate((single % np.uint64(BUCKETS - 1) + np.uint64(1), pairs)).astype(np.int64)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, id: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from lakeintake.llm.hashing import Slices
 from lakeintake.llm.suffixes import sorted_suffixes
 from lakeintake.session import work_dir
 
@@ -24,9 +25,6 @@ WINDOW, SAMPLED = 100, 32
 STRINGS = WINDOW - SAMPLED + 1
 LONGEST_RUN = 100  # windows in a segment
 COLLECTION = 2000  # segments whose suffixes are sorted together, if their keys allow
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
-with np.errstate(over="ignore"):
-    INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 
 
 def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -42,14 +40,8 @@ def window_keys(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Key of the window at each position, and keys under which a window may recur right behind itself."""
     if len(text) < WINDOW:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    symbols = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
-    power = np.full(len(symbols), INVERSE, np.uint64)
-    power[0] = 1
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(symbols * np.multiply.accumulate(power), dtype=np.uint64)))
-    power[1:] = FACTOR
-    hashes = (sums[SAMPLED:] - sums[:-SAMPLED]) * np.multiply.accumulate(power)[: len(symbols) - SAMPLED + 1]
-    hashes = (hashes ^ (hashes >> np.uint64(31))) * FACTOR
-    hashes = (hashes ^ (hashes >> np.uint64(29))).view(np.int64)
+    hashed = Slices(np.frombuffer(text, np.uint8))
+    hashes = hashed.hashes(slice(None, -SAMPLED), slice(SAMPLED, None)).view(np.int64)
     keys = _smallest_ahead(hashes, STRINGS)
     return keys, np.unique(keys[1:][hashes[: len(keys) - 1] == keys[1:]])
 
