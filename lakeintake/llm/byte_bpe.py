@@ -27,7 +27,7 @@ WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 # A run of white space always belongs to what follows it, so the split pattern never matches across the
 # start of such a run and each segment can be encoded (and remembered) alone.
 SEGMENTS = re.compile(rf"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 LONGEST_REMEMBERED = 64
 
 
@@ -135,6 +135,8 @@ class Codec:
         return tokens
 
     def _encode_segment(self, segment: str) -> bytes:
+        if segment[segment[0] == " " :].isalpha():  # one match of the split pattern
+            return array("I", self.encode_piece(segment.encode("utf-8"))).tobytes()
         out = []
         for piece in self.pattern.findall(segment):
             ids = self.pieces.get(piece)
