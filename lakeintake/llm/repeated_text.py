@@ -61,26 +61,27 @@ def _text(value: object) -> bytes:
 
 def _document_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for id, text in zip(batch["id"], batch["text"]):
+        found = [np.zeros(0, np.int64)]
+        for text in batch["text"]:
             keys, again = window_keys(_text(text.as_py()))
-            if len(keys):
-                found = np.concatenate((keys[segments(keys)[0]], again))
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.repeat(id, len(found))], ["key", "id"])
+            found.append(np.concatenate((keys[segments(keys)[0]], again)))
+        ids = batch["id"].take(pa.array(np.repeat(np.arange(len(batch)), list(map(len, found[1:])))))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), ids], ["key", "id"])
 
 
 def _shared_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        rows = []
         for id, value, shared in zip(batch["id"], batch["text"], batch["shared"]):
             text = _text(value)
             keys, again = window_keys(text)
             starts, counts = segments(keys)
             wanted = np.isin(keys[starts], shared)
-            starts, counts = starts[wanted], counts[wanted]
-            cut = [text[a : a + n + WINDOW - 1] for a, n in zip(starts.tolist(), counts.tolist())]
-            yield pd.DataFrame({
-                "key": keys[starts], "digest": [xxh3_128_digest(x) for x in cut], "id": id, "start": starts,
-                "segment": cut, "repeats": np.isin(keys[starts], again),
-            })
+            keys, starts, counts = keys[starts[wanted]], starts[wanted], counts[wanted]
+            for key, start, count, repeats in zip(keys.tolist(), starts.tolist(), counts.tolist(), np.isin(keys, again)):
+                segment = text[start : start + count + WINDOW - 1]
+                rows.append((key, xxh3_128_digest(segment), id, start, segment, repeats))
+        yield pd.DataFrame(rows, columns=["key", "digest", "id", "start", "segment", "repeats"])
 
 
 def _later_windows(collection: pd.DataFrame) -> pd.DataFrame:
