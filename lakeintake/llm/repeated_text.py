@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 
 from lakeintake.llm.hashing import Slices
 from lakeintake.llm.suffixes import sorted_suffixes
-from lakeintake.session import work_dir
+from lakeintake.session import run_folder
 
 WINDOW, SAMPLED = 100, 32
 STRINGS = WINDOW - SAMPLED + 1
@@ -79,9 +79,9 @@ def _shared_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             wanted = np.isin(keys[starts], shared)
             keys, starts, counts = keys[starts[wanted]], starts[wanted], counts[wanted]
             for key, start, count, repeats in zip(keys.tolist(), starts.tolist(), counts.tolist(), np.isin(keys, again)):
-                segment = text[start : start + count + WINDOW - 1]
-                rows.append((key, xxh3_128_digest(segment), id, start, segment, repeats))
-        yield pd.DataFrame(rows, columns=["key", "digest", "id", "start", "segment", "repeats"])
+                end = start + count + WINDOW - 1
+                rows.append((key, xxh3_128_digest(text[start:end]), id, start, end, text[start:end], repeats))
+        yield pd.DataFrame(rows, columns=["key", "digest", "id", "start", "end", "segment", "repeats"])
 
 
 def _later_windows(collection: pd.DataFrame) -> pd.DataFrame:
@@ -123,6 +123,13 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _later_windows(waiting)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Writes rows to the shared folder, compressed: segments overlap and repeat, and pack to a fraction."""
+    folder = run_folder(rows.sparkSession, "repeats")
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def repeated_spans(docs: DataFrame, id: str, text: str) -> DataFrame:
     """``id``, ``start`` and ``end`` of passages whose 100-byte strings all start earlier too; they may overlap.
 
@@ -133,16 +140,16 @@ def repeated_spans(docs: DataFrame, id: str, text: str) -> DataFrame:
     keys = texts.mapInArrow(_document_keys, "key long, id long")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     shared = keys.join(shared, "key", "left_semi").groupBy("id").agg(F.collect_set("key").alias("shared"))
-    schema = "key long, digest binary, id long, start long, segment binary, repeats boolean"
-    found = texts.join(shared, "id").mapInPandas(_shared_segments, schema).checkpoint()
+    schema = "key long, digest binary, id long, start long, end long, segment binary, repeats boolean"
+    found = _stored(texts.join(shared, "id").mapInPandas(_shared_segments, schema))
 
     place = F.struct("id", "start")
     firsts = found.groupBy("key", "digest").agg(
         F.min(place).alias("first"), F.min("segment").alias("segment"), F.max("repeats").alias("repeats")
     )
-    firsts = firsts.checkpoint()
+    firsts = _stored(firsts)
     copies = found.join(firsts.select("key", "digest", "first"), ["key", "digest"]).where(place != F.col("first"))
-    copies = copies.select("id", "start", (F.col("start") + F.length("segment")).alias("end"))
+    copies = copies.select("id", "start", "end")
     several = firsts.groupBy("key").agg(F.count("*").alias("n"), F.max("repeats").alias("repeats"))
     unsure = firsts.drop("repeats").join(several.where("n > 1 OR repeats").select("key"), "key")
     unsure = unsure.select("key", "first.id", "first.start", "segment")
@@ -156,7 +163,6 @@ def without_repeats(docs: DataFrame, id: str, text: str) -> DataFrame:
     Null texts count as empty. What is repeated is judged on the input, not on what is left of it. Ids must be
     unique and not null.
     """
-    work_dir(docs.sparkSession)
     spans = repeated_spans(docs, id, text).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(spans, "id", "left")
 
