@@ -23,7 +23,7 @@ from lakeintake.session import run_folder
 
 WINDOW, SAMPLED = 100, 32
 STRINGS = WINDOW - SAMPLED + 1
-LONGEST_RUN = 100  # windows in a segment
+LONGEST_RUN = 50  # windows in a segment
 COLLECTION = 2000  # segments whose suffixes are sorted together, if their keys allow
 
 

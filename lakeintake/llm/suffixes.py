@@ -26,8 +26,10 @@ def sorted_suffixes(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray,
     suffixes are included. Strings are shorter than 255, so common prefixes fit in a byte.
     """
     first = np.concatenate(([0], ends[:-1]))
-    before = np.append(symbols.astype(np.uint16) + 1, END).astype(np.uint16)  # END sorts before every symbol
-    transform = np.where(ends > first, before[ends - 1], END).astype(np.uint16)
+    used, symbols = np.unique(symbols, return_inverse=True)
+    kind = np.uint8 if len(used) < 255 else np.uint16  # the narrower, the faster it sorts
+    before = np.append(symbols + 1, END).astype(kind)  # END sorts before every symbol
+    transform = np.where(ends > first, before[ends - 1], END).astype(kind)
     starts, prefixes = ends.copy(), np.zeros(len(ends), np.uint8)
     newest = np.arange(len(ends))  # where the suffixes of the last round stand
     strings = np.arange(len(ends))
