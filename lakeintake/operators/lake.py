@@ -69,32 +69,34 @@ def replaced_files(targets: DataFrame, listing: DataFrame, stamp: str, root: str
 def folder_contents(listing: DataFrame, folders: DataFrame | None = None) -> DataFrame:
     """Per folder: lower-case ``.csv`` files, other direct files and direct subfolders.
 
-    Subfolders come from folder entries and from the parents of deeper entries, since a listing of
-    files alone never names a folder that holds only folders or files. With ``folders`` (a column
-    ``folder``), the listing is first cut to entries directly inside those folders or one level deeper,
-    by semi joins, so a lake-wide listing is never aggregated whole.
+    Subfolders come from folder entries and from the paths of everything below them, however deep, since a
+    listing of files alone never names a folder that holds only folders. Folders listed without content
+    count as present. ``folders`` (a column ``folder``) limits the result.
     """
-    entries = listing.select("path", "directory", "name", "is_file").withColumn(
-        "_parent_dir", parent_of(F.col("directory"))
+    direct = listing.select("path", "directory", "name", "is_file")
+    # Each folder on the way to an entry, with the folder below it.
+    parts = F.split("directory", "/")
+    above = (
+        listing.select("directory").distinct()
+        .select(parts.alias("parts"), F.explode(F.sequence(F.lit(1), F.size(parts))).alias("depth"))
+        .where(F.col("depth") < F.size("parts"))
+        .select(
+            F.array_join(F.slice("parts", F.lit(1), F.col("depth")), "/").alias("folder"),
+            F.array_join(F.slice("parts", F.lit(1), F.col("depth") + 1), "/").alias("sub"),
+        )
     )
-    direct = entries
-    deeper = entries
+    present = listing.where(~F.col("is_file")).select(F.col("path").alias("folder"), F.lit(None).cast("string").alias("sub"))
+    below = direct.where(~F.col("is_file")).select(F.col("directory").alias("folder"), F.col("path").alias("sub"))
+    subs = above.unionByName(below).unionByName(present)
     if folders is not None:
-        wanted = folders.select(F.col("folder").alias("_f")).distinct()
-        direct = entries.join(wanted, entries["directory"] == wanted["_f"], "left_semi")
-        deeper = entries.join(wanted, entries["_parent_dir"] == wanted["_f"], "left_semi")
+        wanted = folders.select("folder").distinct()
+        direct = direct.join(wanted, direct["directory"] == wanted["folder"], "left_semi")
+        subs = subs.join(wanted, "folder", "left_semi")
     files = direct.groupBy(F.col("directory").alias("folder")).agg(
         F.count_if(F.col("is_file") & F.col("name").endswith(".csv")).alias("csv_files"),
         F.count_if(F.col("is_file") & ~F.col("name").endswith(".csv")).alias("other_files"),
     )
-    subs = (
-        direct.where(~F.col("is_file"))
-        .select(F.col("directory").alias("folder"), F.col("path").alias("sub"))
-        .unionByName(deeper.select(F.col("_parent_dir").alias("folder"), F.col("directory").alias("sub")))
-        .distinct()
-        .groupBy("folder")
-        .agg(F.count(F.lit(1)).alias("subfolders"))
-    )
+    subs = subs.distinct().groupBy("folder").agg(F.count("sub").alias("subfolders"))
     return files.join(subs, "folder", "full").select(
         "folder",
         F.coalesce("csv_files", F.lit(0)).alias("csv_files"),
@@ -110,7 +112,7 @@ def count_superseded(targets: DataFrame, listing: DataFrame) -> DataFrame:
         "folder", "target_dir"
     )
     joined = per_dir.join(contents, "target_dir", "left")
-    exists = F.col("csv_files").isNotNull()
+    exists = F.col("csv_files").isNotNull()  # folders without an entry of any kind are absent
     return joined.select(
         "target_dir",
         "deliveries",

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeintake.operators import quality as Q
-from lakeintake.session import read_table, run_folder, spread
+from lakeintake.sources.files import qualified
+from lakeintake.session import read_table, run_folder
 from lakeintake.sources.delimited import write_delimited, write_quarantine
 
 SCALE_FACTOR = 2.5
@@ -210,8 +211,9 @@ LEFT JOIN (SELECT * FROM product_dim WHERE O > 10) p ON p.B = f.B
 EXPORT_COLUMNS = (*Q.FACT_COLUMNS, "M", "P")
 
 
-def _overlaps(a: str, b: str) -> bool:
-    a, b = a.rstrip("/") + "/", b.rstrip("/") + "/"
+def _overlaps(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether one folder holds the other, however their paths are written."""
+    a, b = qualified(spark, a).rstrip("/") + "/", qualified(spark, b).rstrip("/") + "/"
     return a.startswith(b) or b.startswith(a)
 
 
@@ -222,7 +224,7 @@ def load_fact(
     export_path: str,
     quarantine_path: str,
     staging_path: str,
-    inputs: tuple[str, ...] = (),
+    inputs: tuple[str, ...],
     minimum: float = MINIMUM_TOTAL,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Loads the fact feed and returns (exported rows, per-file header report, gate verdict).
@@ -241,7 +243,7 @@ def load_fact(
     """
     for target in (export_path, quarantine_path, staging_path):
         for source in inputs:
-            if _overlaps(target, source):
+            if _overlaps(rows.sparkSession, target, source):
                 raise ValueError(f"output {target} overlaps input {source}")
     spark = rows.sparkSession
     Q.header_audit(Q.file_headers(rows)).select("source_file", "fields", "missing", "header_ok").write.mode(

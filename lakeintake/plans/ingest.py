@@ -10,6 +10,7 @@ table ends exactly as after one uninterrupted run.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,8 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+LOG = logging.getLogger(__name__)
+
 
 def read_readings(spark: SparkSession, table_path: str) -> DataFrame:
     """Reads the partitioned room-readings table under its fixed schema."""
@@ -101,14 +104,15 @@ def ingest_telemetry(
     run-log rows written.
     """
     spark = snaps.sparkSession
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     selected = TM.select_device_batch(snaps, devices)
     failed = False
     try:
         append_readings(TM.room_readings(selected), table_path)
     except Exception:
+        LOG.exception("Readings could not be appended to %s", table_path)
         failed = True
-    ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ended = dt.datetime.now(dt.timezone.utc)
     log = _log_rows(listed_pairs(devices), device_reading_counts(selected), started, ended, failed)
     append_run_log(log, log_path)
     return spark.read.schema(LOG_SCHEMA).parquet(log_path)
@@ -200,7 +204,7 @@ def resume_ingest(
         published += 1
     log_path = f"{state_path}/run_log"
     if not files.exists(spark, f"{log_path}/_SUCCESS"):
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         counts = spark.read.parquet(f"{attempt}/counts")
         _log_rows(listed_pairs(devices), counts, now, now, False).write.mode("overwrite").parquet(log_path)
     return spark.read.schema(LOG_SCHEMA).parquet(log_path)

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeintake.functions.dates import utc_date
@@ -15,7 +15,7 @@ from lakeintake.operators import retail as R
 from lakeintake.operators import routing as RT
 from lakeintake.operators import versions as V
 from lakeintake.plans.sql_fragments import duck_dmy_date, duck_ymd_date
-from lakeintake.session import read_table, spread
+from lakeintake.session import read_table, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -316,6 +316,9 @@ def route(
     the retail calendar, daily from their own date, both with per-retailer overrides). The name is then
     classified by the ordered naming rules and a path template is filled. Unmatched names, calendar
     misses, ambiguous overrides and impossible dates go to ``{folder}/failed_files/{name}`` with a reason.
+
+    Deliveries that would share a path (``shared_target``) are numbered, so every ``target`` is one
+    delivery's own; ``is_current`` marks the newest of them.
     """
     retail_names = files.where(F.col("folder") == RT.RETAIL_FOLDER).select("name").distinct()
     renames = (
@@ -341,7 +344,7 @@ def route(
         .when(F.col("stamp_date").isNull(), F.lit("impossible_date"))
         .when(F.col("lake_path").isNull(), F.lit("incomplete_name"))
     )
-    return paths.select(
+    routes = paths.select(
         "path",
         "folder",
         "name",
@@ -359,6 +362,10 @@ def route(
         reason.isNotNull().alias("failed"),
         reason.alias("reason"),
     )
+    numbered = RT.number_collisions(routes.withColumnRenamed("target", "shared_target"), "shared_target")
+    newest = Window.partitionBy("shared_target").orderBy(F.desc("modified_at"), F.desc("path"))
+    numbered = numbered.withColumn("is_current", F.row_number().over(newest) == 1)
+    return numbered.withColumnRenamed("final_target", "target")
 
 
 def route_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -454,23 +461,23 @@ FROM d
 def build_lake_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classified deliveries with the template fields and the filled lake path (null when it cannot be)."""
     return route_files(spark, tables_dir).where(~F.col("failed")).select(
-        "path", "folder", "routed_name", "rule", "partner", "dataset", "frequency", "stamp", "history", "target"
+        "path", "folder", "routed_name", "rule", "partner", "dataset", "frequency", "stamp", "history",
+        F.col("shared_target").alias("target"),
     )
 
 
 def route_failed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries sent to their folder's failed_files area, with the reason."""
     return route_files(spark, tables_dir).where(F.col("failed")).select(
-        "path", "folder", "name", "routed_name", "target", "reason"
+        "path", "folder", "name", "routed_name", F.col("shared_target").alias("target"), "reason"
     )
 
 
 def route_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed deliveries that share a lake path, numbered so that none overwrites another."""
     routes = route_files(spark, tables_dir).where(~F.col("failed"))
-    numbered = RT.number_collisions(routes, "target", ("name", "path"))
-    return numbered.where(F.col("sharing") > 1).select(
-        "target", "path", "name", "sharing", "seq", "final_target"
+    return routes.where(F.col("sharing") > 1).select(
+        F.col("shared_target").alias("target"), "path", "name", "sharing", "seq", F.col("target").alias("final_target")
     )
 
 
@@ -481,13 +488,18 @@ def _retail_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     routes = route_files(spark, tables_dir).where(
         ~F.col("failed") & (F.col("folder") == RT.RETAIL_FOLDER)
     )
-    return L.supersede_targets(routes.select("path", "name", "target"))
+    targets = L.supersede_targets(routes.select("path", "name", "target", "modified_at"))
+    newest = Window.partitionBy("target_dir").orderBy(F.desc("modified_at"), F.desc("path"))
+    return targets.withColumn("replaces", F.row_number().over(newest) == 1).drop("modified_at")
 
 
 def plan_supersede(spark: SparkSession, tables_dir: str, run_epoch: int = RT.DEFAULT_RUN_EPOCH) -> DataFrame:
-    """Per routed retail delivery, the CSV files directly in its target folder and their trash paths."""
+    """CSV files directly in the target folders of routed retail deliveries, with their trash paths.
+
+    Each file is listed once, for the newest delivery to its folder.
+    """
     listing = read_table(spark, tables_dir, "lake_listing")
-    targets = _retail_targets(spark, tables_dir)
+    targets = _retail_targets(spark, tables_dir).where("replaces")
     return L.replaced_files(targets, listing, RT.run_stamp(run_epoch)).select(
         "path", "target", "target_dir", "replaced_path", "trash_path"
     )
@@ -499,13 +511,23 @@ def count_superseded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.count_superseded(_retail_targets(spark, tables_dir), listing)
 
 
-def supersede_lake_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per routed retail delivery: its target folder, CSV files it replaces and entries that stay."""
+def supersede_lake_files(
+    spark: SparkSession, tables_dir: str, run_epoch: int = RT.DEFAULT_RUN_EPOCH
+) -> DataFrame:
+    """Per routed retail delivery: its target folder, the CSV files it replaces and what the folder keeps.
+
+    The newest delivery to a folder replaces its files; the others to the same folder replace none. The
+    routing is stored first, as three joins need it.
+    """
     listing = read_table(spark, tables_dir, "lake_listing")
-    targets = _retail_targets(spark, tables_dir)
+    stored = f"{run_folder(spark, 'supersede')}/targets"
+    _retail_targets(spark, tables_dir).write.parquet(stored)
+    targets = spark.read.parquet(stored)
+    files = L.replaced_files(targets.where("replaces"), listing, RT.run_stamp(run_epoch)).groupBy("path")
+    files = files.agg(F.sort_array(F.collect_list(F.struct("replaced_path", "trash_path"))).alias("files"))
     counts = L.count_superseded(targets, listing).drop("deliveries")
-    return targets.join(counts, "target_dir", "left").select(
-        "path", "target", "target_dir", "folder_exists", "replaced", "kept"
+    return targets.join(counts, "target_dir", "left").join(files, "path", "left").select(
+        "path", "target", "target_dir", "folder_exists", "replaced", "kept", "files"
     )
 
 

@@ -13,20 +13,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads an input read as fewer partitions than the cluster has task slots.
-
-    A small table stored as one unsplittable file scans as a single task, and CPU-heavy parsing then
-    runs on one core. When that happens the rows are dealt round-robin over the default parallelism;
-    inputs that already arrive in many partitions (the normal case for large tables) pass unchanged,
-    so no shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:

@@ -62,12 +62,16 @@ def row_width_audit(spark: SparkSession, path: str, sep: str = "\t", expected: i
     )
 
 
+# Outer spaces are part of a value.
+AS_IS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", num_files: int | None = None) -> None:
     """Overwrites a delimited export with a header; ``num_files`` optionally fixes the file count."""
     out = df.coalesce(num_files) if num_files else df
-    out.write.mode("overwrite").option("sep", sep).option("header", True).csv(path)
+    out.write.mode("overwrite").options(sep=sep, header=True, **AS_IS).csv(path)
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Appends rejected rows as headerless comma-separated text."""
-    rejected.write.mode("append").option("header", False).csv(path)
+    rejected.write.mode("append").options(header=False, **AS_IS).csv(path)

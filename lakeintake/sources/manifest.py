@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ def scan_file_manifest(spark: SparkSession, root: str) -> DataFrame:
         .load(base)
         .select(F.col("path"), F.col("length").alias("size"), F.col("modificationTime").alias("modified_at"))
     )
-    path = F.regexp_replace(F.col("path"), r"^file:", "")
-    prefix_len = len(base.replace("file:", "")) + 2
+    path = F.regexp_replace(F.col("path"), r"^file:/+", "/")
+    prefix_len = len(re.sub(r"^file:/+", "/", base)) + 2
     relative = F.substring(path, prefix_len, 1 << 30)
     return listed.select(
         path.alias("path"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeintake.operators import quality as Q
 from lakeintake.plans import facts as P
+from lakeintake.sources.delimited import write_delimited, write_quarantine
 from lakeintake.session import run_folder
 from lakeintake.sources.delimited import file_header_lines, read_delimited, write_delimited
 
@@ -79,7 +80,7 @@ def test_gate_boundary_and_failure(spark):
     failing = spark.createDataFrame([_row("g", 2, "S1", "P1", c=None)], ROWS)
     out2 = run_folder(spark, "test_gate_fail")
     staged2, _, verdict2 = P.load_fact(
-        failing, geo, product, f"{out2}/export", f"{out2}/q", f"{out2}/staged"
+        failing, geo, product, f"{out2}/export", f"{out2}/q", f"{out2}/staged", inputs=()
     )
     assert staged2.count() == 0 and not verdict2.first()["passed"] and verdict2.first()["total"] is None
     assert not os.path.exists(f"{out2}/export")
@@ -91,6 +92,17 @@ def test_overlapping_target_is_refused(spark):
     dim = spark.createDataFrame([], "A string, M string")
     with pytest.raises(ValueError):
         P.load_fact(rows, dim, dim, "/data/in/export", "/tmp/q", "/tmp/s", inputs=("/data/in",))
+    with pytest.raises(ValueError):
+        P.load_fact(rows, dim, dim, "file:/data/in/export", "/tmp/q", "/tmp/s", inputs=("/data/in",))
+
+
+def test_exports_keep_outer_spaces(spark):
+    out = run_folder(spark, "test_spaces")
+    rows = spark.createDataFrame([(" a ", "b ")], "x string, y string")
+    write_delimited(rows, f"{out}/export")
+    write_quarantine(rows, f"{out}/quarantine")
+    assert " a \tb " in [row[0] for row in spark.read.text(f"{out}/export").collect()]
+    assert spark.read.text(f"{out}/quarantine").first()[0] == " a ,b "
 
 
 def test_header_audit_reports_missing_names(spark):

@@ -69,9 +69,11 @@ def test_golden_route_alone(spark, calendar, rules, case):
 
 
 def test_all_routes_together(spark, calendar, rules):
-    got = {(r["folder"], r["name"]): r["target"] for r in route(_files(spark, CASES), calendar, rules).collect()}
+    routes = route(_files(spark, CASES), calendar, rules).collect()
+    got = {(r["folder"], r["name"]): r["shared_target"] for r in routes}
     for folder, name, expected in CASES:
         assert got[(folder, name)] == expected.format(name=name)
+    assert len({r["target"] for r in routes}) == len(CASES)
 
 
 def test_failure_reasons(spark, calendar, rules):
