@@ -23,7 +23,7 @@ from lakeintake.session import run_folder
 
 WINDOW, SAMPLED = 100, 32
 STRINGS = WINDOW - SAMPLED + 1
-LONGEST_RUN = 50  # windows in a segment
+LONGEST_RUN = STRINGS  # windows in a segment; only texts that repeat at once have longer runs
 COLLECTION = 2000  # segments whose suffixes are sorted together, if their keys allow
 
 
@@ -46,12 +46,17 @@ def window_keys(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.unique(keys[1:][hashes[: len(keys) - 1] == keys[1:]])
 
 
+def _changed(keys: np.ndarray) -> np.ndarray:
+    """Marks the first window of each run with one key."""
+    changed = np.ones(len(keys), bool)
+    changed[1:] = keys[1:] != keys[:-1]
+    return changed
+
+
 def segments(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First window and number of windows of each run with one key; long runs are cut."""
     at = np.arange(len(keys))
-    changed = np.ones(len(keys), bool)
-    changed[1:] = keys[1:] != keys[:-1]
-    starts = np.flatnonzero((at - np.maximum.accumulate(np.where(changed, at, 0))) % LONGEST_RUN == 0)
+    starts = np.flatnonzero((at - np.maximum.accumulate(np.where(_changed(keys), at, 0))) % LONGEST_RUN == 0)
     return starts, np.diff(starts, append=len(keys))
 
 
@@ -64,7 +69,7 @@ def _document_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         found = [np.zeros(0, np.int64)]
         for text in batch["text"]:
             keys, again = window_keys(_text(text.as_py()))
-            found.append(np.concatenate((keys[segments(keys)[0]], again)))
+            found.append(np.concatenate((keys[_changed(keys)], again)))
         ids = batch["id"].take(pa.array(np.repeat(np.arange(len(batch)), list(map(len, found[1:])))))
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), ids], ["key", "id"])
 
