@@ -136,26 +136,27 @@ def exact_group_median(
 ) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).
 
-    A distributed sort: rows are range-partitioned on (group, value), which spreads a group holding a
-    large share of the rows over many partitions, and checkpointed so every later step sees the same
-    partitions. Counting rows per (group, partition) and summing those counts in partition order gives
-    each partition's rank offset within its group; a row number inside the (group, partition) slice
-    completes the rank. Only the one or two middle rows of each group are then kept and averaged. No
-    step gathers a whole group in one task.
+    Equal values are counted first (combined before the shuffle), so neither a frequent value nor a group
+    holding a large share of the rows ends up in one task. The distinct values are range-partitioned on
+    (group, value) and checkpointed, so that every later step sees the same partitions. Summing the counts
+    per (group, partition) in partition order gives each partition's rank offset within its group, and a
+    running sum inside it completes the ranks. The one or two middle values are then averaged.
     """
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
     work_dir(df.sparkSession)
-    ranged = vals.repartitionByRange(*keys, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
-    counts = ranged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    distinct = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranged = distinct.repartitionByRange(*keys, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    counts = ranged.groupBy(*keys, "_pid").agg(F.sum("_c").alias("_rows"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumns(
-        {"_before": F.coalesce(F.sum("_c").over(before), F.lit(0)), "_n": F.sum("_c").over(Window.partitionBy(*keys))}
-    ).drop("_c")
+        {
+            "_before": F.coalesce(F.sum("_rows").over(before), F.lit(0)),
+            "_n": F.sum("_rows").over(Window.partitionBy(*keys)),
+        }
+    ).drop("_rows")
     slice_order = Window.partitionBy(*keys, "_pid").orderBy("_v")
-    ranked = ranged.join(offsets, [*keys, "_pid"]).withColumn(
-        "_rank", F.col("_before") + F.row_number().over(slice_order)
-    )
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    middle = ranked.where((F.col("_rank") == lo) | (F.col("_rank") == hi))
-    return middle.groupBy(*keys).agg(F.avg("_v").alias(out))
+    ranked = ranged.join(offsets, [*keys, "_pid"]).withColumn("_last", F.col("_before") + F.sum("_c").over(slice_order))
+    middle = (F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1)
+    hits = sum(((rank <= F.col("_last")) & (rank > F.col("_last") - F.col("_c"))).cast("int") for rank in middle)
+    ranked = ranked.withColumn("_hits", hits).where(F.col("_hits") > 0)
+    return ranked.groupBy(*keys).agg((F.sum(F.col("_v") * F.col("_hits")) / 2).alias(out))

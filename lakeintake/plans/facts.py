@@ -371,19 +371,12 @@ def product_amount_top20(spark: SparkSession, tables_dir: str, top: int = 20) ->
         "rank",
         F.row_number().over(Window.orderBy(F.col("amount").desc_nulls_last(), F.col("B").asc())),
     )
-    product = read_table(spark, tables_dir, "product_dim")
-    names = product.groupBy("B").agg(
-        F.min(
-            F.struct(
-                F.col("O").isNull().alias("_on"),
-                F.col("O").alias("_o"),
-                F.col("P").isNull().alias("_pn"),
-                F.col("P").alias("_p"),
-            )
-        ).alias("_best")
-    ).select("B", F.col("_best._p").alias("name"))
-    names = names.join(ranked.select("B"), "B", "left_semi")
-    return ranked.join(names, "B", "left").select("rank", "B", "amount", "rows", "name")
+    product = read_table(spark, tables_dir, "product_dim").select(
+        F.col("B").alias("_b"),
+        F.struct(F.col("O").isNull().alias("_on"), "O", F.col("P").isNull().alias("_pn"), "P").alias("_name"),
+    )
+    named = ranked.join(product, F.col("B") == F.col("_b"), "left").groupBy("rank", "B", "amount", "rows")
+    return named.agg(F.min("_name").alias("_name")).select("rank", "B", "amount", "rows", F.col("_name.P").alias("name"))
 
 
 PRODUCT_AMOUNT_TOP20_SQL = f"""

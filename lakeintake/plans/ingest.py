@@ -2,9 +2,9 @@
 
 ``ingest_telemetry`` loads a whole batch with one scan and one append (never one job per device).
 ``resume_ingest`` does the same work in restartable steps: it stages the batch once, then publishes it
-slice by slice (a slice is a hash bucket of devices) by renaming staged files into the table and
-recording each committed slice, so a stopped run can be started again any number of times and the
-table ends exactly as after one uninterrupted run.
+slice by slice (a slice is a hash bucket of devices) by renaming the slice's staged folder into the
+table, so a stopped run can be started again any number of times and the table ends exactly as after
+one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ LOG = logging.getLogger(__name__)
 
 def read_readings(spark: SparkSession, table_path: str) -> DataFrame:
     """Reads the partitioned room-readings table under its fixed schema."""
-    return spark.read.schema(READING_SCHEMA).parquet(table_path)
+    return spark.read.schema(READING_SCHEMA).parquet(table_path).select(*READING_SCHEMA.fieldNames())
 
 
 def append_readings(readings: DataFrame, table_path: str) -> None:
@@ -150,66 +150,73 @@ def resume_ingest(
     devices: DataFrame,
     table_path: str,
     state_path: str,
-    slices: int = 8,
+    slices: int,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Ingests a batch in restartable steps; returns the final run log.
 
     1. Stage: all listed devices' readings, with their device's slice, are written once to a staging
-       folder of a fresh attempt; a marker names the completed attempt, so later runs reuse it.
-    2. Publish: for each slice without a commit marker, its staged files are renamed into the table
-       (renames already done are skipped), then the slice's commit marker is written. A device's rows
-       are therefore either all visible or, after a restart, completed; a committed slice is never
-       written again.
-    3. Log: once every slice is committed, the run log (one final status per listed device) is written.
-
-    ``stop_after`` stops the run after that many slices were published in this call.
+       folder of a fresh attempt; a marker names the completed attempt, so later runs reuse it and its
+       number of slices.
+    2. Publish: each slice's staged folder is renamed into the table. This one step both shows all rows
+       of the slice's devices and commits them, so a stop never leaves a device partly visible.
+    3. Log: once every slice is in the table, the run log (one final status per listed device) is written.
+
+    The table is kept apart from those that ``append_readings`` writes, as its folders start with the
+    slice. ``stop_after`` stops the run after that many slices were published in this call.
     """
     spark = snaps.sparkSession
     staged_marker = f"{state_path}/_STAGED"
     attempt = files.read_marker(spark, staged_marker)
     if not attempt:
-        attempt = f"{state_path}/staged-{int(time.time() * 1000)}"
+        attempt = f"{int(time.time() * 1000)}-{slices}"
+        staged = f"{state_path}/{attempt}"
+        slice_of = F.pmod(F.xxhash64("device"), F.lit(slices)).cast("int")
         selected = TM.with_device(TM.select_device_batch(snaps, devices))
-        readings = TM.room_readings(selected, carry=("device",)).withColumn(
-            "slice", F.pmod(F.xxhash64("device"), F.lit(slices)).cast("int")
-        )
+        readings = TM.room_readings(selected, carry=("device",)).withColumn("slice", slice_of)
         (
             readings.select(*READING_SCHEMA.fieldNames(), "slice")
             .hint("rebalance", "slice", *PARTITIONS)
             .write.mode("errorifexists")
             .partitionBy("slice", *PARTITIONS)
-            .parquet(f"{attempt}/readings")
-        )
-        (
-            device_reading_counts(selected)
-            .write.mode("errorifexists")
-            .parquet(f"{attempt}/counts")
+            .parquet(f"{staged}/readings")
         )
+        counts = device_reading_counts(selected).withColumn("slice", slice_of)
+        counts.write.mode("errorifexists").parquet(f"{staged}/devices")
         files.write_marker(spark, staged_marker, attempt)
+    started, slices = map(int, attempt.split("-"))
     published = 0
     for k in range(slices):
-        commit = f"{state_path}/_COMMITTED_{k}"
-        if files.exists(spark, commit):
+        target = _slice_folder(table_path, attempt, k)
+        if files.exists(spark, target):
             continue
         if stop_after is not None and published >= stop_after:
             raise IngestStopped(f"stopped before slice {k}")
-        src_root = f"{attempt}/readings/slice={k}"
-        moves = []
-        for src in files.list_files(spark, src_root):
-            folder, name = src.split(f"slice={k}/", 1)[1].rsplit("/", 1)
-            moves.append((src, f"{table_path.rstrip('/')}/{folder}/s{k}-{name}"))
-        files.move_all(spark, moves)
-        files.write_marker(spark, commit, "")
+        files.publish_folder(spark, f"{state_path}/{attempt}/readings/slice={k}", target)
         published += 1
     log_path = f"{state_path}/run_log"
     if not files.exists(spark, f"{log_path}/_SUCCESS"):
-        now = dt.datetime.now(dt.timezone.utc)
-        counts = spark.read.parquet(f"{attempt}/counts")
-        _log_rows(listed_pairs(devices), counts, now, now, False).write.mode("overwrite").parquet(log_path)
+        began = dt.datetime.fromtimestamp(started / 1000, dt.timezone.utc)
+        counts = spark.read.parquet(f"{state_path}/{attempt}/devices").drop("slice")
+        log = _log_rows(listed_pairs(devices), counts, began, dt.datetime.now(dt.timezone.utc), False)
+        log.write.mode("overwrite").parquet(log_path)
     return spark.read.schema(LOG_SCHEMA).parquet(log_path)
 
 
+def _slice_folder(table_path: str, attempt: str, k: int) -> str:
+    return f"{table_path.rstrip('/')}/slice={attempt}-{k}"
+
+
+def committed_devices(spark: SparkSession, table_path: str, state_path: str) -> DataFrame:
+    """``device`` and ``readings`` of the devices whose rows a restartable run has put in the table so far."""
+    attempt = files.read_marker(spark, f"{state_path}/_STAGED")
+    if not attempt:
+        return spark.createDataFrame([], "device string, readings long")
+    slices = range(int(attempt.split("-")[1]))
+    done = [k for k in slices if files.exists(spark, _slice_folder(table_path, attempt, k))]
+    return spark.read.parquet(f"{state_path}/{attempt}/devices").where(F.col("slice").isin(done)).drop("slice")
+
+
 def resume_telemetry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs a batch that is stopped part-way, restarts it to completion, and returns the table content."""
     out = run_folder(spark, "resume_telemetry_ingest")
@@ -217,10 +224,10 @@ def resume_telemetry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     devices = read_table(spark, tables_dir, "device_batches")
     table, state = f"{out}/readings", f"{out}/state"
     try:
-        resume_ingest(snaps, devices, table, state, stop_after=3)
+        resume_ingest(snaps, devices, table, state, slices=8, stop_after=3)
     except IngestStopped:
         pass
-    resume_ingest(snaps, devices, table, state)
+    resume_ingest(snaps, devices, table, state, slices=8)
     return read_readings(spark, table)
 
 

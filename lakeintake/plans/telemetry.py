@@ -6,7 +6,7 @@ the same result as DuckDB SQL over the tables registered as views under their na
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeintake.functions.dates import day_of_epoch, utc_date
@@ -18,7 +18,7 @@ from lakeintake.plans.sql_fragments import (
     duck_is_decimal,
     duck_truncated_int,
 )
-from lakeintake.session import read_table
+from lakeintake.session import read_table, work_dir
 from lakeintake.sources.snapshots import conform_snapshots
 
 
@@ -340,12 +340,14 @@ def temperature_anomalies(spark: SparkSession, tables_dir: str, threshold: float
 
     The per-room statistics are a partially aggregated group-by joined back on (HomeID, RoomID); a very
     busy room is then a skewed join key, which adaptive execution splits, instead of a window that would
-    sort the whole room inside one task.
+    sort the whole room inside one task. The readings are computed once and stored for both uses.
     """
+    work_dir(spark)
     r = (
         T.room_readings(snapshots(spark, tables_dir))
         .where(F.col("MeasuredTemperature").isNotNull() & F.col("RoomID").isNotNull())
         .select("HomeID", "RoomID", "TimeStamp", "MeasuredTemperature")
+        .checkpoint()
     )
     stats = r.groupBy("HomeID", "RoomID").agg(
         F.avg("MeasuredTemperature").alias("_mean"),
@@ -519,24 +521,28 @@ FROM home_snapshots WHERE HomeID IS NOT NULL GROUP BY HomeID HAVING count(DISTIN
 def reading_gaps(spark: SparkSession, tables_dir: str, gap_seconds: int = 3600) -> DataFrame:
     """Gaps longer than ``gap_seconds`` between consecutive distinct reading times of each home.
 
-    Timestamps are made distinct first (a partially aggregated shuffle), so the per-home window only
-    sorts distinct reading times, however many snapshots share them.
+    Gaps within a UTC day are found per home and day; a gap over midnight lies between the last reading of
+    one day and the first of the next day that has any. So a busy home is spread over its days.
     """
-    from pyspark.sql import Window
-
     stamps = (
         snapshots(spark, tables_dir)
         .where(F.col("HomeID").isNotNull() & F.col("TimeStamp").isNotNull())
-        .select("HomeID", "TimeStamp")
+        .select("HomeID", "TimeStamp", F.floor(F.col("TimeStamp") / 86400).alias("day"))
         .distinct()
     )
-    w = Window.partitionBy("HomeID").orderBy("TimeStamp")
-    return (
-        stamps.withColumn("gap_start", F.lag("TimeStamp").over(w))
-        .select("HomeID", "gap_start", F.col("TimeStamp").alias("gap_end"))
-        .withColumn("seconds", F.col("gap_end") - F.col("gap_start"))
-        .where(F.col("seconds") > gap_seconds)
+    within = stamps.select(
+        "HomeID",
+        F.lag("TimeStamp").over(Window.partitionBy("HomeID", "day").orderBy("TimeStamp")).alias("gap_start"),
+        F.col("TimeStamp").alias("gap_end"),
+    )
+    days = stamps.groupBy("HomeID", "day").agg(F.min("TimeStamp").alias("first"), F.max("TimeStamp").alias("last"))
+    between = days.select(
+        "HomeID",
+        F.lag("last").over(Window.partitionBy("HomeID").orderBy("day")).alias("gap_start"),
+        F.col("first").alias("gap_end"),
     )
+    gaps = within.union(between).withColumn("seconds", F.col("gap_end") - F.col("gap_start"))
+    return gaps.where(F.col("seconds") > gap_seconds)
 
 
 READING_GAPS_SQL = """

@@ -45,9 +45,9 @@ def test_resume_equals_uninterrupted(spark, sf0001, stops):
     out = run_folder(spark, "test_resume")
     for n in stops:
         with pytest.raises(I.IngestStopped):
-            I.resume_ingest(snaps, devices, f"{out}/t", f"{out}/s", stop_after=n)
-    log = I.resume_ingest(snaps, devices, f"{out}/t", f"{out}/s")
-    again = I.resume_ingest(snaps, devices, f"{out}/t", f"{out}/s")
+            I.resume_ingest(snaps, devices, f"{out}/t", f"{out}/s", 8, stop_after=n)
+    log = I.resume_ingest(snaps, devices, f"{out}/t", f"{out}/s", 8)
+    again = I.resume_ingest(snaps, devices, f"{out}/t", f"{out}/s", 8)
     assert sorted(log.select("device", "batch", "status").collect()) == sorted(
         again.select("device", "batch", "status").collect()
     )
@@ -60,7 +60,42 @@ def test_restart_reuses_staged_batch(spark, sf0001):
     devices = read_table(spark, sf0001, "device_batches")
     out = run_folder(spark, "test_resume_stage_once")
     with pytest.raises(I.IngestStopped):
-        I.resume_ingest(snaps, devices, f"{out}/t", f"{out}/s", stop_after=0)
+        I.resume_ingest(snaps, devices, f"{out}/t", f"{out}/s", 8, stop_after=0)
     first = files.read_marker(spark, f"{out}/s/_STAGED")
-    I.resume_ingest(snaps, devices, f"{out}/t", f"{out}/s")
+    I.resume_ingest(snaps, devices, f"{out}/t", f"{out}/s", 8)
     assert first and files.read_marker(spark, f"{out}/s/_STAGED") == first
+
+
+def test_stopped_run_shows_whole_devices(spark, sf0001, monkeypatch):
+    """A failing rename in the middle of the run leaves each device's rows either all visible or all hidden."""
+    snaps, devices = snapshots(spark, sf0001), read_table(spark, sf0001, "device_batches")
+    out = run_folder(spark, "test_resume_failure")
+    publish, calls = files.publish_folder, []
+
+    def fail_at_third(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            raise OSError("made up for the test")
+        publish(*args)
+
+    monkeypatch.setattr(files, "publish_folder", fail_at_third)
+    with pytest.raises(OSError):
+        I.resume_ingest(snaps, devices, f"{out}/t", f"{out}/s", 8)
+    done = I.committed_devices(spark, f"{out}/t", f"{out}/s")
+    visible = I.read_readings(spark, f"{out}/t").count()
+    assert 0 < visible == done.agg(F.sum("readings")).head()[0]
+    log = I.resume_ingest(snaps, devices, f"{out}/t", f"{out}/s", 8)
+    assert log.where("seconds <= 0").isEmpty()
+    assert_same(I.read_readings(spark, f"{out}/t"), sf0001, I.RESUME_TELEMETRY_INGEST_SQL)
+
+
+def test_failed_append_is_logged(spark, sf0001, monkeypatch):
+    def fail(*_):
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(I, "append_readings", fail)
+    out = run_folder(spark, "test_write_failed")
+    devices = read_table(spark, sf0001, "device_batches")
+    log = I.ingest_telemetry(snapshots(spark, sf0001), devices, f"{out}/t", f"{out}/log")
+    assert {row.status for row in log.select("status").distinct().collect()} <= {"write_failed", "read_failed"}
+    assert not log.where("status = 'write_failed'").isEmpty()
