@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeintake.functions.dates import day_of_epoch, utc_date
-from lakeintake.functions.numbers import is_decimal_text, truncated_int
+from lakeintake.functions.dates import day_of_epoch
+from lakeintake.functions.numbers import is_decimal_text
 from lakeintake.operators import telemetry as T
 from lakeintake.plans.sql_fragments import (
     duck_device,
