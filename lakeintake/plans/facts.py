@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from lakeintake.operators import quality as Q
 from lakeintake.sources.files import qualified
 from lakeintake.session import read_table, run_folder
-from lakeintake.sources.delimited import write_delimited, write_quarantine
+from lakeintake.sources.delimited import read_delimited, write_delimited, write_quarantine
 
 SCALE_FACTOR = 2.5
 MINIMUM_TOTAL = 10_000_000.0
@@ -449,3 +449,110 @@ mad AS (SELECT A, median(d) AS mad FROM dev GROUP BY A)
 SELECT source_file, line_no, A, F, median, mad FROM dev JOIN mad USING (A)
 WHERE mad > 0 AND d > 5 * mad
 """
+
+
+def dimension_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outlet and product codes that enrichment cannot match, or matches several times, with what is at stake.
+
+    One pass over the fact rows counts both kinds of code, combining on the map side.
+    """
+    value = F.when(~F.isnan("F"), F.col("F").cast("double"))
+    codes = F.array(
+        F.struct(F.lit("geo").alias("dimension"), F.col("A").alias("code")),
+        F.struct(F.lit("product").alias("dimension"), F.col("B").alias("code")),
+    )
+    used = (
+        fact_rows(spark, tables_dir)
+        .select(F.explode(codes).alias("c"), value.alias("value"))
+        .where(F.col("c.code").isNotNull())
+        .groupBy("c.dimension", "c.code")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("value").alias("amount"))
+    )
+    geo = read_table(spark, tables_dir, "geo_dim").select(
+        F.lit("geo").alias("dimension"), F.col("A").alias("code"), F.lit(True).alias("loaded")
+    )
+    product = read_table(spark, tables_dir, "product_dim").select(
+        F.lit("product").alias("dimension"), F.col("B").alias("code"), (F.col("O") > 10).alias("loaded")
+    )
+    held = geo.union(product).groupBy("dimension", "code").agg(F.count_if("loaded").alias("held"))
+    problem = F.when(F.col("held").isNull(), "missing").when(F.col("held") > 1, "repeated")
+    return (
+        used.join(held, ["dimension", "code"], "left")
+        .select(
+            "dimension",
+            "code",
+            problem.alias("problem"),
+            F.coalesce("held", F.lit(0).cast("bigint")).alias("matches"),
+            "lines",
+            "amount",
+        )
+        .where(F.col("problem").isNotNull())
+    )
+
+
+DIMENSION_GAPS_SQL = """
+WITH used AS (
+  SELECT 'geo' AS dimension, A AS code, count(*) AS lines,
+         sum(CAST(F AS DOUBLE)) FILTER (WHERE NOT isnan(F)) AS amount
+  FROM fact_rows WHERE A IS NOT NULL GROUP BY A
+  UNION ALL
+  SELECT 'product', B, count(*), sum(CAST(F AS DOUBLE)) FILTER (WHERE NOT isnan(F))
+  FROM fact_rows WHERE B IS NOT NULL GROUP BY B
+), held AS (
+  SELECT 'geo' AS dimension, A AS code, count(*) AS matches FROM geo_dim GROUP BY A
+  UNION ALL
+  SELECT 'product', B, count(*) FILTER (WHERE O > 10) FROM product_dim GROUP BY B
+)
+SELECT u.dimension, u.code, CASE WHEN h.code IS NULL THEN 'missing' ELSE 'repeated' END AS problem,
+       coalesce(h.matches, 0) AS matches, u.lines, u.amount
+FROM used u LEFT JOIN held h ON h.dimension = u.dimension AND h.code = u.code
+WHERE h.code IS NULL OR h.matches > 1
+"""
+
+
+def profile_fact_files(spark: SparkSession, path: str) -> DataFrame:
+    """Profiles every column of the tab-separated fact files below ``path``, read under the declared schema."""
+    return profile_columns(read_delimited(spark, path, Q.FACT_SCHEMA, line_breaks=True))
+
+
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """Per fact column: nulls, NaN, exact distinct values and, for numbers, lowest, highest and mean.
+
+    Equal values of a column are counted together before they travel, so one very common value costs one
+    row per task, and every statistic follows from the counts.
+    """
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("column_name"),
+                (F.col(name) if name in "AB" else F.lit(None).cast("string")).alias("text"),
+                (F.lit(None) if name in "AB" else F.col(name)).cast("double").alias("number"),
+            )
+            for name in Q.FACT_COLUMNS
+        ]
+    )
+    values = rows.select(F.inline(cells)).groupBy("column_name", "text", "number").agg(F.count(F.lit(1)).alias("n"))
+    is_null = F.col("text").isNull() & F.col("number").isNull()
+    is_nan = F.coalesce(F.isnan("number"), F.lit(False))
+    number = F.when(~is_nan, F.col("number"))
+    zero = F.lit(0).cast("bigint")
+    return values.groupBy("column_name").agg(
+        F.sum(F.when(is_null, F.col("n")).otherwise(zero)).alias("nulls"),
+        F.sum(F.when(is_nan, F.col("n")).otherwise(zero)).alias("nans"),
+        F.count_if(~is_null & ~is_nan).alias("distinct_values"),
+        F.min(number).alias("lowest"),
+        F.max(number).alias("highest"),
+        F.try_divide(F.sum(number * F.col("n")), F.sum(F.when(number.isNotNull(), F.col("n")))).alias("mean"),
+    )
+
+
+PROFILE_FACT_FILES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, 0 AS nans, "
+    f"count(DISTINCT {c}) AS distinct_values, NULL::DOUBLE AS lowest, NULL::DOUBLE AS highest, NULL::DOUBLE AS mean "
+    "FROM fact_rows"
+    if c in "AB"
+    else f"SELECT '{c}', count(*) FILTER (WHERE {c} IS NULL), count(*) FILTER (WHERE isnan({c})), "
+    f"count(DISTINCT {c}) FILTER (WHERE NOT isnan({c})), min({c}) FILTER (WHERE NOT isnan({c})), "
+    f"max({c}) FILTER (WHERE NOT isnan({c})), avg(CAST({c} AS DOUBLE)) FILTER (WHERE NOT isnan({c})) FROM fact_rows"
+    for c in Q.FACT_COLUMNS
+)

@@ -19,7 +19,7 @@ from lakeintake.plans.sql_fragments import (
     duck_truncated_int,
 )
 from lakeintake.session import read_table, work_dir
-from lakeintake.sources.snapshots import conform_snapshots
+from lakeintake.sources.snapshots import conform_snapshots, read_snapshot_json
 
 
 def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,9 +175,8 @@ WHERE {duck_device()} IN (SELECT MacAddress FROM device_batches WHERE MacAddress
 """
 
 
-def snapshot_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per device found in the landing paths: snapshot count, distinct homes and time range."""
-    snaps = T.with_device(snapshots(spark, tables_dir))
+def landed_devices(snaps: DataFrame) -> DataFrame:
+    """Per ``device`` of landed snapshots: snapshot count, distinct homes and time range."""
     return snaps.groupBy("device").agg(
         F.count(F.lit(1)).alias("snapshots"),
         F.count_distinct("HomeID").alias("homes"),
@@ -193,6 +192,47 @@ FROM home_snapshots GROUP BY 1
 """
 
 
+def write_found_measurements(spark: SparkSession, landing: str, table_path: str) -> DataFrame:
+    """Writes a wide table with a column for every measurement name in the landed JSON files.
+
+    The table has one row per (home, reading time, room name) with the mean of each measurement. Returned is
+    how many rows each column fills, and with what average. Names differing only in case are different
+    measurements, so the work runs in a session of its own that tells such columns apart.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    measured = T.flatten_measurements(read_snapshot_json(session, landing))
+    found = measured.select("name").where(F.col("name").isNotNull()).distinct().orderBy("name")
+    names = [row["name"] for row in found.collect()]
+    if not names:
+        return session.createDataFrame([], "measurement string, filled bigint, average double")
+    grouped = measured.dropna(subset=list(T.GROUP_KEYS)).groupBy(*T.GROUP_KEYS)
+    grouped.pivot("name", names).agg(F.avg("value_int")).write.parquet(table_path)
+    numbered = [f"m{i}" for i in range(len(names))]
+    wide = session.read.parquet(table_path).toDF(*T.GROUP_KEYS, *numbered)
+    fill = [
+        F.struct(F.lit(name).alias("measurement"), F.count(column).alias("filled"), F.avg(column).alias("average"))
+        for name, column in zip(names, numbered)
+    ]
+    return wide.agg(F.array(*fill).alias("columns")).select(F.inline("columns"))
+
+
+FOUND_MEASUREMENTS_SQL = f"""
+WITH rooms AS (
+  SELECT HomeID, TimeStamp, unnest(Rooms) AS r FROM home_snapshots
+), measured AS (
+  SELECT HomeID, TimeStamp, r.Name AS RoomName, unnest(r.Measurements) AS m FROM rooms
+), means AS (
+  SELECT m.Name AS measurement, avg({duck_truncated_int("m.Value")}) AS mean FROM measured
+  WHERE HomeID IS NOT NULL AND TimeStamp IS NOT NULL AND RoomName IS NOT NULL
+  GROUP BY HomeID, TimeStamp, RoomName, m.Name
+)
+SELECT n.measurement, count(mean) AS filled, avg(mean) AS average
+FROM (SELECT DISTINCT m.Name AS measurement FROM measured WHERE m.Name IS NOT NULL) n
+LEFT JOIN means USING (measurement) GROUP BY n.measurement
+"""
+
+
 def device_batch_pairs(devices: DataFrame) -> DataFrame:
     """Distinct (MacAddress, batch) pairs of a batch list, values as given, with how often each is listed."""
     return devices.groupBy("MacAddress", "batch").agg(F.count(F.lit(1)).alias("listed"))
@@ -289,9 +329,9 @@ GROUP BY batch
 # Reports over room readings
 
 
-def daily_room_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_climate(snaps: DataFrame) -> DataFrame:
     """Per home, room name and UTC day: reading count and average temperature, set point and boiler."""
-    readings = T.room_readings(snapshots(spark, tables_dir))
+    readings = T.room_readings(snaps)
     return readings.groupBy("HomeID", "RoomName", day_of_epoch(F.col("TimeStamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg("MeasuredTemperature").alias("temperature"),
@@ -300,6 +340,11 @@ def daily_room_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def daily_room_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily climate of every room over all snapshots."""
+    return daily_climate(snapshots(spark, tables_dir))
+
+
 DAILY_ROOM_CLIMATE_SQL = (
     "WITH "
     + ROOM_READINGS_CTE_SQL

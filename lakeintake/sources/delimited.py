@@ -7,19 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Outer spaces are part of a value, and a quote inside quoted text is doubled.
+AS_IS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+# What the reader takes an absent field for; with its default, quoted empty text would become null too.
+ABSENT = "\0"
+
+
 def read_delimited(
-    spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t", header: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    sep: str = "\t",
+    header: bool = True,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Reads delimited text under a declared schema (no inference pass), with each row's source file.
 
     Fields are positional: a header with other names is not checked here (see ``read_raw_lines`` and
-    the header audits), and text that does not parse as the declared type becomes null.
+    the header audits), and text that does not parse as the declared type becomes null. With ``line_breaks``
+    quoted text may span lines; each file is then read by one task, so large files should be split up.
     """
     return (
         spark.read.schema(schema)
-        .option("sep", sep)
-        .option("header", header)
-        .option("mode", "PERMISSIVE")
+        .options(sep=sep, header=header, multiLine=line_breaks, mode="PERMISSIVE", nullValue=ABSENT, **AS_IS)
         .csv(path)
         .withColumn("source_file", F.col("_metadata.file_path"))
     )
@@ -62,10 +73,6 @@ def row_width_audit(spark: SparkSession, path: str, sep: str = "\t", expected: i
     )
 
 
-# Outer spaces are part of a value.
-AS_IS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", num_files: int | None = None) -> None:
     """Overwrites a delimited export with a header; ``num_files`` optionally fixes the file count."""
     out = df.coalesce(num_files) if num_files else df

@@ -43,6 +43,17 @@ def device_of(source_file: Column, marker: str = LANDING_MARKER) -> Column:
     return F.when(source_file.contains(marker), F.regexp_extract(source_file, pattern, 1))
 
 
+def encoded_device_of(source_file: Column, marker: str = LANDING_MARKER) -> Column:
+    """Device id of a file whose device folder is percent-encoded, as ids with ``:`` must be on Hadoop paths.
+
+    File metadata encodes the folder name once more, hence two decodings. A plus sign stands for itself.
+    """
+    decoded = device_of(source_file, marker)
+    for _ in range(2):
+        decoded = F.url_decode(F.replace(decoded, F.lit("+"), F.lit("%2B")))
+    return decoded
+
+
 def read_snapshot_json(spark: SparkSession, root: str) -> DataFrame:
     """Reads every snapshot four path levels below each device folder of ``root``.
 
@@ -78,4 +89,3 @@ def conform_snapshots(df: DataFrame) -> DataFrame:
         same = f.name in df.columns and df.schema[f.name].dataType == f.dataType
         cols.append(F.col(f.name) if same else F.col(f.name).cast(f.dataType).alias(f.name))
     return df.select(*keep, *cols)
-

@@ -7,6 +7,11 @@ import pytest
 from lakeintake.plans import facts as P
 from tests.compare import assert_same, duck_rows
 
+
+def profiled_rows(spark, tables):
+    return P.profile_columns(P.fact_rows(spark, tables))
+
+
 CASES = [
     (P.dq_null_split, P.DQ_NULL_SPLIT_SQL),
     (P.dq_column_count, P.DQ_COLUMN_COUNT_SQL),
@@ -20,6 +25,8 @@ CASES = [
     (P.outlet_area_sales, P.OUTLET_AREA_SALES_SQL),
     (P.product_amount_top20, P.PRODUCT_AMOUNT_TOP20_SQL),
     (P.fact_amount_outliers, P.FACT_AMOUNT_OUTLIERS_SQL),
+    (P.dimension_gaps, P.DIMENSION_GAPS_SQL),
+    (profiled_rows, P.PROFILE_FACT_FILES_SQL),
 ]
 
 

@@ -6,9 +6,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from lakeintake.operators.quality import FACT_SCHEMA
+from lakeintake.plans.telemetry import write_found_measurements
 from lakeintake.session import run_folder
-from lakeintake.sources.delimited import read_csv_inferred, row_width_audit
+from lakeintake.sources.delimited import read_csv_inferred, read_delimited, row_width_audit, write_delimited
 from lakeintake.sources.manifest import filter_manifest, scan_file_manifest
+from lakeintake.sources.snapshots import SNAPSHOT_SCHEMA, encoded_device_of, read_snapshot_json
 
 
 def test_inferred_csv_device_list(spark):
@@ -45,3 +48,52 @@ def test_row_width_audit(spark):
         fh.write("A\tB\tC\n1\t2\t3\n1\t2\n1\t2\t3\t\n1\t\t3\n")
     got = row_width_audit(spark, folder, "\t", 3).first()
     assert (got["lines"], got["wrong_width"]) == (4, 2)
+
+
+def test_delimited_text_survives_writing_and_reading(spark):
+    texts = [" outer ", 'a "quoted" word', "tab\there", "two\nlines", "two\r\nlines", "back\\", '\\"', "", None, "#1"]
+    rows = [(text, "b", float("nan"), None, *[1.5] * 6) for text in texts]
+    folder = run_folder(spark, "delimited")
+    write_delimited(spark.createDataFrame(rows, FACT_SCHEMA), folder)
+    got = read_delimited(spark, folder, FACT_SCHEMA, line_breaks=True)
+    assert {r["A"] for r in got.collect()} == set(texts)
+    assert got.where("isnan(C) AND D IS NULL AND J = 1.5").count() == len(texts)
+
+
+def _landed(spark, rows):
+    """Snapshots made up for the test, as JSON below a percent-encoded device folder."""
+    folder = f"{run_folder(spark, 'landing')}/snapshots"
+    table = spark.createDataFrame(rows, SNAPSHOT_SCHEMA).withColumn("device", F.lit("aa:0+%"))
+    parts = {name: F.lit(1) for name in ("year", "month", "day")}
+    table.withColumns(parts).write.partitionBy("device", *parts).json(folder)
+    return folder
+
+
+def test_measurement_names_are_found_in_the_files(spark):
+    def room(name, *measurements):
+        return (name, "r1", [(n, v, None) for n, v in measurements], None, None)
+
+    rows = [
+        ("h1", 1, None, [room("Hall", ("Temp", "21.7"), ("temp", "5"), (" Temp", "x"), (None, "1"))]),
+        ("h1", 1, None, [room("Hall", ("Temp", "22"))]),
+        ("h1", 2, None, [room("Hall", ("Temp", "10"), ("a.`b`", "1"))]),
+        (None, 2, None, [room("Hall", ("only here", "10"))]),
+        ("h2", 3, None, None),
+        (None, None, None, []),
+    ]
+    folder = _landed(spark, rows)
+    found = write_found_measurements(spark, folder, f"{run_folder(spark, 'wide')}/table")
+    assert {tuple(r) for r in found.collect()} == {
+        ("Temp", 2, 15.75),
+        ("temp", 1, 5.0),
+        (" Temp", 0, None),
+        ("a.`b`", 1, 1.0),
+        ("only here", 0, None),
+    }
+    device = encoded_device_of(F.col("source_file"), "/snapshots/device=")
+    assert {r[0] for r in read_snapshot_json(spark, folder).select(device).collect()} == {"aa:0+%"}
+
+
+def test_no_measurement_names(spark):
+    folder = _landed(spark, [("h1", 1, None, None)])
+    assert write_found_measurements(spark, folder, f"{run_folder(spark, 'wide')}/table").count() == 0

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import pytest
 
+from lakeintake.operators.telemetry import with_device
+from lakeintake.plans import climate as C
 from lakeintake.plans import ingest as I
 from lakeintake.plans import telemetry as P
 from lakeintake.plans.sql_fragments import duck_truncated_int
 from tests.compare import assert_same, duck_rows
 
+
+def landed_devices(spark, tables):
+    return P.landed_devices(with_device(P.snapshots(spark, tables)))
+
+
 CASES = [
     (P.flatten_rooms, P.FLATTEN_ROOMS_SQL),
     (P.flatten_measurements, P.FLATTEN_MEASUREMENTS_SQL),
@@ -16,7 +23,7 @@ CASES = [
     (P.room_readings, P.ROOM_READINGS_SQL),
     (P.derive_date_parts, P.DERIVE_DATE_PARTS_SQL),
     (P.select_device_batch, P.SELECT_DEVICE_BATCH_SQL),
-    (P.snapshot_devices, P.SNAPSHOT_DEVICES_SQL),
+    (landed_devices, P.SNAPSHOT_DEVICES_SQL),
     (P.device_batch_list, P.DEVICE_BATCH_LIST_SQL),
     (P.telemetry_run_log, P.TELEMETRY_RUN_LOG_SQL),
     (I.telemetry_run_log, P.TELEMETRY_RUN_LOG_SQL),
@@ -30,6 +37,9 @@ CASES = [
     (P.measurement_units, P.MEASUREMENT_UNITS_SQL),
     (P.home_timezone_conflicts, P.HOME_TIMEZONE_CONFLICTS_SQL),
     (P.reading_gaps, P.READING_GAPS_SQL),
+    (C.room_mode_periods, C.ROOM_MODE_PERIODS_SQL),
+    (C.region_daily_climate, C.REGION_DAILY_CLIMATE_SQL),
+    (C.revise_daily_climate, C.REVISE_DAILY_CLIMATE_SQL),
 ]
 
 
