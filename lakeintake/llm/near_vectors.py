@@ -20,6 +20,7 @@ from lakeintake.session import work_dir
 
 NEAREST_PIVOTS, LEAST_SHARED = 8, 2
 LEAST_PIVOTS = 32
+CANDIDATES = 4  # vectors looked at for each pivot wanted
 BLOCK_ROWS = 2048
 
 
@@ -27,6 +28,22 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
 
 
+def spread_pivots(vectors: np.ndarray, wanted: int, least_cosine: float) -> np.ndarray:
+    """Up to ``wanted`` of the vectors, scaled to length 1, of which no two can be linked to one vector.
+
+    Pivots inside one group of near copies would be ranked by noise, and its members would share few of them.
+    So the angle between pivots is at least twice that of a link.
+    """
+    unit = _unit(vectors)
+    border = 2 * least_cosine**2 - 1 if least_cosine > 0 else -1.0
+    nearest, chosen = np.full(len(unit), -np.inf), []
+    for i in range(len(unit)):
+        if len(chosen) < wanted and nearest[i] < border or not chosen:
+            chosen.append(i)
+            nearest = np.maximum(nearest, unit @ unit[i])
+    return unit[chosen]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Numbers of each vector's nearest pivots, nearest first."""
     return np.argsort(-(_unit(vectors) @ pivots.T), axis=1, kind="stable")[:, :NEAREST_PIVOTS]
@@ -42,7 +59,9 @@ def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
         roots = near
 
 
-def _links(block: pd.DataFrame, pivot: int, first: int, second: int, least_cosine: float) -> pd.DataFrame:
+def _links(
+    block: pd.DataFrame, pivot: int, first: int, second: int, least_cosine: float, least_shared: int
+) -> pd.DataFrame:
     """Links between the parts ``first`` and ``second`` of one pivot's list.
 
     A pair is counted only in the list of the lowest pivot that both share. Instead of pairs, each row gives
@@ -59,7 +78,7 @@ def _links(block: pd.DataFrame, pivot: int, first: int, second: int, least_cosin
         known, place = np.unique(seen, return_inverse=True)
         member = np.zeros((len(block), len(known)), np.float32)
         np.put_along_axis(member, place.reshape(seen.shape), 1, axis=1)
-        linked &= member @ member.T >= LEAST_SHARED
+        linked &= member @ member.T >= least_shared
         lower = member[:, known < pivot]
         counted = linked & (lower @ lower.T == 0)
         roots = _roots(linked, ids)
@@ -74,14 +93,16 @@ def near_duplicates(table: DataFrame, id: str, vector: str, least_cosine: float)
     ``n_links`` counts the other rows found with at least that cosine, ``component_id`` is the smallest id
     reachable by links and ``kept`` marks it. Vectors that are null, all zero or not finite have no links.
     Equal vectors are compared once and counted as often as they occur. The number of pivots is the square
-    root of the number of vectors, so lists and pivots grow alike.
+    root of the number of vectors, so lists and pivots grow alike; there are fewer if most vectors lie close
+    together.
     """
     work_dir(table.sparkSession)
     rows = usable_vectors(table, id, vector)
     distinct = rows.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
     wanted = max(LEAST_PIVOTS, ceil(sqrt(distinct.count())))
-    chosen = distinct.orderBy(F.xxhash64("id"), "id").select("vector").limit(wanted).toPandas()["vector"]
-    pivots = _unit(matrix(chosen)) if len(chosen) else np.zeros((0, 0))
+    chosen = distinct.orderBy(F.xxhash64("id"), "id").select("vector").limit(CANDIDATES * wanted).toPandas()["vector"]
+    pivots = spread_pivots(matrix(chosen), wanted, least_cosine) if len(chosen) else np.zeros((0, 0))
+    least_shared = min(LEAST_SHARED, len(pivots))
 
     def describe(batches):
         for batch in batches:
@@ -97,7 +118,7 @@ def near_duplicates(table: DataFrame, id: str, vector: str, least_cosine: float)
     )
 
     def compare(key, block):
-        return _links(block, *map(int, key), least_cosine)
+        return _links(block, *map(int, key), least_cosine, least_shared)
 
     found = blocks.groupBy("pivot", "first", "second").applyInPandas(compare, "id long, links long, root long")
     found = found.checkpoint()

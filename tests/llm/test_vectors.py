@@ -55,6 +55,20 @@ def test_near_duplicates_equal_brute_force(table, vectors):
     assert (got["n_links"][700:] == 0).all() and got["kept"][700:].all()
 
 
+@pytest.mark.parametrize("others", [6000, 0])
+def test_links_inside_a_large_group_are_found(spark, others):
+    random = np.random.default_rng(4)
+    found = random.standard_normal((3000 + others, 64))
+    group = found[:3000]
+    group *= random.uniform(0.2, 0.27, (3000, 1)) / np.linalg.norm(group, axis=1, keepdims=True)
+    group[:, 0] += 1
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(found)], "id long, v array<double>")
+    got = near_duplicates(table, "id", "v", 0.95).toPandas().set_index("id").sort_index()
+    unit = group / np.linalg.norm(group, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum() - 3000
+    assert links > 1_000_000 and 0.99 * links <= got["n_links"][:3000].sum() <= links
+
+
 def test_empty_table(table):
     none = table.where("false")
     assert nearest(none, "vec_id", "embedding", "{id} % 20 = 0", k=5).count() == 0
