@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakeintake.session import work_dir
 
 BINS = 65536
+NOISE = r"[*#$%&|!<>{}\[\]=_~^\\]"
 
 
 def word_count(text: Column) -> Column:
@@ -20,9 +21,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("bigint")
 
 
-def quality_weight(text: Column, words: Column) -> Column:
-    """1 for texts whose words have 3 to 10 characters on average, spaces included; 0.25 for all others."""
-    return F.when(F.length(text).between(3 * words, 10 * words) & (words > 0), 1.0).otherwise(0.25)
+def quality_weight(text: Column) -> Column:
+    """Share of a text's characters that are not markup or noise symbols, at least 0.05."""
+    kept = 1 - F.regexp_count(text, F.lit(NOISE)) / F.nullif(F.length(text), F.lit(0))
+    return F.greatest(F.lit(0.05), F.coalesce(kept, F.lit(0.05)))
 
 
 def source_targets(sizes: DataFrame, most_epochs: int) -> DataFrame:
@@ -66,9 +68,8 @@ def mix(docs: DataFrame, id: str, source: str, text: str, most_epochs: int = 3,
     """
     work_dir(docs.sparkSession)
     uniform = (F.pmod(F.xxhash64(F.col(id), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    docs = docs.withColumn("mix", word_count(F.col(text)))
-    key = -F.log(uniform) / quality_weight(F.col(text), F.col("mix"))
-    drawn = F.struct(F.col("mix").alias("size"), key.alias("key"))
+    key = -F.log(uniform) / quality_weight(F.col(text))
+    drawn = F.struct(word_count(F.col(text)).alias("size"), key.alias("key"))
     rows = docs.select(F.col(source).alias("source"), drawn.alias("drawn")).select("source", "drawn.*")
     rows = rows.withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * BINS)).checkpoint()
 

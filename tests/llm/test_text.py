@@ -158,6 +158,18 @@ def test_mix_meets_targets(spark):
     assert (again.set_index("doc_id")["taken"].sort_index() == mixed.set_index("doc_id")["taken"].sort_index()).all()
 
 
+def test_mix_draws_noisy_documents_less_often(spark):
+    # Made-up texts: every second one has a noise symbol for each letter.
+    rows = [(i, "a" if i < 4000 else "b", ("w$o*r#d& " if i % 2 else "wordword ") * 5) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = mixing.mix(docs, "doc_id", "source", "text").where("source = 'a' AND mix.copies > 0").select("doc_id").collect()
+    noisy = sum(row.doc_id % 2 for row in taken)
+    assert len(taken) > 2000 and noisy < 0.8 * (len(taken) - noisy)
+    texts = spark.createDataFrame([("文字" * 500,), ("",), (None,), ("ab$*",)], "text string")
+    weights = [row[0] for row in texts.select(mixing.quality_weight(F.col("text"))).collect()]
+    assert weights == [1, 0.05, 0.05, 0.5]
+
+
 def test_resampling_separates_held_out_documents(spark):
     chosen = random.Random(1)
     words = ["river", "stone", "light", "under", "morning", "walks", "quiet", "table"]
