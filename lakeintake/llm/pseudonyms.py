@@ -21,7 +21,8 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)"
 DATE = r"(?<!\d)(?:19|20)\d\d-\d\d-\d\d(?!\d)"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+FOURS = r"\d{4}(?:[ -]\d{4}){3,}(?:[ -]\d{1,3})?"  # may hold other numbers beside a card
+CARD = rf"(?<!\d)(?:{FOURS}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}|\d{{4}}(?:[ -]\d{{3}}){{3}}|\d{{13,19}})(?!\d)"
 FOUND = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE, CARD))
 
 
@@ -90,6 +91,23 @@ def _card(value: Column, key: str) -> Column:
     return F.when(luhn_sum(value) % 10 == 0, F.concat(body, check.cast("string"))).otherwise(value)
 
 
+def _cards(value: Column, key: str) -> Column:
+    """Replaces each valid card of four groups in a row of groups, or else the whole row if it is one card."""
+
+    def step(x: Column, _: Column) -> Column:
+        first = F.substr(x["rest"], F.lit(1), F.lit(19))
+        valid = (F.length(first) == 19) & (luhn_sum(first) % 10 == 0)
+        taken = F.when(valid, 20).otherwise(5)
+        kept = F.substr(x["rest"], F.when(valid, 20).otherwise(1), F.when(valid, 1).otherwise(5))
+        done = F.concat(x["done"], F.when(valid, _card(first, key)).otherwise(""), kept)
+        return F.struct(done.alias("done"), F.substr(x["rest"], taken + 1, F.length(value)).alias("rest"))
+
+    groups = F.sequence(F.lit(1), F.ceil(F.length(value) / 5).cast("int"))
+    start = F.struct(F.lit("").alias("done"), value.alias("rest"))
+    new = F.aggregate(groups, start, step, lambda x: F.concat(x["done"], x["rest"]))
+    return F.when((new == value) & (F.length(value) <= 23), _card(value, key)).otherwise(new)
+
+
 def _address(value: Column, key: str) -> Column:
     part = F.split(value, r"\.")
     number = sum(part[i].cast("bigint") * 256 ** (3 - i) for i in range(4))
@@ -126,6 +144,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(DATE), _date(value, key))
         .when(F.startswith(value, F.lit("+")), _phone(value, key))
+        .when(whole(FOURS), _cards(value, key))
         .when(whole(CARD), _card(value, key))
         .otherwise(permuted_text(value, key, (HEX,)))
     )

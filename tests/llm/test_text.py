@@ -139,6 +139,19 @@ def test_pseudonyms_keep_format_and_link(spark):
     assert [got[3 + i].text for i in range(3)] == plain
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # Made-up card numbers for this test.
+    run, fours, amex, long = "4539578763621486", "4539 5787 6362 1486", "3782 822463 10005", "6304 0000 0000 0000 000"
+    beside = ["{} 12/25", "{} 123", "7 {}", "2024 {}", "{} 1234 5", "{0} {0}", "{}"]
+    texts = [(layout, card) for layout in beside for card in (run, fours, amex)] + [("{}", long)]
+    docs = spark.createDataFrame([(i, layout.format(card)) for i, (layout, card) in enumerate(texts)], "i int, text string")
+    for row in pseudonyms.pseudonymized(docs, "text", "key").collect():
+        layout, card = texts[row.i]
+        at = layout.index("{")
+        new = row.text[at : at + len(card)]
+        assert new != card and row.text == layout.format(new), (layout, card, row.text)
+
+
 def test_numbers_are_permuted(spark):
     size = (7, 11)
     rows = spark.range(77).select(pseudonyms.permuted_number(F.col("id"), "key", size)).collect()
