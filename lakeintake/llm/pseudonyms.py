@@ -19,11 +19,26 @@ EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]
 SECRET = r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)"
-DATE = r"(?<!\d)(?:19|20)\d\d-\d\d-\d\d(?!\d)"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+YEAR = r"(?:19|20)\d\d"
+YEAR_LAST = "|".join(rf"\d\d?{mark}\d\d?{mark}{YEAR}" for mark in (r"\.", "/", "-"))
+DATE = rf"(?<!\d)(?:{YEAR}-\d\d-\d\d|{YEAR_LAST})(?!\d)"
+GAP = r"[ .()/-]{0,3}"
+DIGITS_AFTER_CODE = {"[17]": "10", "3[34]": "9", "44": "10", r"\d{1,3}": "7,12"}  # the last: all other countries
+ABROAD = "|".join(rf"{code}(?: ?\(0\))?(?:{GAP}\d){{{n}}}(?!\d)" for code, n in DIGITS_AFTER_CODE.items())
+AT_HOME = "|".join(
+    (
+        r"\([2-9]\d\d\) ?[2-9]\d\d[ .-]?\d{4}",
+        r"[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}",
+        r"0[1-9](?:[ .-]?\d\d){4}",
+        r"\(?0[1-9]\d{1,4}\)?[ /-]?\d{3,8}(?<=\d{6})",
+        r"\(?0[1-9]\d{1,4}\)?[ /-]\d{3,4}[ -]\d{3,4}",
+        r"[6-9]\d\d(?: \d{3} \d{3}| \d\d \d\d \d\d)",
+    )
+)
+PHONE = rf"\+(?:{ABROAD})|(?<!\d)(?<!\d[.,])(?:{AT_HOME})(?!\d|[.,]\d)"
 FOURS = r"\d{4}(?:[ -]\d{4}){3,}(?:[ -]\d{1,3})?"  # may hold other numbers beside a card
 CARD = rf"(?<!\d)(?:{FOURS}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}|\d{{4}}(?:[ -]\d{{3}}){{3}}|\d{{13,19}})(?!\d)"
-FOUND = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE, CARD))
+FOUND = "|".join((EMAIL, SECRET, ADDRESS, DATE, CARD, PHONE))
 
 
 def _digest(key: str, turn: Column, other: Column) -> Column:
@@ -116,14 +131,38 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    new = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted_number(day, key, DAYS).cast("int"))
-    return F.coalesce(F.date_format(new, "yyyy-MM-dd"), value)
+    """Keeps the order of day, month and year; with slashes or hyphens the month is first if it can be.
+
+    If it cannot be, the new day is above 12 as well, so that it reads in the same order.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def moved(day: Column) -> Column:
+        return permuted_number(day, key, DAYS)
+
+    def date(day: Column) -> Column:
+        return F.date_add(first, day.cast("int"))
+
+    def number(layout: str) -> Column:
+        return F.datediff(F.try_to_date(value, layout), first).cast("bigint")
+
+    def late(day: Column) -> Column:
+        again = F.sequence(F.lit(1), F.lit(40))
+        return F.aggregate(again, moved(day), lambda x, _: F.when(F.dayofmonth(date(x)) > 12, x).otherwise(moved(x)))
+
+    new = F.when(value.rlike(r"^\d{4}"), F.date_format(date(moved(number("yyyy-MM-dd"))), "yyyy-MM-dd"))
+    new = new.when(F.contains(value, F.lit(".")), F.date_format(date(moved(number("d.M.yyyy"))), "dd.MM.yyyy"))
+    for mark in "/-":
+        month_first, day_first = number(f"M{mark}d{mark}yyyy"), number(f"d{mark}M{mark}yyyy")
+        here = F.contains(value, F.lit(mark))
+        new = new.when(here & month_first.isNotNull(), F.date_format(date(moved(month_first)), f"MM{mark}dd{mark}yyyy"))
+        new = new.when(here, F.date_format(date(late(day_first)), f"dd{mark}MM{mark}yyyy"))
+    return F.coalesce(new, value)
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Keeps the country code."""
-    code = F.regexp_extract(value, r"^\+(?:\d{1,3}(?=[ .(-])|1|\d\d)", 0)
+    """Keeps the country code, or the zero that a national number starts with."""
+    code = F.regexp_extract(value, r"^(?:\+(?:\d{1,3}(?=[ .(-])|1|\d\d)(?: ?\(0\))?|\(?0)", 0)
     return F.concat(code, permuted_text(F.substr(value, F.length(code) + 1, F.length(value)), key, (DIGITS,)))
 
 
@@ -146,7 +185,8 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(F.startswith(value, F.lit("+")), _phone(value, key))
         .when(whole(FOURS), _cards(value, key))
         .when(whole(CARD), _card(value, key))
-        .otherwise(permuted_text(value, key, (HEX,)))
+        .when(whole(SECRET), permuted_text(value, key, (HEX,)))
+        .otherwise(_phone(value, key))
     )
 
 

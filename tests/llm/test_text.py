@@ -152,6 +152,24 @@ def test_cards_beside_other_numbers_are_replaced(spark):
         assert new != card and row.text == layout.format(new), (layout, card, row.text)
 
 
+def test_usual_phones_and_dates_are_replaced(spark):
+    # Made-up phone numbers and days for this test.
+    phones = """+44 20 7946 0958, +33 6 12 34 56 78, +34 612 34 56 78, +49 (0)30 1234567, +49 171 1234567, +1 415-555-2671,
+        (415) 555-2671, 415-555-2671, 415.555.2671, 06 12 34 56 78, 0612345678, 020 7946 0958, (020) 7946 0958, 07700 900123,
+        0171/1234567, 030 12345678, 612 345 678, 612 34 56 78"""
+    dates = "1980-02-29, 29.02.1980, 02/29/1980, 29/02/1980, 29-02-1980, 1.2.1980"
+    others = ["31.02.1980", "3.14159265", "12/25", "1,234,567.89", "2021", "10 000 000", "version 1.2.19", "1234567890"]
+    values = [value.strip() for value in f"{phones}, {dates}".split(",")]
+    rows = [(i, f"on {value}, then") for i, value in enumerate(values + others)]
+    out = pseudonyms.pseudonymized(spark.createDataFrame(rows, "i int, text string"), "text", "key", "n").collect()
+    for row in out:
+        if row.i < len(values):
+            assert row.n == 1 and values[row.i] not in row.text and row.text[:3] + row.text[-6:] == "on , then", row
+            assert len(row.text) - len(rows[row.i][1]) in (0, 2), row
+        else:
+            assert row.n == 0 and row.text == rows[row.i][1], row
+
+
 def test_numbers_are_permuted(spark):
     size = (7, 11)
     rows = spark.range(77).select(pseudonyms.permuted_number(F.col("id"), "key", size)).collect()
