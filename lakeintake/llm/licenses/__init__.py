@@ -11,7 +11,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-COPYRIGHT_LINES = r"(?im)^\W*(?:copyright|\(c\)|©|all rights reserved).*$"
+NAME = r"(?!(?:holder|owner|notice|licen[cs]e|law|act|and|or)s?\b)(?-i:\p{Lu}[\w.&'-]*[ ,]+(?:\p{Lu}|\d))"
+HOLDER = rf"(?:\(c\)|©|[<\[{{(]|(?:19|20)\d\d|by\b|{NAME})"
+COPYRIGHT_LINES = (
+    rf"(?im)^[^\w(©\r\n]*(?:copyright[ \t:]*{HOLDER}.*|(?:\(c\)|©)[ \t]*(?:copyright\b|[<\[{{]|(?:19|20)\d\d).*"
+    r"|all rights reserved\W*?)$"
+)
 TITLE_LINE = r"(?i)^\s*(?:the )?[\w .-]{0,40}licen[cs]e(?: \([\w .-]{1,20}\))?[ \t]*\r?\n"
 SPELLINGS = {
     "licence": "license",

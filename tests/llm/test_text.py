@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 from array import array
 
 import numpy as np
@@ -225,6 +226,21 @@ def test_whole_licenses_are_found(spark):
     assert found == {0: name, 1: name, 2: None, 3: None, 4: None}
 
 
+def test_wrapped_and_long_licenses_are_found(spark):
+    bodies = {file.stem: file.read_text() for file in licenses.Path(licenses.__file__).parent.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} < set(bodies)
+    notices = ["Copyright (c) 2020 Ann Lee", "Copyright 2020, Ann Lee", "Copyright Ann Lee", "© 2020 Ann Lee", "(c) 2020 Ann Lee"]
+    rows = [(name, body) for name, body in bodies.items()]
+    for name, body in bodies.items():
+        for width in range(50, 100, 7):
+            wrapped = "\n\n".join(textwrap.fill(part, width) for part in body.split("\n\n"))
+            if "<copyright holders>" in body:
+                notice = notices[width % 5] + "\nAll rights reserved."
+                rows.append((name, wrapped.replace("Copyright (c) <year> <copyright holders>", notice)))
+    docs = spark.createDataFrame(rows, "name string, text string")
+    assert [row.text for row in licenses.with_license(docs, "text").where("NOT license <=> name").collect()] == []
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int")
