@@ -3,7 +3,8 @@
 Sorting the suffixes of a whole corpus takes one machine. Here a sampled key says which windows can be
 equal: the smallest hash among the short strings inside a window. Windows side by side mostly share their
 key and travel as one segment; only segments whose key occurs again leave their document. Segments with one
-key meet in one task, and sorting their suffixes shows which windows really are equal.
+key meet in one task, and sorting their suffixes shows which windows really are equal. Where too many segments
+have one key, as around a common line, their windows are compared by digest instead, on all machines.
 """
 
 from __future__ import annotations
@@ -128,6 +129,28 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _later_windows(waiting)
 
 
+def _window_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Digest and place of every window of the segments."""
+    for batch in batches:
+        for begin in range(0, len(batch), COLLECTION):
+            part = batch.iloc[begin : begin + COLLECTION]
+            rows = [
+                (xxh3_128_digest(segment[at : at + WINDOW]), id, start + at)
+                for id, start, segment in zip(part["id"], part["start"], part["segment"])
+                for at in range(len(segment) - WINDOW + 1)
+            ]
+            yield pd.DataFrame(rows, columns=["digest", "id", "start"])
+
+
+def _later_by_digest(segments: DataFrame) -> DataFrame:
+    """Windows that also start earlier in the segments, whose number has no bound."""
+    windows = segments.select("id", "start", "segment").mapInPandas(_window_digests, "digest binary, id long, start long")
+    place = F.struct("id", "start")
+    firsts = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(firsts, "digest").where(place != F.col("first"))
+    return later.select("id", "start", (F.col("start") + WINDOW).alias("end"))
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """Writes rows to the shared folder, compressed: segments overlap and repeat, and pack to a fraction."""
     folder = run_folder(rows.sparkSession, "repeats")
@@ -156,10 +179,11 @@ def repeated_spans(docs: DataFrame, id: str, text: str) -> DataFrame:
     copies = found.join(firsts.select("key", "digest", "first"), ["key", "digest"]).where(place != F.col("first"))
     copies = copies.select("id", "start", "end")
     several = firsts.groupBy("key").agg(F.count("*").alias("n"), F.max("repeats").alias("repeats"))
-    unsure = firsts.drop("repeats").join(several.where("n > 1 OR repeats").select("key"), "key")
-    unsure = unsure.select("key", "first.id", "first.start", "segment")
-    later = unsure.repartition("key").sortWithinPartitions("key").mapInPandas(_compare, "id long, start long, end long")
-    return copies.union(later)
+    unsure = firsts.drop("repeats").join(several.where("n > 1 OR repeats").select("key", "n"), "key")
+    unsure = unsure.select("key", "first.id", "first.start", "segment", "n")
+    few = unsure.where(F.col("n") <= COLLECTION).drop("n")
+    later = few.repartition("key").sortWithinPartitions("key").mapInPandas(_compare, "id long, start long, end long")
+    return copies.union(later).union(_later_by_digest(unsure.where(F.col("n") > COLLECTION)))
 
 
 def without_repeats(docs: DataFrame, id: str, text: str) -> DataFrame:

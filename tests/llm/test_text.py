@@ -108,7 +108,7 @@ def test_fingerprint_links_join_all_within_the_limit(spark, max_bits):
     assert (reachable(joined, order) == reachable(apart <= max_bits, order)).all()
 
 
-def test_repeats_equal_brute_force(docs):
+def assert_repeats_equal_brute_force(docs):
     seen: set[bytes] = set()
     rows = {row.doc_id: row for row in repeated_text.without_repeats(docs, "doc_id", "text").collect()}
     for doc in docs.orderBy("doc_id").collect():
@@ -124,6 +124,29 @@ def test_repeats_equal_brute_force(docs):
     assert not rows
 
 
+def test_repeats_equal_brute_force(docs):
+    assert_repeats_equal_brute_force(docs)
+
+
+def test_segments_around_a_common_line_are_not_sorted_in_one_task(spark, monkeypatch):
+    compare, chosen = repeated_text._compare, random.Random(8)
+
+    def bounded(batches):
+        def seen():
+            for batch in batches:
+                assert batch.groupby("key").size().max() <= 20
+                yield batch
+
+        return compare(seen())
+
+    monkeypatch.setattr(repeated_text, "COLLECTION", 20)
+    monkeypatch.setattr(repeated_text, "_compare", bounded)
+    line = "A line of sixty to ninety bytes that stands in many documents here."
+    sides = ["".join(chosen.choices("abcdefgh ", k=90)) for _ in range(130)]
+    texts = [sides[i] + line + sides[(i * 7 + 3) % 60 + 60 if i % 3 else 129] for i in range(120)]
+    assert_repeats_equal_brute_force(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
 def test_pseudonyms_keep_format_and_link(spark):
     # Made-up personal data for this test.
     card, phone, mail, host = "4539578763621486", "+1 (377) 555-0271", "ann.lee9@mail.example.com", "10.1.2.3"
