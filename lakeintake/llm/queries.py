@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeintake.llm import (
     byte_bpe,
+    chat_tree,
     importance,
     licenses,
     mixing,
@@ -17,11 +18,14 @@ from lakeintake.llm import (
     pseudonyms,
     repeated_text,
     simhash,
+    token_links,
     unigram_counts,
+    whitening,
 )
 from lakeintake.session import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "change this key")
 
@@ -97,3 +101,59 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats earlier text of 100 bytes or more, and a digest of the rest."""
     docs = repeated_text.without_repeats(read_table(spark, tables_dir, "documents"), "doc_id", "text")
     return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, in steps of 1/64, with the quality of the whitening.
+
+    ``deviation`` is null where a bigint can't hold it.
+    """
+    rows = whitening.fixed_point(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding", 64)
+    rows, model = whitening.fit(rows.select("vec_id", "entries"), "entries", components=32)
+    rows = rows.withColumn("whitened", whitening.whitened(F.col("entries"), model))
+    error = whitening.identity_error(rows, "whitened", len(model.variances))
+    shares = F.lit([float(x / model.total_variance) for x in model.variances]).cast("array<double>")
+    deviation = whitening.squared_distance(F.col("entries"), model).try_cast("bigint")
+    parts = rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return parts.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual their links are in all documents."""
+    models = (byte_bpe.read_file(spark, tokenizer_file(name)) for name in (BYTE_BPE_FILE, PIECE_FILE))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = token_links.with_token_groups(docs, "text", *models)
+    groups = F.when(F.size("tokens.first") > 0, F.sha2(token_links.groups_text(F.col("tokens")), 256)).otherwise("")
+    coded = coded.select(
+        "doc_id",
+        F.size("tokens.first").cast("bigint").alias("n_a"),
+        F.size("tokens.second").cast("bigint").alias("n_b"),
+        F.size("tokens.first_sizes").cast("bigint").alias("n_groups"),
+        groups.alias("groups_sha256"),
+        "tokens",
+    )
+    linked = token_links.with_link_counts(coded, "tokens")
+    return linked.select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        F.col("links.count").alias("n_links"),
+        F.col("links.best").alias("n_best"),
+        F.col("links.docs").alias("count_sum"),
+        "groups_sha256",
+    )
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """What every conversation says when it is read back from the stream of shared tokens."""
+    ranks = byte_bpe.read_file(conversations.sparkSession, tokenizer_file(RANK_FILE))
+    return chat_tree.read_back(chat_tree.chat_stream(conversations, ranks), ranks).withColumnRenamed("conversation", "conv_id")
