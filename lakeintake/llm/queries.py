@@ -131,7 +131,7 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = (byte_bpe.read_file(spark, tokenizer_file(name)) for name in (BYTE_BPE_FILE, PIECE_FILE))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     coded = token_links.with_token_groups(docs, "text", *models)
-    groups = F.when(F.size("tokens.first") > 0, F.sha2(token_links.groups_text(F.col("tokens")), 256)).otherwise("")
+    groups = F.when(F.size("tokens.first") > 0, F.sha2("tokens.groups", 256)).otherwise("")
     coded = coded.select(
         "doc_id",
         F.size("tokens.first").cast("bigint").alias("n_a"),

@@ -8,68 +8,48 @@ tokens of a group to its last one.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from lakeintake.llm.byte_bpe import WHITE_SPACE
 from lakeintake.session import run_folder
 
 SPACE = "▁"
+WORD = " a"
 # Bytes that a byte-level vocabulary shows as themselves; the others follow in order from U+0100 on.
 PLAIN_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
-BLOCK_CHARS = 200_000  # characters tokenized at a time
+# Both sides always begin a token at a space that follows anything but white space, so what stands between two such
+# places is split alike in every text.
+SEGMENTS = re.compile(rf" *[^ ]*(?:(?<=[{WHITE_SPACE.replace(' ', '')}]) +[^ ]*)*")
+ENDS_WITH_SPACE = re.compile(rf"[{WHITE_SPACE}]\Z")
+REMEMBERED = 250_000  # segments whose tokens a task keeps at hand
+BLOCK_CHARS = 1_000_000  # characters handled at a time
+BLOCK_ROWS = 256  # rows whose links are listed at a time
 LOOSE_GROUP = 64  # links above which equal tokens of a group are counted together
 TOKEN_BITS = 20  # a pair of token ids is held as one number
 COMMON_PAIRS = 1_000_000  # most pairs that every task gets with their counts; others are joined
 BLOCK_PAIRS = 2_000_000  # pairs counted at a time
 
-TOKENS = "first array<int>, second array<int>, first_sizes array<int>, second_sizes array<int>"
+FIELDS = ("first", "second", "first_sizes", "second_sizes")
+TOKENS = f"struct<{','.join(f'{name}:array<int>' for name in FIELDS)},groups:string>"
+LINKS = "struct<count:bigint,best:bigint,docs:bigint,rare:array<struct<pair:bigint,times:bigint>>>"
 
 
-class Tokenizers:
-    """The two tokenizers and the bytes of all their tokens."""
-
-    def __init__(self, byte_bpe: bytes, pieces: bytes):
-        self.first = Tokenizer.from_str(byte_bpe.decode("utf-8"))
-        self.first.encode_special_tokens = True
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        others = (b for b in range(256) if b not in PLAIN_BYTES)
-        byte_of = {chr(b): b for b in PLAIN_BYTES} | {chr(256 + i): b for i, b in enumerate(others)}
-        vocabulary = self.first.get_vocab(with_added_tokens=False)
-        self.first_bytes = [b""] * (max(vocabulary.values(), default=-1) + 1)
-        for token, i in vocabulary.items():
-            self.first_bytes[i] = bytes(byte_of.get(char, 0) for char in token)
-        self.second_bytes = [self._piece_bytes(i) for i in range(self.second.get_piece_size())]
-        self.first_lengths = np.array([len(token) for token in self.first_bytes])
-        self.second_lengths = np.array([len(token) for token in self.second_bytes])
-
-    def _piece_bytes(self, i: int) -> bytes:
-        piece = self.second.id_to_piece(i)
-        return bytes([int(piece[1:-1], 16)]) if self.second.is_byte(i) else piece.replace(SPACE, " ").encode("utf-8")
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Token ids of both sides; none where the tokens do not spell the text with a space before it."""
-        coded = self.first.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)
-        for text, one, second in zip(texts, coded, self.second.encode(texts, num_threads=1)):
-            first, whole = one.ids, b" " + text.encode("utf-8")
-            same = whole == b"".join(map(self.first_bytes.__getitem__, first))
-            if text and same and whole == b"".join(map(self.second_bytes.__getitem__, second)):
-                yield first, second
-            else:
-                yield [], []
-
-
-@lru_cache(maxsize=1)
-def _tokenizers(byte_bpe: bytes, pieces: bytes) -> Tokenizers:
-    """One pair of tokenizers per Python worker."""
-    return Tokenizers(byte_bpe, pieces)
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Counts up from every start, ``lengths`` steps each."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
 def group_ends(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,89 +66,154 @@ def group_ends(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[np.ndar
         right = further
 
 
-def _lists(parts: list[np.ndarray], lengths: list[int]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    flat = np.concatenate(parts) if parts else np.zeros(0)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(np.int32)))
-
-
-def aligned(texts: list[str | None], both: Tokenizers) -> pa.StructArray:
-    """The token ids of every text, and of how many tokens each of its groups consists, in order."""
-    columns: list[list[np.ndarray]] = [[], [], [], []]
-    lengths: list[list[int]] = [[], [], [], []]
-
-    def add(block: list[str]) -> None:
-        coded = list(both.encode(block))
-        first, second = (np.array([i for ids in side for i in ids], np.int64) for side in zip(*coded))
-        counts = [np.array([len(ids) for ids in side]) for side in zip(*coded)]
-        if len(first):
-            labels = group_ends(np.cumsum(both.first_lengths[first]), np.cumsum(both.second_lengths[second]))
-            ends = np.flatnonzero(labels[1] == np.arange(len(second)))
-            sizes = [np.bincount(np.searchsorted(ends, side)) for side in labels]
-        else:
-            ends, sizes = np.zeros(0, np.int64), [np.zeros(0)] * 2
-        texts_end = np.cumsum(counts[1])
-        groups = np.diff(np.searchsorted(ends, texts_end), prepend=0)
-        for column, length, part, count in zip(columns, lengths, [first, second, *sizes], [*counts, groups, groups]):
-            column.append(part)
-            length.extend(count.tolist())
-
-    block, chars = [], 0
-    for text in texts:
-        block.append(text or "")
-        chars += len(block[-1])
-        if chars >= BLOCK_CHARS:
-            add(block)
-            block, chars = [], 0
-    if block:
-        add(block)
-    names = [field.split()[0] for field in TOKENS.split(", ")]
-    return pa.StructArray.from_arrays([_lists(*both) for both in zip(columns, lengths)], names)
+class Aligner:
+    """Splits texts by both tokenizers, and remembers the tokens and groups of the segments it has seen."""
+
+    def __init__(self, byte_bpe: bytes, pieces: bytes):
+        self.first = Tokenizer.from_str(byte_bpe.decode("utf-8"))
+        self.first.encode_special_tokens = True
+        self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        others = (b for b in range(256) if b not in PLAIN_BYTES)
+        byte_of = {chr(b): b for b in PLAIN_BYTES} | {chr(256 + i): b for i, b in enumerate(others)}
+        vocabulary = self.first.get_vocab(with_added_tokens=False)
+        spelt = [b""] * (max(vocabulary.values(), default=-1) + 1)
+        for token, i in vocabulary.items():
+            spelt[i] = bytes(byte_of.get(char, 0) for char in token)
+        names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
+        if any(SPACE in name.lstrip(SPACE) for name in names):
+            raise ValueError("pieces that reach from one word into the next are not supported")
+        self.spelt = spelt, [self._piece_bytes(i, name) for i, name in enumerate(names)]
+        self.lengths = [np.array([len(token) for token in side]) for side in self.spelt]
+        self._forget()
+
+    def _piece_bytes(self, i: int, name: str) -> bytes:
+        return bytes([int(name[1:-1], 16)]) if self.second.is_byte(i) else name.replace(SPACE, " ").encode("utf-8")
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.lists = [array("i") for _ in FIELDS]
+        self.ends = [array("q", [0]) for _ in FIELDS]
+        self.groups: list[str] = []
+
+    def _add(self, segments: list[str], lists: list[array], stops: list[np.ndarray], groups: list[str]) -> None:
+        self.numbers.update(zip(segments, range(len(self.groups), len(self.groups) + len(segments))))
+        self.groups += groups
+        for ends, known, stop, added in zip(self.ends, self.lists, stops, lists):
+            ends.extend((len(known) + stop).tolist())
+            known.extend(added)
+
+    def _learn(self, segments: list[str]) -> None:
+        """Tokenizes joined segments; where the tokens do not spell a segment, it gets none."""
+        text = "".join(segments)
+        whole = text.encode("utf-8")
+        ids = self.first.encode(text, add_special_tokens=False).ids, self.second.encode(text[1:])
+        if any(b"".join(map(spelt.__getitem__, side)) != whole for spelt, side in zip(self.spelt, ids)):
+            if len(segments) == 2 and segments[0] == WORD:
+                self._add(segments[1:], [array("i")] * 4, [np.zeros(1, np.int64)] * 4, [""])
+            else:
+                for segment in segments:
+                    self._learn([WORD, segment])
+            return
+        ends = [np.cumsum(lengths[side]) for lengths, side in zip(self.lengths, ids)]
+        labels = group_ends(*ends)
+        last = np.flatnonzero(labels[1] == np.arange(len(labels[1])))
+        sizes = [np.bincount(np.searchsorted(last, side)) for side in labels]
+        cuts = np.cumsum([len(segment.encode("utf-8")) for segment in segments])
+        stops = [np.searchsorted(places, cuts, "right") for places in (*ends, ends[1][last], ends[1][last])]
+        one, other = (map(str, side) for side in ids)
+        groups = [f"{','.join(islice(one, p))}|{','.join(islice(other, q))}" for p, q in zip(*map(np.ndarray.tolist, sizes))]
+        written = [";".join(groups[i:j]) for i, j in pairwise([0, *stops[2].tolist()])]
+        self._add(segments, [array("i", side) for side in (*ids, *map(np.ndarray.tolist, sizes))], stops, written)
+
+    def align(self, texts: list[str | None]) -> pa.StructArray:
+        """The ids of both sides of every text, how many of each make up its groups, and the groups as text."""
+        split = [[part for part in SEGMENTS.findall(" " + text) if part] if text else [] for text in texts]
+        new = set(chain.from_iterable(split)) - self.numbers.keys()
+        if len(new) + len(self.numbers) > REMEMBERED:
+            self._forget()
+            new = set(chain.from_iterable(split))
+        # White space at the end of a text is split in another way than before a word, so it is looked at alone.
+        last = {segment for segment in new if ENDS_WITH_SPACE.search(segment)}
+        if new - last:
+            self._learn(list(new - last))
+        for segment in last:
+            self._learn([WORD, segment])
+        numbers, groups, counts = [], [], [0]
+        for parts in split:
+            found = [self.numbers[part] for part in parts]
+            written = [self.groups[i] for i in found]
+            whole = "" not in written
+            numbers += found if whole else []
+            groups.append(";".join(written) if whole else "")
+            counts.append(len(numbers))
+        chosen, columns = np.array(numbers, np.int64), []
+        for known, ends in zip(self.lists, self.ends):
+            ends = np.frombuffer(ends, np.int64)
+            lengths = ends[chosen + 1] - ends[chosen]
+            flat = np.frombuffer(known or array("i", [0]), np.int32)[_ranges(ends[chosen], lengths)]
+            offsets = np.concatenate([[0], np.cumsum(lengths)])[counts].astype(np.int32)
+            columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))
+        return pa.StructArray.from_arrays([*columns, pa.array(groups, pa.string())], [*FIELDS, "groups"])
+
+
+@lru_cache(maxsize=1)
+def _aligner(byte_bpe: bytes, pieces: bytes) -> Aligner:
+    """One per Python worker, kept from task to task."""
+    return Aligner(byte_bpe, pieces)
 
 
 def with_token_groups(docs: DataFrame, text: str, byte_bpe: bytes, pieces: bytes, output: str = "tokens") -> DataFrame:
-    """Adds the struct ``output``: ids of both tokenizers, and how many of each side make up every group.
+    """Adds the struct ``output``: ids of both tokenizers, how many of each side make up every group, and the groups.
 
-    All arrays are empty if the text is null or empty, or if either side's tokens do not spell a space and the
-    text. A column already named ``output`` is replaced.
+    ``groups`` reads ``1,2|3;4|5,6``: ids of the first side, a bar, ids of the second side. All is empty if the text
+    is null or empty, or if either side's tokens do not spell a space and the text. A column already named ``output``
+    is replaced.
     """
+    docs = docs.select(*(docs[name] for name in docs.columns if name != output))
 
-    @F.arrow_udf(f"struct<{TOKENS.replace(' ', ':').replace(',:', ',')}>")
-    def align(texts: pa.Array) -> pa.Array:
-        return aligned(texts.to_pylist(), _tokenizers(byte_bpe, pieces))
-
-    return docs.withColumn(output, align(docs[text]))
-
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(byte_bpe, pieces)
+        for batch in batches:
+            sizes = np.cumsum([len(value) if value else 0 for value in batch.column(text).to_pylist()])
+            starts = np.flatnonzero(np.diff(sizes // BLOCK_CHARS, prepend=-1))
+            for start, stop in pairwise([*starts.tolist(), len(batch)]):
+                block = batch.slice(start, stop - start)
+                tokens = aligner.align(block.column(text).to_pylist())
+                yield pa.RecordBatch.from_arrays([*block.columns, tokens], [*block.schema.names, output])
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Counts up from every start, ``lengths`` steps each."""
-    ends = np.cumsum(lengths)
-    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+    return docs.mapInArrow(align, StructType([*docs.schema, *StructType.fromDDL(f"`{output}` {TOKENS}")]))
 
 
 def text_pairs(tokens: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All different pairs of linked token ids in each text: number of the text, pair, and how often it is linked."""
-    first, second, first_sizes, second_sizes = tokens.flatten()
-    text = np.repeat(np.arange(len(tokens)), first_sizes.value_lengths().to_numpy(zero_copy_only=False))
+    """The pairs of linked token ids in each text, in order: number of the text, pair, and how often it is linked.
+
+    The pairs of a long group come on their own, so a pair can stand there more than once.
+    """
+    first, second, first_sizes, second_sizes = tokens.flatten()[: len(FIELDS)]
+    text = np.repeat(np.arange(len(tokens)) << 2 * TOKEN_BITS, first_sizes.value_lengths().to_numpy(zero_copy_only=False))
     a, b, p, q = (part.flatten().to_numpy().astype(np.int64) for part in (first, second, first_sizes, second_sizes))
-    a_start, b_start = np.cumsum(p) - p, np.cumsum(q) - q
-    text, keys, times = text << 2 * TOKEN_BITS, [], []
-    few = p * q <= LOOSE_GROUP
-    rows = _ranges(a_start[few], p[few])
-    wide = np.repeat(q[few], p[few])
-    left = np.repeat(a[rows] << TOKEN_BITS | np.repeat(text[few], p[few]), wide)
-    keys.append(left | b[_ranges(np.repeat(b_start[few], p[few]), wide)])
-    times.append(np.ones(len(left), np.int64))
+    a_start, b_start, few = np.cumsum(p) - p, np.cumsum(q) - q, p * q <= LOOSE_GROUP
+    left = np.repeat(text[few], p[few]) | a[_ranges(a_start[few], p[few])] << TOKEN_BITS
+    right = np.repeat(q[few], p[few])
+    pairs = np.repeat(left, right) | b[_ranges(np.repeat(b_start[few], p[few]), right)]
+    keys, times = ([part] for part in np.unique(pairs, return_counts=True))
     for g in np.flatnonzero(~few):
         ours, our_times = np.unique(a[a_start[g] : a_start[g] + p[g]], return_counts=True)
         theirs, their_times = np.unique(b[b_start[g] : b_start[g] + q[g]], return_counts=True)
         keys.append((text[g] | ours[:, None] << TOKEN_BITS | theirs).ravel())
         times.append(np.outer(our_times, their_times).ravel())
-    found, place = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(place, np.concatenate(times), len(found)).astype(np.int64)
+    found, total = np.concatenate(keys), np.concatenate(times)
+    if len(keys) > 1:
+        order = np.argsort(found, kind="stable")
+        found, total = found[order], total[order]
     return found >> 2 * TOKEN_BITS, found & ((1 << 2 * TOKEN_BITS) - 1), total
 
 
+def _row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, BLOCK_ROWS) for start in range(0, len(batch), BLOCK_ROWS))
+
+
 def pair_counts(coded: DataFrame, tokens: str) -> DataFrame:
     """For every linked pair of token ids: ``pair``, ``docs`` (rows with that link) and ``best``.
 
@@ -183,8 +228,11 @@ def pair_counts(coded: DataFrame, tokens: str) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "docs"])
 
         waiting: list[np.ndarray] = []
-        for batch in batches:
-            waiting.append(text_pairs(batch.column(0))[1])
+        for batch in _row_blocks(batches):
+            text, pairs, _ = text_pairs(batch.column(0))
+            other = np.ones(len(pairs), bool)
+            other[1:] = (text[1:] != text[:-1]) | (pairs[1:] != pairs[:-1])
+            waiting.append(pairs[other])
             if sum(map(len, waiting)) >= BLOCK_PAIRS:
                 yield merged()
         if waiting:
@@ -220,27 +268,28 @@ def with_link_counts(coded: DataFrame, tokens: str, output: str = "links", commo
     """
     spark, folder = coded.sparkSession, run_folder(coded.sparkSession, "token_links")
     kept = F.struct(*(coded[name] for name in coded.columns if name not in (tokens, output)))
-    rows = coded.select(kept.alias("kept"), coded[tokens].alias("tokens"), F.monotonically_increasing_id().alias("row"))
-    rows.write.parquet(folder)
+    ids = F.struct(*(coded[tokens][name].alias(name) for name in FIELDS))
+    coded.select(F.monotonically_increasing_id().alias("row"), kept.alias("kept"), ids.alias("tokens")).write.parquet(folder)
     rows = spark.read.parquet(folder)
     counts = pair_counts(rows, "tokens")
     least, pairs, docs, best = _common(counts, common_pairs)
 
-    @F.arrow_udf("struct<count:bigint,best:bigint,docs:bigint,rare:array<struct<pair:bigint,times:bigint>>>")
-    def look_up(found: pa.Array) -> pa.Array:
-        text, pair, times = text_pairs(found)
-        place = np.searchsorted(pairs, pair)
-        known = np.isin(pair, pairs)
-        known_docs, known_best = np.zeros((2, len(pair)), np.int64)
-        known_docs[known], known_best[known] = docs[place[known]], best[place[known]]
-        totals = [np.bincount(text, values, len(found)) for values in (times, times * known_best, times * known_docs)]
-        rare = pa.StructArray.from_arrays([pa.array(pair[~known]), pa.array(times[~known])], ["pair", "times"])
-        offsets = np.searchsorted(text[~known], np.arange(len(found) + 1)).astype(np.int32)
-        columns = [*(pa.array(total.astype(np.int64)) for total in totals), pa.ListArray.from_arrays(pa.array(offsets), rare)]
-        return pa.StructArray.from_arrays(columns, ["count", "best", "docs", "rare"])
-
-    looked_up = rows.select("row", "kept", look_up("tokens").alias("links"))
-    loose = looked_up.select("row", "kept", "links", F.explode_outer("links.rare").alias("rare"))
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _row_blocks(batches):
+            text, pair, times = text_pairs(batch.column("tokens"))
+            place = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
+            known = pairs[place] == pair if len(pairs) else np.zeros(len(pair), bool)
+            known_docs, known_best = np.zeros((2, len(pair)), np.int64)
+            known_docs[known], known_best[known] = docs[place[known]], best[place[known]]
+            totals = [np.bincount(text, x, len(batch)) for x in (times, times * known_best, times * known_docs)]
+            rare = pa.StructArray.from_arrays([pa.array(pair[~known]), pa.array(times[~known])], ["pair", "times"])
+            offsets = np.searchsorted(text[~known], np.arange(len(batch) + 1)).astype(np.int32)
+            columns = [*(pa.array(x.astype(np.int64)) for x in totals), pa.ListArray.from_arrays(pa.array(offsets), rare)]
+            links = pa.StructArray.from_arrays(columns, ["count", "best", "docs", "rare"])
+            yield pa.RecordBatch.from_arrays([*batch.select(["row", "kept"]).columns, links], ["row", "kept", "links"])
+
+    fields = [rows.schema["row"], rows.schema["kept"], *StructType.fromDDL(f"links {LINKS}")]
+    loose = rows.mapInArrow(look_up, StructType(fields)).select("*", F.explode_outer("links.rare").alias("rare"))
     # Texts without rare pairs get keys of their own, so that they do not meet in one task.
     loose = loose.withColumn("pair", F.coalesce("rare.pair", -1 - F.col("row")))
     joined = loose.join(counts.where(F.col("docs") < least), "pair", "left")
@@ -252,20 +301,3 @@ def with_link_counts(coded: DataFrame, tokens: str, output: str = "links", commo
         (F.any_value("links.docs") + F.sum(times * F.coalesce("docs", F.lit(0)))).alias("docs"),
     )
     return found.select("kept.*", F.struct("count", "best", "docs").alias(output))
-
-
-def groups_text(tokens: Column) -> Column:
-    """The groups of every text as ``1,2|3;4|5,6``: ids of the first side, a bar, ids of the second side."""
-
-    @F.arrow_udf("string")
-    def write(found: pa.Array) -> pa.Array:
-        return pa.array([_written(*(side.as_py() for side in row.values())) for row in found], pa.string())
-
-    return write(tokens)
-
-
-def _written(first: list[int], second: list[int], first_sizes: list[int], second_sizes: list[int]) -> str:
-    a, b, groups = map(str, first), map(str, second), []
-    for p, q in zip(first_sizes, second_sizes):
-        groups.append(f"{','.join(islice(a, p))}|{','.join(islice(b, q))}")
-    return ";".join(groups)

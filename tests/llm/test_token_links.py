@@ -25,15 +25,17 @@ def models():
 def texts():
     """Made-up texts: odd ones, control strings, long runs that both sides cut differently, and mixtures."""
     chosen = random.Random(4)
-    parts = ["a", "ab ", "é", "The ", "12", " \n", "中文", "!!", "\t", "  ", "'s", "\x1c", "😀", "ing", "A", "<s>", "-" * 7]
+    parts = ["a", "ab ", "é", "\u3000", "\r\n", "\x85", "  \n  ", "The ", "12", " \n", "中文", "!!", "\t", "  ", "'s", "\x1c", "😀", "ing", "A", "<s>", "-" * 7]
     mixed = ["".join(chosen.choices(parts, k=chosen.randint(1, 200))) for _ in range(50)]
-    return [None, "", " ", "▁", "<|endoftext|></s>", "x" * 3001, " " + "=" * 997, "ab" * 70, "the fox " * 30] + mixed + mixed[:9]
+    return [None, "", " ", "▁", "<|endoftext|></s>", "x" * 3001, " " + "=" * 997, "ab" * 70, "the fox " * 30] + ["b▁ c d▁"] + mixed + mixed[:9]
 
 
 def groups_by_hand(both, text):
-    """Pairs of id lists between the byte places where tokens of both sides end."""
-    ids = next(both.encode([text]))
-    ends = [list(accumulate(len(spelt[i]) for i in side)) for side, spelt in zip(ids, (both.first_bytes, both.second_bytes))]
+    """Pairs of id lists between the byte places where tokens of both sides end; the whole text is split at once."""
+    ids = both.first.encode(" " + text, add_special_tokens=False).ids, both.second.encode(text)
+    if any(b"".join(spelt[i] for i in side) != f" {text}".encode() for side, spelt in zip(ids, both.spelt)):
+        return
+    ends = [list(accumulate(len(spelt[i]) for i in side)) for side, spelt in zip(ids, both.spelt)]
     before = 0
     for cut in sorted(set(ends[0]) & set(ends[1])):
         yield [[i for i, end in zip(side, places) if before < end <= cut] for side, places in zip(ids, ends)]
@@ -43,11 +45,11 @@ def groups_by_hand(both, text):
 @pytest.mark.parametrize("common_pairs", [1_000_000, 40, 0])
 def test_links_equal_brute_force(spark, models, texts, common_pairs):
     docs = spark.createDataFrame([(i, text, 1, 2, 3, 4) for i, text in enumerate(texts)], SCHEMA).repartition(3)
-    coded = token_links.with_token_groups(docs, "text", *models).withColumn("groups", token_links.groups_text(F.col("tokens")))
+    coded = token_links.with_token_groups(docs, "text", *models).withColumn("groups", F.col("tokens.groups"))
     rows = {row.doc_id: row for row in token_links.with_link_counts(coded, "tokens", common_pairs=common_pairs).collect()}
     assert len(rows) == len(texts) and set(rows[0].asDict()) == {"doc_id", "text", "row", "kept", "groups", "links"}
 
-    both = token_links.Tokenizers(*models)
+    both = token_links.Aligner(*models)
     groups = [list(groups_by_hand(both, text)) if text else [] for text in texts]
     links = [Counter((a, b) for first, second in found for a in first for b in second) for found in groups]
     docs_with = Counter(pair for found in links for pair in found)
@@ -62,10 +64,15 @@ def test_links_equal_brute_force(spark, models, texts, common_pairs):
 
 
 def test_long_groups_give_the_same_pairs(models, texts, monkeypatch):
-    tokens = token_links.aligned(texts, token_links.Tokenizers(*models))
-    usual = token_links.text_pairs(tokens)
-    monkeypatch.setattr(token_links, "LOOSE_GROUP", 1)
-    assert all((a == b).all() for a, b in zip(usual, token_links.text_pairs(tokens)))
+    tokens = token_links.Aligner(*models).align(texts)
+    totals = []
+    for size in (token_links.LOOSE_GROUP, 1):
+        monkeypatch.setattr(token_links, "LOOSE_GROUP", size)
+        total = Counter()
+        for text, pair, times in zip(*map(list, token_links.text_pairs(tokens))):
+            total[text, pair] += times
+        totals.append(total)
+    assert totals[0] == totals[1]
 
 
 def test_empty_table(spark, models):
