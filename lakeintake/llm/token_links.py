@@ -12,7 +12,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ PLAIN_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 # places is split alike in every text.
 SEGMENTS = re.compile(rf" *[^ ]*(?:(?<=[{WHITE_SPACE.replace(' ', '')}]) +[^ ]*)*")
 ENDS_WITH_SPACE = re.compile(rf"[{WHITE_SPACE}]\Z")
-REMEMBERED = 250_000  # segments whose tokens a task keeps at hand
+REMEMBERED = 500_000  # segments whose tokens a task keeps at hand
 BLOCK_CHARS = 1_000_000  # characters handled at a time
 BLOCK_ROWS = 256  # rows whose links are listed at a time
 LOOSE_GROUP = 64  # links above which equal tokens of a group are counted together
@@ -84,6 +84,8 @@ class Aligner:
             raise ValueError("pieces that reach from one word into the next are not supported")
         self.spelt = spelt, [self._piece_bytes(i, name) for i, name in enumerate(names)]
         self.lengths = [np.array([len(token) for token in side]) for side in self.spelt]
+        ids = range(max(map(len, self.spelt)))
+        self.written = {mark: np.array([f"{i}{mark}" for i in ids], object) for mark in ",|;"}
         self._forget()
 
     def _piece_bytes(self, i: int, name: str) -> bytes:
@@ -93,11 +95,10 @@ class Aligner:
         self.numbers: dict[str, int] = {}
         self.lists = [array("i") for _ in FIELDS]
         self.ends = [array("q", [0]) for _ in FIELDS]
-        self.groups: list[str] = []
 
-    def _add(self, segments: list[str], lists: list[array], stops: list[np.ndarray], groups: list[str]) -> None:
-        self.numbers.update(zip(segments, range(len(self.groups), len(self.groups) + len(segments))))
-        self.groups += groups
+    def _add(self, segments: list[str], lists: list[array], stops: list[np.ndarray]) -> None:
+        known = len(self.ends[0]) - 1
+        self.numbers.update(zip(segments, range(known, known + len(segments))))
         for ends, known, stop, added in zip(self.ends, self.lists, stops, lists):
             ends.extend((len(known) + stop).tolist())
             known.extend(added)
@@ -109,7 +110,7 @@ class Aligner:
         ids = self.first.encode(text, add_special_tokens=False).ids, self.second.encode(text[1:])
         if any(b"".join(map(spelt.__getitem__, side)) != whole for spelt, side in zip(self.spelt, ids)):
             if len(segments) == 2 and segments[0] == WORD:
-                self._add(segments[1:], [array("i")] * 4, [np.zeros(1, np.int64)] * 4, [""])
+                self._add(segments[1:], [array("i")] * 4, [np.zeros(1, np.int64)] * 4)
             else:
                 for segment in segments:
                     self._learn([WORD, segment])
@@ -120,10 +121,7 @@ class Aligner:
         sizes = [np.bincount(np.searchsorted(last, side)) for side in labels]
         cuts = np.cumsum([len(segment.encode("utf-8")) for segment in segments])
         stops = [np.searchsorted(places, cuts, "right") for places in (*ends, ends[1][last], ends[1][last])]
-        one, other = (map(str, side) for side in ids)
-        groups = [f"{','.join(islice(one, p))}|{','.join(islice(other, q))}" for p, q in zip(*map(np.ndarray.tolist, sizes))]
-        written = [";".join(groups[i:j]) for i, j in pairwise([0, *stops[2].tolist()])]
-        self._add(segments, [array("i", side) for side in (*ids, *map(np.ndarray.tolist, sizes))], stops, written)
+        self._add(segments, [array("i", side) for side in (*ids, *map(np.ndarray.tolist, sizes))], stops)
 
     def align(self, texts: list[str | None]) -> pa.StructArray:
         """The ids of both sides of every text, how many of each make up its groups, and the groups as text."""
@@ -138,22 +136,31 @@ class Aligner:
             self._learn(list(new - last))
         for segment in last:
             self._learn([WORD, segment])
-        numbers, groups, counts = [], [], [0]
-        for parts in split:
-            found = [self.numbers[part] for part in parts]
-            written = [self.groups[i] for i in found]
-            whole = "" not in written
-            numbers += found if whole else []
-            groups.append(";".join(written) if whole else "")
-            counts.append(len(numbers))
-        chosen, columns = np.array(numbers, np.int64), []
+        counts = np.array([len(parts) for parts in split], np.int64)
+        numbers = np.array(list(map(self.numbers.__getitem__, chain.from_iterable(split))), np.int64)
+        # Every segment has tokens, unless they fail to spell it. Then its text has none.
+        empty = np.diff(np.frombuffer(self.ends[0], np.int64))[numbers] == 0
+        failed = np.bincount(np.repeat(np.arange(len(split)), counts), empty, len(split)) > 0
+        numbers, counts = numbers[~np.repeat(failed, counts)], np.where(failed, 0, counts)
+        flat, offsets = [], []
         for known, ends in zip(self.lists, self.ends):
             ends = np.frombuffer(ends, np.int64)
-            lengths = ends[chosen + 1] - ends[chosen]
-            flat = np.frombuffer(known or array("i", [0]), np.int32)[_ranges(ends[chosen], lengths)]
-            offsets = np.concatenate([[0], np.cumsum(lengths)])[counts].astype(np.int32)
-            columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))
-        return pa.StructArray.from_arrays([*columns, pa.array(groups, pa.string())], [*FIELDS, "groups"])
+            lengths = ends[numbers + 1] - ends[numbers]
+            flat.append(np.frombuffer(known or array("i", [0]), np.int32)[_ranges(ends[numbers], lengths)])
+            offsets.append(np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *counts])])
+        groups = self._group_texts(*flat, offsets[0] + offsets[1])
+        lists = [pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(part)) for at, part in zip(offsets, flat)]
+        return pa.StructArray.from_arrays([*lists, pa.array(groups, pa.string())], [*FIELDS, "groups"])
+
+    def _group_texts(self, first: np.ndarray, second: np.ndarray, p: np.ndarray, q: np.ndarray, cuts: np.ndarray) -> list[str]:
+        """The groups of every text, written out. Texts end after so many tokens of both sides as ``cuts`` says."""
+        first_end, second_end = np.cumsum(p, dtype=np.int64), np.cumsum(q, dtype=np.int64)
+        parts = np.empty(len(first) + len(second), object)
+        parts[np.arange(len(first)) + np.repeat(second_end - q, p)] = self.written[","][first]
+        parts[np.arange(len(second)) + np.repeat(first_end, q)] = self.written[","][second]
+        parts[first_end - 1 + second_end - q] = self.written["|"][first[first_end - 1]]
+        parts[first_end + second_end - 1] = self.written[";"][second[second_end - 1]]
+        return ["".join(parts[i:j].tolist())[:-1] for i, j in pairwise(cuts.tolist())]
 
 
 @lru_cache(maxsize=1)
