@@ -33,13 +33,13 @@ PLAIN_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 # places is split alike in every text.
 SEGMENTS = re.compile(rf" *[^ ]*(?:(?<=[{WHITE_SPACE.replace(' ', '')}]) +[^ ]*)*")
 ENDS_WITH_SPACE = re.compile(rf"[{WHITE_SPACE}]\Z")
-REMEMBERED = 500_000  # segments whose tokens a task keeps at hand
-BLOCK_CHARS = 1_000_000  # characters handled at a time
+REMEMBERED = 300_000  # segments whose tokens a task keeps at hand
+BLOCK_CHARS = 250_000  # characters handled at a time
 BLOCK_ROWS = 256  # rows whose links are listed at a time
 LOOSE_GROUP = 64  # links above which equal tokens of a group are counted together
 TOKEN_BITS = 20  # a pair of token ids is held as one number
 COMMON_PAIRS = 1_000_000  # most pairs that every task gets with their counts; others are joined
-BLOCK_PAIRS = 2_000_000  # pairs counted at a time
+BLOCK_PAIRS = 500_000  # pairs counted at a time
 
 FIELDS = ("first", "second", "first_sizes", "second_sizes")
 TOKENS = f"struct<{','.join(f'{name}:array<int>' for name in FIELDS)},groups:string>"
