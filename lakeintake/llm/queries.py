@@ -131,12 +131,12 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = (byte_bpe.read_file(spark, tokenizer_file(name)) for name in (BYTE_BPE_FILE, PIECE_FILE))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     coded = token_links.with_token_groups(docs, "text", *models)
-    groups = F.when(F.size("tokens.first") > 0, F.sha2("tokens.groups", 256)).otherwise("")
+    groups = F.when(F.col("tokens.group_count") > 0, F.sha2("tokens.groups", 256)).otherwise("")
     coded = coded.select(
         "doc_id",
-        F.size("tokens.first").cast("bigint").alias("n_a"),
-        F.size("tokens.second").cast("bigint").alias("n_b"),
-        F.size("tokens.first_sizes").cast("bigint").alias("n_groups"),
+        (F.length("tokens.first") / 4).cast("bigint").alias("n_a"),
+        (F.length("tokens.second") / 4).cast("bigint").alias("n_b"),
+        F.col("tokens.group_count").cast("bigint").alias("n_groups"),
         groups.alias("groups_sha256"),
         "tokens",
     )

@@ -16,6 +16,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +34,15 @@ PLAIN_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 # places is split alike in every text.
 SEGMENTS = re.compile(rf" *[^ ]*(?:(?<=[{WHITE_SPACE.replace(' ', '')}]) +[^ ]*)*")
 ENDS_WITH_SPACE = re.compile(rf"[{WHITE_SPACE}]\Z")
-REMEMBERED = 300_000  # segments whose tokens a task keeps at hand
-BLOCK_CHARS = 250_000  # characters handled at a time
+REMEMBERED = 200_000  # segments whose tokens a task keeps at hand
+BLOCK_BYTES = 250_000  # bytes of text handled at a time
 BLOCK_ROWS = 256  # rows whose links are listed at a time
 LOOSE_GROUP = 64  # links above which equal tokens of a group are counted together
 TOKEN_BITS = 20  # a pair of token ids is held as one number
 COMMON_PAIRS = 1_000_000  # most pairs that every task gets with their counts; others are joined
 BLOCK_PAIRS = 500_000  # pairs counted at a time
 
-FIELDS = ("first", "second", "first_sizes", "second_sizes")
-TOKENS = f"struct<{','.join(f'{name}:array<int>' for name in FIELDS)},groups:string>"
+TOKENS = "struct<first:binary,second:binary,group_count:int,groups:string>"
 LINKS = "struct<count:bigint,best:bigint,docs:bigint,rare:array<struct<pair:bigint,times:bigint>>>"
 
 
@@ -66,6 +66,20 @@ def group_ends(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[np.ndar
         right = further
 
 
+def _packed(ids: np.ndarray, sizes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Ids as unsigned 32-bit integers, shifted by a bit that marks the last one of each group."""
+    tokens = ids.astype(np.uint32) << 1
+    tokens[np.cumsum(sizes) - 1] |= 1
+    places = pa.py_buffer((4 * offsets).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, places, pa.py_buffer(tokens)])
+
+
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, and how many make up each group."""
+    tokens = np.frombuffer(b"".join(column.to_pylist()), np.uint32)
+    return (tokens >> 1).astype(np.int64), np.diff(np.flatnonzero(tokens & 1), prepend=-1)
+
+
 class Aligner:
     """Splits texts by both tokenizers, and remembers the tokens and groups of the segments it has seen."""
 
@@ -86,15 +100,15 @@ class Aligner:
         self.lengths = [np.array([len(token) for token in side]) for side in self.spelt]
         ids = range(max(map(len, self.spelt)))
         self.written = {mark: np.array([f"{i}{mark}" for i in ids], object) for mark in ",|;"}
-        self._forget()
+        self.forget()
 
     def _piece_bytes(self, i: int, name: str) -> bytes:
         return bytes([int(name[1:-1], 16)]) if self.second.is_byte(i) else name.replace(SPACE, " ").encode("utf-8")
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.lists = [array("i") for _ in FIELDS]
-        self.ends = [array("q", [0]) for _ in FIELDS]
+        self.lists = [array("i") for _ in range(4)]  # ids of both sides, and how many make up each group
+        self.ends = [array("q", [0]) for _ in range(4)]
 
     def _add(self, segments: list[str], lists: list[array], stops: list[np.ndarray]) -> None:
         known = len(self.ends[0]) - 1
@@ -124,11 +138,11 @@ class Aligner:
         self._add(segments, [array("i", side) for side in (*ids, *map(np.ndarray.tolist, sizes))], stops)
 
     def align(self, texts: list[str | None]) -> pa.StructArray:
-        """The ids of both sides of every text, how many of each make up its groups, and the groups as text."""
+        """The tokens and groups of every text, as ``with_token_groups`` describes them."""
         split = [[part for part in SEGMENTS.findall(" " + text) if part] if text else [] for text in texts]
         new = set(chain.from_iterable(split)) - self.numbers.keys()
         if len(new) + len(self.numbers) > REMEMBERED:
-            self._forget()
+            self.forget()
             new = set(chain.from_iterable(split))
         # White space at the end of a text is split in another way than before a word, so it is looked at alone.
         last = {segment for segment in new if ENDS_WITH_SPACE.search(segment)}
@@ -148,9 +162,10 @@ class Aligner:
             lengths = ends[numbers + 1] - ends[numbers]
             flat.append(np.frombuffer(known or array("i", [0]), np.int32)[_ranges(ends[numbers], lengths)])
             offsets.append(np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *counts])])
-        groups = self._group_texts(*flat, offsets[0] + offsets[1])
-        lists = [pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(part)) for at, part in zip(offsets, flat)]
-        return pa.StructArray.from_arrays([*lists, pa.array(groups, pa.string())], [*FIELDS, "groups"])
+        groups = pa.array(self._group_texts(*flat, offsets[0] + offsets[1]), pa.string())
+        packed = [_packed(*side) for side in zip(flat[:2], flat[2:], offsets)]
+        columns = [*packed, pa.array(np.diff(offsets[2]).astype(np.int32)), groups]
+        return pa.StructArray.from_arrays(columns, ["first", "second", "group_count", "groups"])
 
     def _group_texts(self, first: np.ndarray, second: np.ndarray, p: np.ndarray, q: np.ndarray, cuts: np.ndarray) -> list[str]:
         """The groups of every text, written out. Texts end after so many tokens of both sides as ``cuts`` says."""
@@ -165,28 +180,30 @@ class Aligner:
 
 @lru_cache(maxsize=1)
 def _aligner(byte_bpe: bytes, pieces: bytes) -> Aligner:
-    """One per Python worker, kept from task to task."""
+    """One per Python worker. What it remembers of texts goes at the end of each task."""
     return Aligner(byte_bpe, pieces)
 
 
 def with_token_groups(docs: DataFrame, text: str, byte_bpe: bytes, pieces: bytes, output: str = "tokens") -> DataFrame:
-    """Adds the struct ``output``: ids of both tokenizers, how many of each side make up every group, and the groups.
+    """Adds the struct ``output`` with the tokens of both sides and their ``groups``, of which there are ``group_count``.
 
-    ``groups`` reads ``1,2|3;4|5,6``: ids of the first side, a bar, ids of the second side. All is empty if the text
-    is null or empty, or if either side's tokens do not spell a space and the text. A column already named ``output``
-    is replaced.
+    ``groups`` reads ``1,2|3;4|5,6``: ids of the first side, a bar, ids of the second side. ``first`` and ``second``
+    hold each side's tokens as little-endian unsigned 32-bit integers: twice the id, plus one at the end of a group.
+    All is empty if the text is null or empty, or if either side's tokens do not spell a space and the text. A column
+    already named ``output`` is replaced.
     """
     docs = docs.select(*(docs[name] for name in docs.columns if name != output))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_bpe, pieces)
         for batch in batches:
-            sizes = np.cumsum([len(value) if value else 0 for value in batch.column(text).to_pylist()])
-            starts = np.flatnonzero(np.diff(sizes // BLOCK_CHARS, prepend=-1))
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            starts = np.flatnonzero(np.diff(sizes // BLOCK_BYTES, prepend=-1))
             for start, stop in pairwise([*starts.tolist(), len(batch)]):
                 block = batch.slice(start, stop - start)
                 tokens = aligner.align(block.column(text).to_pylist())
                 yield pa.RecordBatch.from_arrays([*block.columns, tokens], [*block.schema.names, output])
+        aligner.forget()
 
     return docs.mapInArrow(align, StructType([*docs.schema, *StructType.fromDDL(f"`{output}` {TOKENS}")]))
 
@@ -196,9 +213,9 @@ def text_pairs(tokens: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
     The pairs of a long group come on their own, so a pair can stand there more than once.
     """
-    first, second, first_sizes, second_sizes = tokens.flatten()[: len(FIELDS)]
-    text = np.repeat(np.arange(len(tokens)) << 2 * TOKEN_BITS, first_sizes.value_lengths().to_numpy(zero_copy_only=False))
-    a, b, p, q = (part.flatten().to_numpy().astype(np.int64) for part in (first, second, first_sizes, second_sizes))
+    first, second, counts = tokens.flatten()[:3]
+    text = np.repeat(np.arange(len(tokens)) << 2 * TOKEN_BITS, counts.to_numpy(zero_copy_only=False))
+    (a, p), (b, q) = _unpacked(first), _unpacked(second)
     a_start, b_start, few = np.cumsum(p) - p, np.cumsum(q) - q, p * q <= LOOSE_GROUP
     left = np.repeat(text[few], p[few]) | a[_ranges(a_start[few], p[few])] << TOKEN_BITS
     right = np.repeat(q[few], p[few])
@@ -275,7 +292,7 @@ def with_link_counts(coded: DataFrame, tokens: str, output: str = "links", commo
     """
     spark, folder = coded.sparkSession, run_folder(coded.sparkSession, "token_links")
     kept = F.struct(*(coded[name] for name in coded.columns if name not in (tokens, output)))
-    ids = F.struct(*(coded[tokens][name].alias(name) for name in FIELDS))
+    ids = coded[tokens].dropFields("groups")
     coded.select(F.monotonically_increasing_id().alias("row"), kept.alias("kept"), ids.alias("tokens")).write.parquet(folder)
     rows = spark.read.parquet(folder)
     counts = pair_counts(rows, "tokens")
