@@ -27,10 +27,28 @@ WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 # A run of white space always belongs to what follows it, so the split pattern never matches across the
 # start of such a run and each segment can be encoded (and remembered) alone.
 SEGMENTS = re.compile(rf"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-REMEMBERED = 800_000
+# Code points of letters and numbers that came after Unicode 16, whose classes tiktoken uses.
+LATER_LETTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+LATER_NUMBERS = """
+    11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
+"""
+# A segment, a piece or a pair of tokens takes about 200 bytes to remember.
+REMEMBERED = 250_000
+REMEMBERED_PIECES = 25_000
 LONGEST_REMEMBERED = 64
 
 
+def _as_set(later: str) -> str:
+    """A regular expression's set of the listed code points."""
+    return "[" + re.sub(r"[0-9A-F]+", lambda code: f"\\U{int(code[0], 16):08X}", later).replace(" ", "").replace("\n", "") + "]"
+
+
 def read_file(spark: SparkSession, path: str) -> bytes:
     """A vocabulary file's content, from any file system that Spark can read."""
     return bytes(spark.read.format("binaryFile").load(path).select("content").head()[0])
@@ -43,10 +61,11 @@ class Codec:
         pairs = (line.split() for line in ranks.splitlines() if line.strip())
         self.rank = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.bytes_of = {rank: token for token, rank in self.rank.items()}
-        spaces = {r"[^\s": f"[^{WHITE_SPACE}", r"\S": f"[^{WHITE_SPACE}]", r"\s": f"[{WHITE_SPACE}]"}
-        for short, plain in spaces.items():
+        classes = {r"[^\s": f"[^{WHITE_SPACE}", r"\S": f"[^{WHITE_SPACE}]", r"\s": f"[{WHITE_SPACE}]"}
+        classes |= {r"\p{L}": rf"[\p{{L}}--{_as_set(LATER_LETTERS)}]", r"\p{N}": rf"[\p{{N}}--{_as_set(LATER_NUMBERS)}]"}
+        for short, plain in classes.items():
             pattern = pattern.replace(short, plain)
-        self.pattern = regex.compile(pattern)
+        self.pattern = regex.compile(pattern, regex.V1)
         self.halves: dict[int, tuple[int, int]] = {}
         self.adjacent: dict[tuple[int, int], bool] = {}
         self.segments: dict[str, bytes] = {}
@@ -143,7 +162,7 @@ class Codec:
             if ids is None:
                 ids = array("I", self.encode_piece(piece.encode("utf-8"))).tobytes()
                 if len(piece) <= LONGEST_REMEMBERED:
-                    if len(self.pieces) >= REMEMBERED:
+                    if len(self.pieces) >= REMEMBERED_PIECES:
                         self.pieces.clear()
                     self.pieces[piece] = ids
             out.append(ids)

@@ -53,6 +53,14 @@ def test_byte_bpe_equals_tiktoken_and_round_trips(spark, docs):
         assert bytes(row.back) == (row.text or "").encode()
 
 
+def test_new_letters_split_as_in_tiktoken():
+    codec = byte_bpe.Codec(vocabulary("byte_bpe_multi_50k.tiktoken"))
+    other = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=codec.rank, special_tokens={})
+    for first in [*range(0x20, 0xD800, 0x40), *range(0xE000, 0x34000, 0x40), *range(0x3D000, 0x3FFFF, 0x40)]:
+        text = "".join(f"a{chr(i)}a!{chr(i)}1 " for i in range(first, first + 0x40) if not 0xD800 <= i < 0xE000)
+        assert list(array("I", codec.encode(text))) == other.encode_ordinary(text)
+
+
 def test_unigram_counts_equal_the_tokenizer(docs):
     model = vocabulary("piece_bpe_32k.model")
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
