@@ -21,7 +21,7 @@ from lakeintake.operators import telemetry as TM
 from lakeintake.plans.sql_fragments import duck_device
 from lakeintake.plans.telemetry import ROOM_READINGS_CTE_SQL, device_reading_counts, snapshots
 from lakeintake.session import read_table, run_folder
-from lakeintake.sources import files
+from lakeintake.sources import compaction, files
 from lakeintake.sources.sinks import append_partitioned, append_run_log
 
 PARTITIONS = ("Year", "Month", "Day")
@@ -130,6 +130,24 @@ def ingest_telemetry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_readings(spark, f"{out}/readings")
 
 
+def compact_readings(spark: SparkSession, table_path: str) -> DataFrame:
+    """Merges the small files that repeated appends leave in a readings table.
+
+    Returns the rows of every date partition, and its number of data files before and after.
+    """
+    before = compaction.partition_files(spark, table_path, PARTITIONS)
+    compaction.compact(spark, table_path, PARTITIONS)
+    after = compaction.partition_files(spark, table_path, PARTITIONS)
+    folder = F.concat(*(part for name in PARTITIONS for part in (F.lit(f"/{name}="), F.col(name).cast("string"))))
+    rows = read_readings(spark, table_path).groupBy(*PARTITIONS).agg(F.count("*").alias("readings"))
+    return (
+        rows.withColumn("partition", folder)
+        .join(before.select("partition", F.col("files").alias("files_before")), "partition")
+        .join(after.select("partition", F.col("files").alias("files_after")), "partition")
+        .drop("partition")
+    )
+
+
 def room_readings_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appends all room readings to a fresh partitioned table and reports rows per date partition."""
     out = run_folder(spark, "room_readings_table")
