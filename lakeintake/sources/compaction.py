@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeintake.sources import files
-from lakeintake.sources.listing import list_tree
+from lakeintake.sources.listing import list_files
 
 TARGET_BYTES = 128 << 20
 HIDDEN = "_merged"
@@ -27,7 +27,7 @@ DATA_FILE = r"/[^/_.][^/]*$"
 def partition_files(spark: SparkSession, table: str, by: Sequence[str]) -> DataFrame:
     """``partition`` (its folder below the table), ``files`` and ``bytes`` of data files, from a listing alone."""
     folder = "".join(rf"/{name}=[^/]*" for name in by)
-    found = list_tree(spark, table).where(F.col("is_file") & F.col("path").rlike(f"^{folder}{DATA_FILE}"))
+    found = list_files(spark, table).where(F.col("path").rlike(f"^{folder}{DATA_FILE}"))
     partition = F.regexp_extract("path", f"^{folder}", 0)
     return found.groupBy(partition.alias("partition")).agg(F.count("*").alias("files"), F.sum("size").alias("bytes"))
 

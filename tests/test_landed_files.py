@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from lakeintake.plans import files as jobs
@@ -25,13 +26,13 @@ def folder(spark):
 
 @pytest.mark.parametrize("prefix", ["", "file:", "file://"])
 def test_listing_has_every_file(spark, folder, prefix):
-    texts = {"/a b/_x/.hidden": "12", "/a b/empty": "", "/z=%3A1.csv": "1", "/no_extension": "abc", "/é/ü+1 .CSV": "é"}
+    texts = {"/a b/_x/.hidden": "12", "/a b/empty": "", "/z=%3A1.csv": "1", "/two\nlines": "abc", "/é/ü+1 .CSV": "é"}
     for path, text in texts.items():
         put(folder, path, text)
-    found = {row.path: row.size for row in listing.list_tree(spark, prefix + folder + "/").where("is_file").collect()}
+    found = {row.path: row.size for row in listing.list_files(spark, prefix + folder + "/").collect()}
     assert found == {path: len(text.encode()) for path, text in texts.items()}
-    with pytest.raises(OSError):
-        listing.list_tree(spark, f"{folder}/absent")
+    with pytest.raises(Py4JJavaError):
+        listing.list_files(spark, f"{folder}/absent")
 
 
 def test_new_files_are_reported_once(spark, folder, monkeypatch):
