@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -100,12 +99,12 @@ class Aligner:
         self.lengths = [np.array([len(token) for token in side]) for side in self.spelt]
         ids = range(max(map(len, self.spelt)))
         self.written = {mark: np.array([f"{i}{mark}" for i in ids], object) for mark in ",|;"}
-        self.forget()
+        self._forget()
 
     def _piece_bytes(self, i: int, name: str) -> bytes:
         return bytes([int(name[1:-1], 16)]) if self.second.is_byte(i) else name.replace(SPACE, " ").encode("utf-8")
 
-    def forget(self) -> None:
+    def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.lists = [array("i") for _ in range(4)]  # ids of both sides, and how many make up each group
         self.ends = [array("q", [0]) for _ in range(4)]
@@ -142,7 +141,7 @@ class Aligner:
         split = [[part for part in SEGMENTS.findall(" " + text) if part] if text else [] for text in texts]
         new = set(chain.from_iterable(split)) - self.numbers.keys()
         if len(new) + len(self.numbers) > REMEMBERED:
-            self.forget()
+            self._forget()
             new = set(chain.from_iterable(split))
         # White space at the end of a text is split in another way than before a word, so it is looked at alone.
         last = {segment for segment in new if ENDS_WITH_SPACE.search(segment)}
@@ -178,12 +177,6 @@ class Aligner:
         return ["".join(parts[i:j].tolist())[:-1] for i, j in pairwise(cuts.tolist())]
 
 
-@lru_cache(maxsize=1)
-def _aligner(byte_bpe: bytes, pieces: bytes) -> Aligner:
-    """One per Python worker. What it remembers of texts goes at the end of each task."""
-    return Aligner(byte_bpe, pieces)
-
-
 def with_token_groups(docs: DataFrame, text: str, byte_bpe: bytes, pieces: bytes, output: str = "tokens") -> DataFrame:
     """Adds the struct ``output`` with the tokens of both sides and their ``groups``, of which there are ``group_count``.
 
@@ -195,7 +188,7 @@ def with_token_groups(docs: DataFrame, text: str, byte_bpe: bytes, pieces: bytes
     docs = docs.select(*(docs[name] for name in docs.columns if name != output))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(byte_bpe, pieces)
+        aligner = Aligner(byte_bpe, pieces)
         for batch in batches:
             sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
             starts = np.flatnonzero(np.diff(sizes // BLOCK_BYTES, prepend=-1))
@@ -203,7 +196,6 @@ def with_token_groups(docs: DataFrame, text: str, byte_bpe: bytes, pieces: bytes
                 block = batch.slice(start, stop - start)
                 tokens = aligner.align(block.column(text).to_pylist())
                 yield pa.RecordBatch.from_arrays([*block.columns, tokens], [*block.schema.names, output])
-        aligner.forget()
 
     return docs.mapInArrow(align, StructType([*docs.schema, *StructType.fromDDL(f"`{output}` {TOKENS}")]))
 
@@ -234,8 +226,11 @@ def text_pairs(tokens: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copies of a few rows each, so that no large batch is kept while the next one comes in."""
     for batch in batches:
-        yield from (batch.slice(start, BLOCK_ROWS) for start in range(0, len(batch), BLOCK_ROWS))
+        for start in range(0, len(batch), BLOCK_ROWS):
+            yield batch.take(pa.array(range(start, min(start + BLOCK_ROWS, len(batch)))))
+        del batch
 
 
 def pair_counts(coded: DataFrame, tokens: str) -> DataFrame:
