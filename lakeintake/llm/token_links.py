@@ -33,8 +33,8 @@ PLAIN_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 # places is split alike in every text.
 SEGMENTS = re.compile(rf" *[^ ]*(?:(?<=[{WHITE_SPACE.replace(' ', '')}]) +[^ ]*)*")
 ENDS_WITH_SPACE = re.compile(rf"[{WHITE_SPACE}]\Z")
-REMEMBERED = 600_000  # segments whose tokens a task keeps at hand
-BLOCK_BYTES = 500_000  # bytes of text handled at a time
+REMEMBERED = 400_000  # segments whose tokens a task keeps at hand
+BLOCK_BYTES = 250_000  # bytes of text handled at a time
 BLOCK_ROWS = 256  # rows whose links are listed at a time
 LOOSE_GROUP = 64  # links above which equal tokens of a group are counted together
 TOKEN_BITS = 20  # a pair of token ids is held as one number
@@ -231,6 +231,7 @@ def _row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(batch), BLOCK_ROWS):
             yield batch.take(pa.array(range(start, min(start + BLOCK_ROWS, len(batch)))))
         del batch
+        pa.default_memory_pool().release_unused()
 
 
 def pair_counts(coded: DataFrame, tokens: str) -> DataFrame:
