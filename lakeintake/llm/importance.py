@@ -130,7 +130,7 @@ def resample(docs: DataFrame, labels: DataFrame, id: str, text: str, seed: int =
     on the id alone, so a rerun keeps the same ones; equal keys at the border are all kept.
     """
     work_dir(docs.sparkSession)
-    labelled = labelled_sample(docs, labels, id)
+    labelled = labelled_sample(docs.select(id, text), labels, id)
     ratios = log_ratios(labelled, text)
     weight = log_weight(F.col(text), ratios)
     uniform = (F.pmod(F.xxhash64(F.col(id), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)

@@ -2,7 +2,8 @@
 
 Each source first passes whole as often as its target allows (complete epochs). The rest is a weighted
 sample: every document draws an exponential key divided by its quality weight, and the smallest keys are
-taken until their words fill what is left of the target.
+taken until the next one's words no longer fit into what is left of the target. One more document, whose size
+comes nearest to the gap, then closes it.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeintake.llm.columns import free_name
 from lakeintake.session import work_dir
 
 BINS = 65536
@@ -52,13 +54,15 @@ def source_targets(sizes: DataFrame, most_epochs: int) -> DataFrame:
 
 
 def _running_cut(rows: DataFrame, by: str, amount: str) -> DataFrame:
-    """Adds ``before``: the sum of ``amount`` over smaller values of ``by`` in the same source."""
-    order = Window.partitionBy("source").orderBy(by)
-    return rows.withColumn("before", F.sum(amount).over(order) - F.sum(amount).over(Window.partitionBy("source", by)))
+    """Adds ``upto`` and ``before``: sums of ``amount`` with and without the row's own value of ``by``, in its source."""
+    rows = rows.withColumn("upto", F.sum(amount).over(Window.partitionBy("source").orderBy(by)))
+    return rows.withColumn("before", F.col("upto") - F.sum(amount).over(Window.partitionBy("source", by)))
 
 
-def mix(docs: DataFrame, id: str, source: str, text: str, most_epochs: int = 3, seed: int = 42) -> DataFrame:
-    """All columns of ``docs`` and ``mix``: a struct of size, source_size, target, copies and taken.
+def mix(
+    docs: DataFrame, id: str, source: str, text: str, most_epochs: int = 3, seed: int = 42, name: str = "mix"
+) -> DataFrame:
+    """All columns of ``docs`` and ``name``: a struct of size, source_size, target, copies and taken.
 
     ``copies`` says how often the mix takes the document and ``taken`` how many words that gives. Documents
     with equal keys (repeated ids) are taken or left together. Null texts have size 0.
@@ -86,29 +90,45 @@ def mix(docs: DataFrame, id: str, source: str, text: str, most_epochs: int = 3,
 
     same = F.col("r.source").eqNullSafe(F.col("l.source")) & (F.col("r.bin") == F.col("l.bin"))
     border = rows.alias("r").join(last.alias("l"), same).select("r.*", "room")
-    fits = F.col("before") + F.col("size") / 2 <= F.col("room")
-    cuts = _running_cut(border, "key", "size").where(fits).groupBy("source").agg(F.max("key").alias("cut"))
+    fitting = _running_cut(border, "key", "size").where("upto <= room").groupBy("source")
+    cuts = fitting.agg(F.max("key").alias("cut"), F.max("upto").alias("used"))
+    same = F.col("l.source").eqNullSafe(F.col("c.source"))
+    gap = F.col("room") - F.coalesce("used", F.lit(0))
+    ends = last.alias("l").join(cuts.alias("c"), same, "left").select("l.source", "bin", "cut", gap.alias("gap")).checkpoint()
+
+    def sampled(bin: Column, key: Column, end: str) -> Column:
+        last_bin = F.col(f"{end}.bin")
+        inside = (bin < last_bin) | ((bin == last_bin) & (key <= F.col(f"{end}.cut")))
+        return F.coalesce(inside, F.lit(False))
+
+    left_out = rows.alias("r").join(ends.alias("e"), F.col("r.source").eqNullSafe(F.col("e.source")))
+    left_out = left_out.where(~sampled(F.col("r.bin"), F.col("key"), "e") & (F.col("size") < 2 * F.col("gap")) & (F.col("size") > 0))
+    nearest = F.struct(F.abs(F.col("size") - F.col("gap")), "key")
+    closing = left_out.groupBy("r.source").agg(F.min_by("key", nearest).alias("closing"))
+
+    end = free_name(docs, "plan")
     plan = (
         targets.alias("t")
-        .join(last.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left")
-        .join(cuts.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source")), "left")
-        .select(F.struct("t.source", "source_size", "target", "epochs", "bin", "cut").alias("plan"))
+        .join(ends.alias("e"), F.col("t.source").eqNullSafe(F.col("e.source")), "left")
+        .join(closing.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source")), "left")
+        .select(F.struct("t.source", "source_size", "target", "epochs", "bin", "cut", "closing").alias(end))
     )
-    mixed = docs.withColumn("mix", drawn).join(plan, docs[source].eqNullSafe(F.col("plan.source")))
-    bin_of = F.floor((1 - F.exp(-F.col("mix.key"))) * BINS)
-    sampled = (bin_of < F.col("plan.bin")) | ((bin_of == F.col("plan.bin")) & (F.col("mix.key") <= F.col("plan.cut")))
-    copies = F.col("plan.epochs") + F.coalesce(sampled, F.lit(False)).cast("int")
+    mixed = docs.withColumn(name, drawn).join(plan, docs[source].eqNullSafe(F.col(f"{end}.source")))
+    key = F.col(f"{name}.key")
+    again = sampled(F.floor((1 - F.exp(-key)) * BINS), key, end) | F.coalesce(key == F.col(f"{end}.closing"), F.lit(False))
+    copies = F.col(f"{end}.epochs") + again.cast("int")
     result = F.struct(
-        F.col("mix.size").alias("size"),
-        F.col("plan.source_size").alias("source_size"),
-        F.col("plan.target").alias("target"),
+        F.col(f"{name}.size").alias("size"),
+        F.col(f"{end}.source_size").alias("source_size"),
+        F.col(f"{end}.target").alias("target"),
         copies.alias("copies"),
-        (copies * F.col("mix.size")).alias("taken"),
+        (copies * F.col(f"{name}.size")).alias("taken"),
     )
-    return mixed.withColumn("mix", result).drop("plan")
+    return mixed.withColumn(name, result).drop(end)
 
 
 def mixed_documents(docs: DataFrame, id: str, source: str, text: str) -> DataFrame:
     """The mix itself: each document's row as often as the mix takes it."""
-    mixed = mix(docs, id, source, text)
-    return mixed.withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))).drop("mix")
+    name = free_name(docs, "mix")
+    mixed = mix(docs, id, source, text, name=name)
+    return mixed.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(f"{name}.copies").cast("int")))).drop(name)

@@ -3,7 +3,7 @@
 Each hash table projects vectors onto a few Gaussian directions and cuts every projection into intervals;
 a bucket is one interval per direction. A query visits buckets in the order in which they are likely to
 hold a neighbour, until that likelihood is high enough. Candidates of all tables are ranked by their exact
-inner product.
+inner product. A query that met too few of them goes on to all other buckets.
 
 Vectors are scaled to the longest one and get one more component that fills them up to unit length, so the
 largest inner product is the smallest distance.
@@ -100,6 +100,8 @@ def _blocks(counts: DataFrame) -> DataFrame:
 def nearest(table: DataFrame, id: str, vector: str, is_query: str, k: int) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest rows found for each query.
 
+    A query gets fewer than ``k`` rows only if there are no more.
+
     ``is_query`` is an SQL condition on ``id``. Vectors that are null, all zero or not finite take no part,
     nor does a row as its own neighbour; an id that occurs in several rows is reported once. Buckets are
     compared in blocks of bounded size, however many equal vectors share a bucket.
@@ -124,7 +126,19 @@ def nearest(table: DataFrame, id: str, vector: str, is_query: str, k: int) -> Da
 
     schema = "id long, vector array<double>, table int, bucket int"
     stored = rows.mapInPandas(store, schema)
-    asked = rows.where(F.expr(is_query.format(id="id"))).mapInPandas(visit, schema)
+    queries = rows.where(F.expr(is_query.format(id="id")))
+    ranked = _ranked(stored, queries.mapInPandas(visit, schema), k).checkpoint()
+    done = ranked.groupBy("query_id").agg(F.count("*").alias("n")).where(F.col("n") >= k)
+    short = queries.join(done, F.col("id") == F.col("query_id"), "left_anti").checkpoint()
+    if short.isEmpty():
+        return ranked
+    every = F.explode(F.sequence(F.lit(0), F.lit(len(buckets.cells) - 1)))
+    rest = _ranked(stored.where("table = 0"), short.select("id", "vector", F.lit(0).alias("table"), every.alias("bucket")), k)
+    return ranked.join(done, "query_id", "left_semi").unionByName(rest)
+
+
+def _ranked(stored: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of the rows stored in the buckets that each query visits."""
     held = _blocks(stored.groupBy("table", "bucket").agg(F.count("*").alias("n"))).withColumnRenamed("blocks", "parts")
     wanted = _blocks(asked.groupBy("table", "bucket").agg(F.count("*").alias("n")))
     plan = F.broadcast(held.join(wanted, ["table", "bucket"]).checkpoint())  # one row per bucket at most

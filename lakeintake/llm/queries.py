@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from lakeintake.session import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "change this key")
+PUBLIC_KEY = "change this key"
 
 
 def tokenizer_file(name: str) -> str:
@@ -35,6 +36,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pseudonym_key() -> str:
+    """The secret key that PSEUDONYM_KEY holds."""
+    key = os.environ.get("PSEUDONYM_KEY")
+    if not key:
+        warnings.warn("PSEUDONYM_KEY is not set: anyone can undo pseudonyms made with the public key", stacklevel=2)
+    return key or PUBLIC_KEY
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the bytes they decode to."""
     ranks = byte_bpe.read_file(spark, tokenizer_file(RANK_FILE))
@@ -65,7 +74,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced, and how many values that were."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymized(docs, "text", PSEUDONYM_KEY, count="n_replaced")
+    return pseudonyms.pseudonymized(docs, "text", pseudonym_key(), count="n_replaced")
 
 
 def document_importance(spark: SparkSession, tables_dir: str) -> DataFrame:

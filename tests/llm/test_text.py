@@ -161,7 +161,8 @@ def test_pseudonyms_keep_format_and_link(spark):
     text = f"{mail} paid by {card}, born 1980-02-29, called {phone} from {host}."
     plain = ["1234567890123456 and 999.1.1.1 on 2021-02-31", "", None]
     rows = [(1, text, 0), (2, f"again {card} {mail}", 0)] + [(3 + i, value, 0) for i, value in enumerate(plain)]
-    out = pseudonyms.pseudonymized(spark.createDataFrame(rows, "doc_id int, text string, _x int"), "text", "key", "n")
+    out = pseudonyms.pseudonymized(spark.createDataFrame(rows, "doc_id int, text string, found int"), "text", "key", "n")
+    assert out.columns == ["doc_id", "text", "found", "n"]
     got = {row.doc_id: row for row in out.collect()}
     new = got[1].text
     assert got[1].n == 5 and all(value not in new for value in (card, phone, mail, host, "1980-02-29"))
@@ -202,6 +203,40 @@ def test_usual_phones_and_dates_are_replaced(spark):
             assert row.n == 0 and row.text == rows[row.i][1], row
 
 
+def test_spellings_of_one_number_stay_linked(spark):
+    # Made-up card and phone numbers for this test.
+    pairs = [
+        ("4539578763621486", "4539 5787 6362 1486"),
+        ("(415) 555-2671", "415-555-2671"),
+        ("+493012345678", "+49 (0)30 12345678"),
+        ("+351212345678", "+351 21 234 5678"),
+    ]
+    docs = spark.createDataFrame([(f"on {a}, or {b}, then",) for a, b in pairs], "text string")
+    for (a, b), row in zip(pairs, pseudonyms.pseudonymized(docs, "text", "key").collect()):
+        first, second = ("".join(c for c in part if c.isdigit()) for part in row.text.replace("(0)", "").split("or"))
+        assert first == second and a not in row.text and b not in row.text, row
+
+
+def test_addresses_in_other_scripts_are_replaced(spark):
+    # Made-up addresses for this test.
+    names = ["用户", "иван.петров", "josé", "Ann.Lee", "محمد"]
+    texts = [f"{name}@example.com" for name in names] + ["邮箱ann@example.com", "ann@example.com", "иван@пример.рф"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    new = {row.i: row.text for row in pseudonyms.pseudonymized(docs, "text", "key").collect()}
+    for i, name in enumerate(names):
+        assert new[i].endswith("@example.com") and len(new[i]) == len(texts[i]) and new[i] != texts[i]
+        assert [c.isalpha() for c in new[i]] == [c.isalpha() for c in texts[i]], new[i]
+    assert new[5] == "邮箱" + new[6] and new[7] != texts[7] and new[7].endswith("@пример.рф")
+
+
+def test_long_rows_of_groups_and_parts_are_handled(spark):
+    # Made-up texts: a host of 5,000 parts, and a valid card number in a long row of groups.
+    card, groups = "4539 5787 6362 1486", "1234 5678 9012 3450 " * 5000
+    docs = spark.createDataFrame([(0, "x@" + "a." * 5000 + "com"), (1, groups + card), (2, card)], "i int, text string")
+    out = {row.i: row.text for row in pseudonyms.pseudonymized(docs, "text", "key").collect()}
+    assert len(out[0]) == 10005 and len(out[1]) == len(groups + card) and out[1].endswith(out[2]) and out[2] != card
+
+
 def test_numbers_are_permuted(spark):
     size = (7, 11)
     rows = spark.range(77).select(pseudonyms.permuted_number(F.col("id"), "key", size)).collect()
@@ -215,12 +250,22 @@ def test_mix_meets_targets(spark):
     assert len(mixed) == len(rows) and (mixed["taken"] <= 3 * mixed["size"]).all()
     for _, part in mixed.groupby("source", dropna=False):
         assert part["size"].sum() == part["source_size"].iat[0]
-        assert abs(part["taken"].sum() - part["target"].iat[0]) <= 7
+        assert abs(part["taken"].sum() - part["target"].iat[0]) < 2
     assert abs(mixed.groupby("source", dropna=False)["target"].first().sum() - mixed["size"].sum()) < 1e-6
     again = mixing.mix(docs.repartition(5), "doc_id", "source", "text").select("doc_id", "mix.taken").toPandas()
     assert (again.set_index("doc_id")["taken"].sort_index() == mixed.set_index("doc_id")["taken"].sort_index()).all()
 
 
+def test_small_sources_meet_their_targets(spark):
+    chosen = random.Random(6)
+    rows = [(i, "word " * chosen.randint(1, 400), "a" if i < 30 else "b" if i < 70 else "c", 0, 0) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, plan int, mix int")
+    mixed = mixing.mix(docs, "doc_id", "source", "text", most_epochs=30, name="m").select("source", "plan", "m.*").toPandas()
+    for _, part in mixed.groupby("source"):
+        assert abs(part["taken"].sum() / part["target"].iat[0] - 1) < 0.005
+    assert mixing.mixed_documents(docs, "doc_id", "source", "text").columns == docs.columns
+
+
 def test_mix_draws_noisy_documents_less_often(spark):
     # Made-up texts: every second one has a noise symbol for each letter.
     rows = [(i, "a" if i < 4000 else "b", ("w$o*r#d& " if i % 2 else "wordword ") * 5) for i in range(8000)]
@@ -240,7 +285,7 @@ def test_resampling_separates_held_out_documents(spark):
     for i in range(600):
         text = chosen.choices(words, k=40)
         rows.append((i, " ".join(text if i % 5 else [word + "$$$" for word in text])))
-    docs = spark.createDataFrame(rows + [(600, None)], "doc_id long, text string")
+    docs = spark.createDataFrame(rows + [(600, None)], "doc_id long, text string").withColumn("good", F.lit("clash"))
     labels = spark.createDataFrame([(i, int(i % 5 > 0), 0) for i in range(300)], "doc_id long, quality int, toxic int")
     kept, weighed = importance.resample(docs, labels, "doc_id", "text")
     held_out = [row for row in weighed.collect() if 300 <= row.doc_id < 600]

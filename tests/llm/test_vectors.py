@@ -43,6 +43,21 @@ def test_nearest_reaches_its_recall(table, vectors):
     assert got["query_id"].nunique() == 35 and hits >= 0.9 * 350
 
 
+@pytest.mark.parametrize("count", [2, 15, 21, 400])
+def test_queries_find_enough_neighbours(spark, count):
+    random = np.random.default_rng(count)
+    found = random.standard_normal((count, 16))
+    if count == 400:
+        found[7] *= 10_000
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(found)], "id long, v array<double>")
+    got = nearest(table, "id", "v", "{id} % 5 = 0", k=20).toPandas()
+    assert got.groupby("query_id").size().tolist() == [min(20, count - 1)] * len(range(0, count, 5))
+    if count <= 21:
+        for query, part in got.sort_values("rank").groupby("query_id"):
+            order = np.argsort(-(found @ found[query]))
+            assert part["vec_id"].tolist() == [i for i in order if i != query]
+
+
 def test_near_duplicates_equal_brute_force(table, vectors):
     got = near_duplicates(table, "vec_id", "embedding", 0.95).toPandas().set_index("vec_id").sort_index()
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
