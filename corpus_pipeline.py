@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeintake.llm import byte_bpe, importance, mixing, pseudonyms, simhash
-from lakeintake.llm.queries import PSEUDONYM_KEY, RANK_FILE, tokenizer_file
+from lakeintake.llm.queries import RANK_FILE, pseudonym_key, tokenizer_file
 from lakeintake.session import read_table, run_folder
 
 
@@ -25,7 +25,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces personal data by pseudonyms and brings the character counts up to date."""
-    return pseudonyms.pseudonymized(docs, "text", PSEUDONYM_KEY).withColumn("n_chars", F.length("text").cast("bigint"))
+    return pseudonyms.pseudonymized(docs, "text", pseudonym_key()).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
