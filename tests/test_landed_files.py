@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -76,6 +77,19 @@ def test_only_listed_devices_are_opened(spark, folder):
     assert {row.line for row in kept.collect()} == set(lines[1:])
 
 
+def test_long_device_lists_are_quick(spark, folder):
+    names = ["o'b", "back\\slash", "plain"]
+    for name in ("o%27b", "back%5Cslash", "other"):
+        put(folder, f"/landing/device={name}/snap.json", '{"HomeID":"h"}')
+    listed = spark.createDataFrame([(name,) for name in names], "MacAddress string")
+    listed = listed.union(spark.range(40_000).select(F.concat(F.lit("absent"), F.col("id"))))
+    began = time.monotonic()
+    found = jobs.device_snapshot_files(spark, f"{folder}/landing", listed)
+    assert {row.device for row in found.collect()} == set(names[:2])
+    assert time.monotonic() - began < 20
+    assert jobs.device_snapshot_files(spark, f"{folder}/landing", listed.limit(0)).isEmpty()
+
+
 def test_unreadable_numbers_are_found_and_kept(spark, folder):
     # Made-up fact lines: good, with texts in place of numbers, and with texts that only look odd.
     good = ["#N/A\t-\t1\t\t1.5\t-2e3\t0\t1\t1\t", '"a ""b"" "\tb\tNaN\t1\t1\t1\t1\t1\t1\t1']
