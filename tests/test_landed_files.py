@@ -36,6 +36,19 @@ def test_listing_has_every_file(spark, folder, prefix):
         listing.list_files(spark, f"{folder}/absent")
 
 
+def test_large_trees_are_listed_quickly(spark, folder, monkeypatch):
+    for i in range(60):
+        put(folder, f"/{i % 7}/{i}/first")
+        for j in range(1000):
+            open(f"{folder}/{i % 7}/{i}/{j}", "w").close()
+    listing.list_files(spark, f"{folder}/0/0")
+    began = time.monotonic()
+    assert listing.list_files(spark, folder).distinct().count() == 60_060
+    assert time.monotonic() - began < 10
+    monkeypatch.setattr(listing, "ENTRIES_AT_ONCE", 1)
+    assert listing.list_files(spark, folder).distinct().count() == 60_060
+
+
 def test_new_files_are_reported_once(spark, folder, monkeypatch):
     root, record = f"{folder}/root", f"{folder}/record"
     put(root, "/landing/a/1.csv")
