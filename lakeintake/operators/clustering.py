@@ -1,4 +1,7 @@
-"""Proximity groups (connected components of a distance graph) and k-means service regions."""
+"""Proximity groups (connected components of a distance graph) and k-means service regions.
+
+The joins that form groups are merge joins: each broadcast would pass the points through the driver, several times a round.
+"""
 
 from __future__ import annotations
 
@@ -19,7 +22,7 @@ def _collapse_cells(points: DataFrame, side: float) -> DataFrame:
     """
     cells = points.withColumn("_fine", cell_of("_u", side))
     reps = cells.groupBy("_fine").agg(F.min("id").alias("rep"))
-    return cells.join(reps, "_fine").drop("_fine")
+    return cells.join(reps.hint("merge"), "_fine").drop("_fine")
 
 
 def _link_edges(points: DataFrame, radius_m: float) -> DataFrame:
@@ -39,7 +42,7 @@ def _link_edges(points: DataFrame, radius_m: float) -> DataFrame:
         F.col("lon").alias("_lo2"),
         F.explode(neighbour_cells("_u", side)).alias("_cell"),
     )
-    pairs = left.join(right, "_cell").where(F.col("a") < F.col("b"))
+    pairs = left.join(right.hint("merge"), "_cell").where(F.col("a") < F.col("b"))
     close = haversine_m(F.col("_la1"), F.col("_lo1"), F.col("_la2"), F.col("_lo2")) <= radius_m
     return pairs.where(close).select("a", "b").distinct()
 
@@ -60,17 +63,17 @@ def _components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = both.checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
     while True:
-        spread = both.join(labels, both["src"] == labels["node"]).select(
+        spread = both.join(labels.hint("merge"), both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label")
         )
         merged = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-        hop = merged.alias("m").join(merged.alias("h"), F.col("m.label") == F.col("h.node")).select(
+        hop = merged.alias("m").join(merged.alias("h").hint("merge"), F.col("m.label") == F.col("h.node")).select(
             F.col("m.node").alias("node"), F.least(F.col("m.label"), F.col("h.label")).alias("label")
         )
         new = hop.checkpoint()
         changed = (
             new.alias("n")
-            .join(labels.alias("o"), "node")
+            .join(labels.alias("o").hint("merge"), "node")
             .where(F.col("n.label") != F.col("o.label"))
             .limit(1)
             .count()
@@ -92,10 +95,10 @@ def proximity_groups(points: DataFrame, radius_m: float) -> DataFrame:
     reps = mapped.select(F.col("rep").alias("node")).distinct()
     labels = _components(reps, _link_edges(mapped, radius_m))
     members = mapped.select("id", "rep").join(
-        labels.select(F.col("node").alias("rep"), F.col("label").alias("group_id")), "rep"
+        labels.select(F.col("node").alias("rep"), F.col("label").alias("group_id")).hint("merge"), "rep"
     )
     sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return members.join(sizes, "group_id").select("id", "group_id", "group_size")
+    return members.join(sizes.hint("merge"), "group_id").select("id", "group_id", "group_size")
 
 
 def kmeans_regions(points: DataFrame, k: int, seed: int = 7, max_iter: int = 40) -> DataFrame:

@@ -152,3 +152,10 @@ def test_kmeans_separates_distinct_blobs(spark):
     for r in out:
         lat, lon = centres[int(r["RowKey"].split("-")[0])]
         assert _hav(lat, lon, r["centre_lat"], r["centre_lon"]) < 20_000
+
+
+def test_groups_form_without_broadcasts(spark):
+    points = spark.range(300).selectExpr("id", "CAST(id % 30 AS double) AS lat", "id * 0.00001 AS lon")
+    groups = C.proximity_groups(points, 1000.0)
+    assert {row.group_size for row in groups.collect()} == {10}
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
