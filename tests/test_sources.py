@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
 from lakeintake.operators.quality import FACT_SCHEMA
 from lakeintake.plans.telemetry import write_found_measurements
 from lakeintake.session import run_folder
+from lakeintake.sources import snapshots
 from lakeintake.sources.delimited import read_csv_inferred, read_delimited, row_width_audit, write_delimited
 from lakeintake.sources.manifest import filter_manifest, scan_file_manifest
 from lakeintake.sources.snapshots import SNAPSHOT_SCHEMA, encoded_device_of, read_snapshot_json
@@ -97,3 +99,29 @@ def test_measurement_names_are_found_in_the_files(spark):
 def test_no_measurement_names(spark):
     folder = _landed(spark, [("h1", 1, None, None)])
     assert write_found_measurements(spark, folder, f"{run_folder(spark, 'wide')}/table").count() == 0
+
+
+def test_snapshot_files_are_read_as_their_lines_say(spark, tmp_path, monkeypatch):
+    """All records are made up for the test, the damaged ones too."""
+    day = tmp_path / "rts" / "dev ü#1" / "2024" / "01" / "02"
+    day.mkdir(parents=True)
+    lines = ['{"HomeID":"a","TimeStamp":"?"}\r\n', " \n", '[{"HomeID":"b"},{"HomeID":"c"}]\r', '{"HomeID":"d"}\n', "{broken\n", "[]\n"]
+    text = "".join(lines).encode() + b'{"HomeID":"\xff"}\n' + b'{"HomeID":"e"}\n' * 20
+    (day / "snap.json").write_bytes(b"\xef\xbb\xbf" + text)
+    for other in ("_snap.json", "snap.txt", "../snap.json"):
+        (day / other).write_text('{"HomeID":"no"}')
+    for part_bytes in (7, 50, 1_000_000):
+        monkeypatch.setattr(snapshots, "PART_BYTES", part_bytes)
+        rows = read_snapshot_json(spark, str(tmp_path / "rts")).collect()
+        assert sorted(row.HomeID or "" for row in rows) == ["", "", "a", "b", "c", "d", *["e"] * 20]
+        assert {row.source_file.rpartition("/rts/")[2] for row in rows} == {"dev%20ü%231/2024/01/02/snap.json"}
+
+
+def test_many_device_folders_are_read_quickly(spark, tmp_path):
+    for i in range(12_000):
+        day = tmp_path / f"device-{i}" / "2024" / "01" / "02"
+        day.mkdir(parents=True)
+        (day / "snap.json").write_text('{"HomeID":"made up"}')
+    began = time.monotonic()
+    assert read_snapshot_json(spark, str(tmp_path)).where("HomeID = 'made up'").count() == 12_000
+    assert time.monotonic() - began < 15
