@@ -13,6 +13,7 @@ from lakeintake.session import work_dir
 # Columns the fact feed declares, in file order; the first five are required.
 FACT_COLUMNS = ("A", "B", "C", "D", "E", "F", "G", "H", "I", "J")
 REQUIRED_COLUMNS = ("A", "B", "C", "D", "E")
+ROWS_IN_TASK = 500_000  # rows that one task groups by their content, on average
 
 FACT_SCHEMA = T.StructType(
     [T.StructField("A", T.StringType()), T.StructField("B", T.StringType())]
@@ -73,6 +74,15 @@ def header_audit(
     )
 
 
+def shared_out_by_content(df: DataFrame, columns: Sequence[str], output: str = "_content") -> DataFrame:
+    """Adds a hash of ``columns`` and brings rows with equal content together, in more partitions the more rows there are.
+
+    Grouping by ``output`` and ``columns`` then needs no other shuffle, and no task's share grows with the table.
+    """
+    partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_IN_TASK))
+    return df.withColumn(output, F.xxhash64(*columns)).repartition(partitions, output)
+
+
 def _order_key(df: DataFrame, columns: Sequence[str]) -> Column:
     """Struct that sorts rows ascending by ``columns`` with nulls last (NaN sorts above numbers)."""
     fields = []

@@ -92,8 +92,8 @@ def fact_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     One aggregation over (file, content) finds repeats (nulls and NaN compare equal as grouping keys)
     and carries the per-file rejected count and header; a second, small one rolls up per file.
     """
-    rows = fact_rows(spark, tables_dir)
-    content = rows.groupBy("source_file", *Q.FACT_COLUMNS).agg(
+    rows = Q.shared_out_by_content(fact_rows(spark, tables_dir), ["source_file", *Q.FACT_COLUMNS])
+    content = rows.groupBy("_content", "source_file", *Q.FACT_COLUMNS).agg(
         F.count(F.lit(1)).alias("_copies"),
         F.min("header").alias("header"),
     )

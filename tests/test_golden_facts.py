@@ -141,3 +141,13 @@ def test_delimited_round_trip_and_headers(spark):
     assert sorted(back.drop("source_file").collect()) == sorted(df.collect())
     headers = file_header_lines(spark, out).collect()
     assert [h["header"] for h in headers] == ["A\tB\tC\tD"]
+
+
+def test_larger_tables_are_grouped_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(Q, "ROWS_IN_TASK", 10)
+    rows = spark.createDataFrame([_row("f", i, "S1", f"P{i % 1500}", c=math.nan, d=-0.0 if i < 1500 else 0.0) for i in range(3000)], ROWS)
+    shared = Q.shared_out_by_content(rows, Q.FACT_COLUMNS)
+    assert shared.rdd.getNumPartitions() == 300
+    places = shared.withColumn("task", F.spark_partition_id()).groupBy("B")
+    places = places.agg(F.count_distinct("task").alias("n"), F.count_distinct("_content").alias("hashes"))
+    assert places.where("n = 1 AND hashes = 1").count() == 1500
