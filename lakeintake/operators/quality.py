@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeintake.session import work_dir
+from lakeintake.session import partitions_for, work_dir
 
 # Columns the fact feed declares, in file order; the first five are required.
 FACT_COLUMNS = ("A", "B", "C", "D", "E", "F", "G", "H", "I", "J")
 REQUIRED_COLUMNS = ("A", "B", "C", "D", "E")
-ROWS_IN_TASK = 500_000  # rows that one task groups by their content, on average
+ROWS_IN_TASK = 500_000  # rows that one task groups or sorts, on average
+SLICES = 16  # most tasks that share the rows of one group, or of one frequent value
 
 FACT_SCHEMA = T.StructType(
     [T.StructField("A", T.StringType()), T.StructField("B", T.StringType())]
@@ -79,8 +80,18 @@ def shared_out_by_content(df: DataFrame, columns: Sequence[str], output: str = "
 
     Grouping by ``output`` and ``columns`` then needs no other shuffle, and no task's share grows with the table.
     """
-    partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_IN_TASK))
-    return df.withColumn(output, F.xxhash64(*columns)).repartition(partitions, output)
+    return df.withColumn(output, F.xxhash64(*columns)).repartition(partitions_for(df, ROWS_IN_TASK), output)
+
+
+def in_slices(df: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """Shares out the rows of every group over up to ``SLICES`` tasks, by the added column ``_slice``."""
+    return df.withColumn("_slice", F.spark_partition_id() % SLICES).repartition(partitions, *keys, "_slice")
+
+
+def join_figures(sliced: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Joins one row of ``figures`` per group to rows that ``in_slices`` shared out, which stay where they are."""
+    every = F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("_slice")
+    return sliced.join(figures.select("*", every), [*keys, "_slice"])
 
 
 def _order_key(df: DataFrame, columns: Sequence[str]) -> Column:
@@ -142,20 +153,23 @@ def join_dimension(
 
 
 def exact_group_median(
-    df: DataFrame, keys: Sequence[str], value: str, out: str = "median"
+    df: DataFrame, keys: Sequence[str], value: str, out: str = "median", partitions: int | None = None
 ) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).
 
-    Equal values are counted first (combined before the shuffle), so neither a frequent value nor a group
-    holding a large share of the rows ends up in one task. The distinct values are range-partitioned on
-    (group, value) and checkpointed, so that every later step sees the same partitions. Summing the counts
+    Equal values are counted first, in slices, so neither a frequent value nor a group holding a large share
+    of the rows ends up in one task. The counted values are range-partitioned on (group, value) and
+    checkpointed, so that every later step sees the same partitions. There are more of them (``partitions``, if
+    given) the more rows there are, so no task's share grows with the table. Summing the counts
     per (group, partition) in partition order gives each partition's rank offset within its group, and a
     running sum inside it completes the ranks. The one or two middle values are then averaged.
     """
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
     work_dir(df.sparkSession)
-    distinct = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranged = distinct.repartitionByRange(*keys, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    partitions = partitions or partitions_for(vals, ROWS_IN_TASK)
+    counted = in_slices(vals, [*keys, "_v"], partitions).groupBy(*keys, "_v", "_slice").agg(F.count(F.lit(1)).alias("_c"))
+    ranged = counted.drop("_slice").repartitionByRange(partitions, *keys, "_v").withColumn("_pid", F.spark_partition_id())
+    ranged = ranged.checkpoint().repartition(partitions, *keys, "_pid")
     counts = ranged.groupBy(*keys, "_pid").agg(F.sum("_c").alias("_rows"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumns(
@@ -164,7 +178,8 @@ def exact_group_median(
             "_n": F.sum("_rows").over(Window.partitionBy(*keys)),
         }
     ).drop("_rows")
-    slice_order = Window.partitionBy(*keys, "_pid").orderBy("_v")
+    # A value counted in several slices has several rows, each with ranks of its own.
+    slice_order = Window.partitionBy(*keys, "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = ranged.join(offsets, [*keys, "_pid"]).withColumn("_last", F.col("_before") + F.sum("_c").over(slice_order))
     middle = (F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1)
     hits = sum(((rank <= F.col("_last")) & (rank > F.col("_last") - F.col("_c"))).cast("int") for rank in middle)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from lakeintake.operators import quality as Q
 from lakeintake.sources.files import qualified
-from lakeintake.session import read_table, run_folder
+from lakeintake.session import partitions_for, read_table, run_folder
 from lakeintake.sources.delimited import read_delimited, write_delimited, write_quarantine
 
 SCALE_FACTOR = 2.5
@@ -429,11 +429,13 @@ def fact_amount_outliers(spark: SparkSession, tables_dir: str, k: float = 5.0) -
     good = good.where(F.col("F").isNotNull() & ~F.isnan("F")).select(
         "source_file", "line_no", "A", F.col("F").cast("double").alias("F")
     )
-    med = Q.exact_group_median(good, ["A"], "F", "median")
-    with_med = good.join(med, "A").withColumn("_dev", F.abs(F.col("F") - F.col("median")))
-    mad = Q.exact_group_median(with_med, ["A"], "_dev", "mad")
+    partitions = partitions_for(good, Q.ROWS_IN_TASK)
+    med = Q.exact_group_median(good, ["A"], "F", "median", partitions)
+    with_med = Q.join_figures(Q.in_slices(good, ["A"], partitions), med, ["A"])
+    with_med = with_med.withColumn("_dev", F.abs(F.col("F") - F.col("median")))
+    mad = Q.exact_group_median(with_med, ["A"], "_dev", "mad", partitions)
     return (
-        with_med.join(mad, "A")
+        Q.join_figures(with_med, mad, ["A"])
         .where((F.col("mad") > 0) & (F.col("_dev") > k * F.col("mad")))
         .select("source_file", "line_no", "A", "F", "median", "mad")
     )

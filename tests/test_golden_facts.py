@@ -151,3 +151,12 @@ def test_larger_tables_are_grouped_in_more_partitions(spark, monkeypatch):
     places = shared.withColumn("task", F.spark_partition_id()).groupBy("B")
     places = places.agg(F.count_distinct("task").alias("n"), F.count_distinct("_content").alias("hashes"))
     assert places.where("n = 1 AND hashes = 1").count() == 1500
+
+
+def test_medians_use_more_partitions_for_larger_tables(spark, monkeypatch):
+    monkeypatch.setattr(Q, "ROWS_IN_TASK", 50)
+    values = {"hot": [float(i % 7) for i in range(1500)], "even": [1.0, 2.0, 4.0, 9.0], "one": [3.0]}
+    rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v double").repartition(12)
+    medians = Q.exact_group_median(rows, ["k"], "v")
+    assert {r["k"]: r["median"] for r in medians.collect()} == {k: statistics.median(vs) for k, vs in values.items()}
+    assert medians._jdf.queryExecution().executedPlan().toString().count(", 31), REPARTITION_BY_NUM") >= 1
