@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.functions.geo import cell_of, chord_for, haversine_m, neighbour_cells, with_unit_vector
-from lakeintake.session import work_dir
+from lakeintake.session import partitions_for, work_dir
+
+POINTS_IN_TASK = 20_000  # points that one task compares with those of the 27 cells around them, on average
 
 
 def _collapse_cells(points: DataFrame, side: float) -> DataFrame:
@@ -25,11 +27,11 @@ def _collapse_cells(points: DataFrame, side: float) -> DataFrame:
     return cells.join(reps.hint("merge"), "_fine").drop("_fine")
 
 
-def _link_edges(points: DataFrame, radius_m: float) -> DataFrame:
+def _link_edges(points: DataFrame, radius_m: float, partitions: int) -> DataFrame:
     """Distinct representative pairs (a < b) that have some member points within ``radius_m``.
 
     Points sharing a representative and exact coordinates are one candidate, so stacked or duplicated
-    locations, however many, never multiply the pairs formed by the grid join.
+    locations, however many, never multiply the pairs formed by the grid join, which has ``partitions``.
     """
     side = chord_for(radius_m)
     points = points.select("rep", "lat", "lon", "_ux", "_uy", "_uz").distinct()
@@ -42,6 +44,7 @@ def _link_edges(points: DataFrame, radius_m: float) -> DataFrame:
         F.col("lon").alias("_lo2"),
         F.explode(neighbour_cells("_u", side)).alias("_cell"),
     )
+    left, right = left.repartition(partitions, "_cell"), right.repartition(partitions, "_cell")
     pairs = left.join(right.hint("merge"), "_cell").where(F.col("a") < F.col("b"))
     close = haversine_m(F.col("_la1"), F.col("_lo1"), F.col("_la2"), F.col("_lo2")) <= radius_m
     return pairs.where(close).select("a", "b").distinct()
@@ -93,7 +96,7 @@ def proximity_groups(points: DataFrame, radius_m: float) -> DataFrame:
     pts = with_unit_vector(points.select("id", "lat", "lon"), "lat", "lon", "_u")
     mapped = _collapse_cells(pts, side / (math.sqrt(3.0) * 1.0001))
     reps = mapped.select(F.col("rep").alias("node")).distinct()
-    labels = _components(reps, _link_edges(mapped, radius_m))
+    labels = _components(reps, _link_edges(mapped, radius_m, partitions_for(points, POINTS_IN_TASK)))
     members = mapped.select("id", "rep").join(
         labels.select(F.col("node").alias("rep"), F.col("label").alias("group_id")).hint("merge"), "rep"
     )

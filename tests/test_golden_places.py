@@ -159,3 +159,13 @@ def test_groups_form_without_broadcasts(spark):
     groups = C.proximity_groups(points, 1000.0)
     assert {row.group_size for row in groups.collect()} == {10}
     assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
+def test_larger_tables_are_compared_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(C, "POINTS_IN_TASK", 10)
+    compared = []
+    link_edges = C._link_edges
+    monkeypatch.setattr(C, "_link_edges", lambda *given: compared.append(link_edges(*given)) or compared[-1])
+    points = spark.range(300).selectExpr("id", "CAST(id % 30 AS double) AS lat", "id * 0.00001 AS lon")
+    assert {row.group_size for row in C.proximity_groups(points, 1000.0).collect()} == {10}
+    assert compared[0]._jdf.queryExecution().executedPlan().toString().count(", 30), REPARTITION_BY_NUM") == 2
