@@ -198,18 +198,21 @@ READING_COLUMNS = (
 
 
 def room_readings(
-    snapshots: DataFrame, extra_keys: Sequence[str] = (), carry: Sequence[str] = ()
+    snapshots: DataFrame, extra_keys: Sequence[str] = (), carry: Sequence[str] = (), partitions: int | None = None
 ) -> DataFrame:
     """One wide row per snapshot room reading with group-averaged measures and UTC date parts.
 
     ``extra_keys`` widens the group key (for example ``device`` to average within one device only) and
-    is kept in the output; ``carry`` columns are kept in the output without changing the groups.
+    is kept in the output; ``carry`` columns are kept in the output without changing the groups. With
+    ``partitions``, the readings come in so many, dealt out by home and ``extra_keys``.
     """
     for key in (*extra_keys, *carry):
         if key not in snapshots.columns:
             raise ValueError(f"unknown column {key}")
     base = snapshots.select(*extra_keys, *carry, "HomeID", "TimeStamp", "TimeZone", "Rooms")
     parts = room_partials(base, READING_MEASURES, carry=(*extra_keys, *carry))
+    if partitions:
+        parts = parts.repartition(partitions, "HomeID", *extra_keys)
     group = Window.partitionBy(*extra_keys, *GROUP_KEYS)
     averaged = {
         name: F.try_divide(

@@ -12,11 +12,13 @@ from lakeintake.operators import telemetry as T
 from lakeintake.plans.regions import ASSIGN_DEVICE_REGIONS_SQL, RADIUS_M
 from lakeintake.plans.sql_fragments import duck_device, duck_epoch_ts, duck_truncated_int
 from lakeintake.plans.telemetry import DAILY_ROOM_CLIMATE_SQL, daily_climate, snapshots
-from lakeintake.session import read_table, run_folder
+from lakeintake.session import partitions_for, read_table, run_folder
 
 # Daily figures are published at 08:00 UTC on the following day.
 PUBLISHED_AFTER_SECONDS = SECONDS_PER_DAY + 8 * 3600
 
+ROOM_DAYS_IN_TASK = 200_000  # room days that one task compares with the published ones, on average
+
 ROOM = ("HomeID", "RoomID")
 ROOM_DAY = ("HomeID", "RoomName", "day")
 
@@ -143,6 +145,7 @@ def write_daily_climate(snaps: DataFrame, table_path: str) -> None:
 
 
 def _write_days(daily: DataFrame, table_path: str) -> None:
+    daily = daily.hint("rebalance", "day")  # few files a day, however many tasks made them
     daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path)
 
 
@@ -156,14 +159,15 @@ def revise_days(snaps: DataFrame, late: DataFrame, table_path: str, staging_path
     spark = snaps.sparkSession
     day = day_of_epoch(F.col("TimeStamp"))
     days = late.select(day.alias("day")).distinct()
-    touched = snaps.withColumn("day", day).join(days, "day", "left_semi")
+    touched = snaps.withColumn("day", day).join(F.broadcast(days), "day", "left_semi")
     daily_climate(touched).write.parquet(f"{staging_path}/days")
     revised = spark.read.parquet(f"{staging_path}/days")
     published = spark.read.schema(revised.schema).parquet(table_path).select(
         *ROOM_DAY, F.col("readings").alias("_readings"), F.col("temperature").alias("published_temperature")
     )
     before = F.coalesce("_readings", F.lit(0).cast("bigint"))
-    revised.join(published, list(ROOM_DAY), "left").where(F.col("readings") != before).select(
+    shared_out = revised.repartition(partitions_for(revised, ROOM_DAYS_IN_TASK), *ROOM_DAY)
+    shared_out.join(published, list(ROOM_DAY), "left").where(F.col("readings") != before).select(
         *ROOM_DAY,
         before.alias("published_readings"),
         F.col("readings").alias("final_readings"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeintake.functions.numbers import truncated_int
 from lakeintake.operators import telemetry as T
+from lakeintake.plans import telemetry
 from lakeintake.sources.snapshots import SNAPSHOT_SCHEMA, device_of, read_snapshot_json
 
 LANDED = "source_file string, arrived_at timestamp, " + SNAPSHOT_SCHEMA.simpleString()[7:-1].replace(":", " ")
@@ -164,3 +165,12 @@ def test_measurements_as_doubles(snaps):
     assert values[("H1", "21.7")] == 21.7
     assert values[("H2", "n/a")] is None
     assert values[("H10", "40")] == 40.0
+
+
+def test_larger_tables_are_averaged_in_more_partitions(snaps, monkeypatch):
+    before = sorted(map(str, telemetry.daily_climate(snaps).collect()))
+    monkeypatch.setattr(telemetry, "SNAPSHOTS_IN_TASK", 1)
+    many = snaps.unionByName(snaps).unionByName(snaps).unionByName(snaps).unionByName(snaps)
+    daily = telemetry.daily_climate(many)
+    assert daily._jdf.queryExecution().executedPlan().toString().count(f", {many.count()}), REPARTITION_BY_NUM") == 1
+    assert daily.count() == len(before)
