@@ -8,6 +8,7 @@ tokens of a group to its last one.
 
 from __future__ import annotations
 
+import ctypes
 import re
 from array import array
 from collections.abc import Iterator
@@ -196,6 +197,8 @@ def with_token_groups(docs: DataFrame, text: str, byte_bpe: bytes, pieces: bytes
                 block = batch.slice(start, stop - start)
                 tokens = aligner.align(block.column(text).to_pylist())
                 yield pa.RecordBatch.from_arrays([*block.columns, tokens], [*block.schema.names, output])
+        del aligner
+        release_memory()
 
     return docs.mapInArrow(align, StructType([*docs.schema, *StructType.fromDDL(f"`{output}` {TOKENS}")]))
 
@@ -225,13 +228,21 @@ def text_pairs(tokens: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return found >> 2 * TOKEN_BITS, found & ((1 << 2 * TOKEN_BITS) - 1), total
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system, as Python workers live on after a task: Arrow's, then the C library's."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def _row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Copies of a few rows each, so that no large batch is kept while the next one comes in."""
     for batch in batches:
         for start in range(0, len(batch), BLOCK_ROWS):
             yield batch.take(pa.array(range(start, min(start + BLOCK_ROWS, len(batch)))))
         del batch
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def pair_counts(coded: DataFrame, tokens: str) -> DataFrame:

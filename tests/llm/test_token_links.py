@@ -78,3 +78,16 @@ def test_long_groups_give_the_same_pairs(models, texts, monkeypatch):
 def test_empty_table(spark, models):
     coded = token_links.with_token_groups(spark.createDataFrame([], SCHEMA), "text", *models)
     assert token_links.with_link_counts(coded, "tokens").collect() == []
+
+
+def test_freed_memory_goes_back_to_the_system():
+    def resident():
+        with open("/proc/self/statm") as sizes:
+            return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    blocks = [bytes(2000) for _ in range(100_000)]
+    last = blocks[-1]  # keeps the C library from shrinking its heap by itself
+    del blocks
+    before = resident()
+    token_links.release_memory()
+    assert resident() < before - 100_000_000, len(last)
