@@ -2,21 +2,23 @@
 
 Sorting the suffixes of a whole corpus takes one machine. Here a sampled key says which windows can be
 equal: the smallest hash among the short strings inside a window. Windows side by side mostly share their
-key and travel as one segment; only segments whose key occurs again leave their document. Segments with one
-key meet in one task, and sorting their suffixes shows which windows really are equal. Where too many segments
+key and form one segment. Only its key, digest and place leave the document, which is enough to find whole
+copies; the bytes follow where different segments have one key. These meet in one task, and sorting their
+suffixes shows which windows really are equal. Where too many segments
 have one key, as around a common line, their windows are compared by digest instead, on all machines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from lakeintake.llm.hashing import Slices
 from lakeintake.llm.suffixes import sorted_suffixes
@@ -25,16 +27,18 @@ from lakeintake.session import run_folder
 WINDOW, SAMPLED = 100, 32
 STRINGS = WINDOW - SAMPLED + 1
 LONGEST_RUN = STRINGS  # windows in a segment; only texts that repeat at once have longer runs
+COLUMN = 4  # bytes that sorting takes at once; windows are a multiple
 COLLECTION = 2000  # segments whose suffixes are sorted together, if their keys allow
 
 
 def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every ``width`` neighbours."""
-    rows = np.pad(values, (0, -len(values) % width), constant_values=np.iinfo(values.dtype).max).reshape(-1, width)
-    from_left = np.minimum.accumulate(rows, axis=1).ravel()
-    from_right = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-    n = len(values) - width + 1
-    return np.minimum(from_right[:n], from_left[width - 1 : width - 1 + n])
+    known = 1
+    while known < width:
+        step = min(known, width - known)
+        values = np.minimum(values[:-step], values[step:])
+        known += step
+    return values
 
 
 def window_keys(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -47,62 +51,82 @@ def window_keys(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.unique(keys[1:][hashes[: len(keys) - 1] == keys[1:]])
 
 
-def _changed(keys: np.ndarray) -> np.ndarray:
-    """Marks the first window of each run with one key."""
-    changed = np.ones(len(keys), bool)
-    changed[1:] = keys[1:] != keys[:-1]
-    return changed
-
-
 def segments(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First window and number of windows of each run with one key; long runs are cut."""
-    at = np.arange(len(keys))
-    starts = np.flatnonzero((at - np.maximum.accumulate(np.where(_changed(keys), at, 0))) % LONGEST_RUN == 0)
-    return starts, np.diff(starts, append=len(keys))
+    starts = np.concatenate((np.zeros(len(keys[:1]), np.int64), np.flatnonzero(keys[1:] != keys[:-1]) + 1))
+    counts = np.diff(starts, append=len(keys))
+    if counts.max(initial=0) > LONGEST_RUN:
+        parts = -(-counts // LONGEST_RUN)
+        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        starts = np.repeat(starts, parts) + LONGEST_RUN * part
+        counts = np.diff(starts, append=len(keys))
+    return starts, counts
 
 
 def _text(value: object) -> bytes:
     return (value or "").encode("utf-8")
 
 
-def _document_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Key, digest and place of every segment; ``repeats`` marks those that may hold a window twice."""
     for batch in batches:
-        found = [np.zeros(0, np.int64)]
-        for text in batch["text"]:
-            keys, again = window_keys(_text(text.as_py()))
-            found.append(np.concatenate((keys[_changed(keys)], again)))
-        ids = batch["id"].take(pa.array(np.repeat(np.arange(len(batch)), list(map(len, found[1:])))))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), ids], ["key", "id"])
-
-
-def _shared_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, digests, starts, ends, repeats = ([np.zeros(0, kind)] for kind in (np.int64, np.uint64, np.int32, np.int32, bool))
+        for value in batch["text"]:
+            text = _text(value.as_py())
+            found, again = window_keys(text)
+            first, count = segments(found)
+            end = first + count + (WINDOW - 1)
+            digest = [xxh3_64_intdigest(text[i:j]) for i, j in zip(first.tolist(), end.tolist())]
+            keys.append(found[first])
+            digests.append(np.array(digest, np.uint64))
+            starts.append(first.astype(np.int32))
+            ends.append(end.astype(np.int32))
+            repeats.append(np.isin(keys[-1], again) if len(again) else np.zeros(len(first), bool))
+        ids = batch["id"].take(pa.array(np.repeat(np.arange(len(batch)), list(map(len, keys[1:])))))
+        columns = [np.concatenate(x) for x in (keys, digests, starts, ends, repeats)]
+        columns[1] = columns[1].view(np.int64)
+        yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["id", "key", "digest", "start", "end", "repeats"])
+
+
+def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the wanted segments of each text."""
     for batch in batches:
-        rows = []
-        for id, value, shared in zip(batch["id"], batch["text"], batch["shared"]):
-            text = _text(value)
-            keys, again = window_keys(text)
-            starts, counts = segments(keys)
-            wanted = np.isin(keys[starts], shared)
-            keys, starts, counts = keys[starts[wanted]], starts[wanted], counts[wanted]
-            for key, start, count, repeats in zip(keys.tolist(), starts.tolist(), counts.tolist(), np.isin(keys, again)):
-                end = start + count + WINDOW - 1
-                rows.append((key, xxh3_128_digest(text[start:end]), id, start, end, text[start:end], repeats))
-        yield pd.DataFrame(rows, columns=["key", "digest", "id", "start", "end", "segment", "repeats"])
+        batch = batch.filter(batch["wanted"].is_valid())
+        wanted = batch["wanted"].flatten()
+        key, digest, start, end, n = (wanted.field(name) for name in ("key", "digest", "start", "end", "n"))
+        counts = batch["wanted"].value_lengths().to_numpy()
+        places = zip(start.to_pylist(), end.to_pylist())
+        cut = [text[i:j] for text, count in zip(map(_text, batch["text"].to_pylist()), counts) for i, j in islice(places, count)]
+        ids = batch["id"].take(pa.array(np.repeat(np.arange(len(batch)), counts)))
+        columns = [key, ids, start.cast(pa.int64()), pa.array(cut, pa.binary()), n]
+        digests = np.array([xxh3_64_intdigest(segment) for segment in cut], np.uint64).view(np.int64)
+        same = pa.array(digests == digest.to_numpy())  # not so in another text with the same id
+        yield pa.RecordBatch.from_arrays(columns, ["key", "id", "start", "segment", "n"]).filter(same)
 
 
 def _later_windows(collection: pd.DataFrame) -> pd.DataFrame:
     """Runs of windows that also start earlier in the collection."""
     lengths = collection["segment"].str.len().to_numpy()
-    ends = np.cumsum(lengths)
-    symbols = np.frombuffer(b"".join(collection["segment"]), np.uint8)
-    suffixes, prefixes = sorted_suffixes(symbols, ends)
+    begins = np.cumsum(lengths) - lengths
+    data = b"".join(collection["segment"])
+    columns = np.ndarray(len(data) - COLUMN + 1, np.uint32, data, strides=1)  # the COLUMN bytes from every place on
+    # Each segment gives one string of columns for every place in a column where a window can start.
+    shifts = np.arange(COLUMN)
+    counts = ((lengths[:, None] - shifts) // COLUMN).ravel()
+    ends = np.cumsum(counts)
+    places = np.repeat((begins[:, None] + shifts).ravel() - COLUMN * (ends - counts), counts) + COLUMN * np.arange(ends[-1])
+    suffixes, prefixes = sorted_suffixes(columns[places], ends)
     string = np.searchsorted(ends, suffixes, side="right").clip(max=len(ends) - 1)
-    whole = suffixes + WINDOW <= ends[string]
-    group = np.cumsum(prefixes < WINDOW)[whole]
-    string, offset = string[whole], (suffixes - ends[string] + lengths[string])[whole]
-    ids, starts = collection["id"].to_numpy()[string], collection["start"].to_numpy()[string] + offset
+    whole = suffixes + WINDOW // COLUMN <= ends[string]
+    group = np.cumsum(prefixes < WINDOW // COLUMN)[whole]
+    segment, place = string[whole] // COLUMN, places[suffixes[whole]]
+    ids, starts = collection["id"].to_numpy()[segment], collection["start"].to_numpy()[segment] + place - begins[segment]
     order = np.lexsort((starts, ids, group))
-    later = order[1:][group[order][1:] == group[order][:-1]]
+    group, ids, starts = group[order], ids[order], starts[order]
+    opens = np.ones(len(order), bool)
+    opens[1:] = group[1:] != group[:-1]
+    first = np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))
+    later = (ids != ids[first]) | (starts != starts[first])
     ids, starts = ids[later], starts[later]
     order = np.lexsort((starts, ids))
     ids, starts = ids[order], starts[order]
@@ -152,7 +176,7 @@ def _later_by_digest(segments: DataFrame) -> DataFrame:
 
 
 def _stored(rows: DataFrame) -> DataFrame:
-    """Writes rows to the shared folder, compressed: segments overlap and repeat, and pack to a fraction."""
+    """Writes rows to the shared folder, as several steps read them."""
     folder = run_folder(rows.sparkSession, "repeats")
     rows.write.option("compression", "zstd").parquet(folder)
     return rows.sparkSession.read.parquet(folder)
@@ -165,22 +189,24 @@ def repeated_spans(docs: DataFrame, id: str, text: str) -> DataFrame:
     the first of them; all others are repeated from end to end.
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    keys = texts.mapInArrow(_document_keys, "key long, id long")
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    shared = keys.join(shared, "key", "left_semi").groupBy("id").agg(F.collect_set("key").alias("shared"))
-    schema = "key long, digest binary, id long, start long, end long, segment binary, repeats boolean"
-    found = _stored(texts.join(shared, "id").mapInPandas(_shared_segments, schema))
-
-    place = F.struct("id", "start")
-    firsts = found.groupBy("key", "digest").agg(
-        F.min(place).alias("first"), F.min("segment").alias("segment"), F.max("repeats").alias("repeats")
-    )
-    firsts = _stored(firsts)
-    copies = found.join(firsts.select("key", "digest", "first"), ["key", "digest"]).where(place != F.col("first"))
-    copies = copies.select("id", "start", "end")
-    several = firsts.groupBy("key").agg(F.count("*").alias("n"), F.max("repeats").alias("repeats"))
+    columns = "id long, key long, digest long, start int, end int, repeats boolean"
+    same_key = Window.partitionBy("key").orderBy("digest", "id", "start")
+    equal = Window.partitionBy("key", "digest").orderBy("id", "start")
+    found = texts.where("id IS NOT NULL").mapInArrow(_document_segments, columns)
+    found = found.select("*", F.lag("key").over(same_key).alias("before"), F.lead("key").over(same_key).alias("behind"))
+    found = found.select("*", F.rank().over(equal).alias("rank"), F.row_number().over(equal).alias("number"))
+    found = found.where("(before IS NOT NULL OR behind IS NOT NULL OR repeats) AND (rank > 1 OR number = 1)")
+    found = _stored(found.select("key", "digest", "id", "start", "end", "repeats", (F.col("rank") > 1).alias("is_copy")))
+
+    copies = found.where("is_copy").select("id", F.col("start").cast("long"), F.col("end").cast("long"))
+    firsts = found.where("NOT is_copy")
+    several = found.groupBy("key").agg(F.count_if(~F.col("is_copy")).alias("n"), F.max("repeats").alias("repeats"))
     unsure = firsts.drop("repeats").join(several.where("n > 1 OR repeats").select("key", "n"), "key")
-    unsure = unsure.select("key", "first.id", "first.start", "segment", "n")
+    unsure = unsure.groupBy("id").agg(F.collect_list(F.struct("key", "digest", "start", "end", "n")).alias("wanted"))
+    # A left join, like the one that removes the spans: both then read the texts from one shuffle.
+    unsure = texts.join(unsure, "id", "left").mapInArrow(
+        _cut_segments, "key long, id long, start long, segment binary, n long"
+    )
     few = unsure.where(F.col("n") <= COLLECTION).drop("n")
     later = few.repartition("key").sortWithinPartitions("key").mapInPandas(_compare, "id long, start long, end long")
     return copies.union(later).union(_later_by_digest(unsure.where(F.col("n") > COLLECTION)))

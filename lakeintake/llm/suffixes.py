@@ -11,12 +11,29 @@ from __future__ import annotations
 import numpy as np
 
 END = 0
+BLOCK = 64
+
+
+def _least(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Smallest of ``values[first:end]`` for each pair; 255 where that is empty."""
+    order = np.argsort(-first)  # falling, so that nothing between two ranges is read
+    first, end = first[order], end[order]
+    least = np.empty(len(order), np.uint8)
+    least[order] = np.minimum.reduceat(np.append(values, 255), np.stack((first, end), axis=1).ravel())[::2]
+    least[order[first >= end]] = 255
+    return least
 
 
 def _least_between(prefixes: np.ndarray, after: np.ndarray, upto: np.ndarray) -> np.ndarray:
-    """Smallest of ``prefixes[after + 1 : upto + 1]`` for each pair."""
-    bounds = np.stack((after + 1, upto + 1), axis=1).ravel()
-    return np.minimum.reduceat(np.append(prefixes, 255), bounds)[::2]
+    """Smallest of ``prefixes[after + 1 : upto + 1]`` for each pair; whole blocks are looked up by their minimum."""
+    if not len(after):
+        return np.zeros(0, np.uint8)
+    first, end = after + 1, upto + 1
+    blocks = np.minimum.reduceat(prefixes, np.arange(0, len(prefixes), BLOCK))
+    first_block, end_block = -(-first // BLOCK), end // BLOCK
+    head = _least(prefixes, first, np.minimum(first_block * BLOCK, end))
+    tail = _least(prefixes, np.maximum(end_block * BLOCK, first), end)
+    return np.minimum(np.minimum(head, tail), _least(blocks, np.minimum(first_block, end_block), end_block))
 
 
 def sorted_suffixes(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -27,46 +44,42 @@ def sorted_suffixes(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray,
     """
     first = np.concatenate(([0], ends[:-1]))
     used, symbols = np.unique(symbols, return_inverse=True)
-    kind = np.uint8 if len(used) < 255 else np.uint16  # the narrower, the faster it sorts
+    kind = np.min_scalar_type(len(used) + 1)  # the narrower, the faster it sorts
     before = np.append(symbols + 1, END).astype(kind)  # END sorts before every symbol
     transform = np.where(ends > first, before[ends - 1], END).astype(kind)
-    starts, prefixes = ends.copy(), np.zeros(len(ends), np.uint8)
-    newest = np.arange(len(ends))  # where the suffixes of the last round stand
-    strings = np.arange(len(ends))
+    starts, prefixes = ends.astype(np.int32), np.zeros(len(ends), np.uint8)
+    newest = np.arange(len(ends))  # where the suffixes of the last round stand, in order
+    strings, length = newest, 0
     while True:
         longer = transform[newest] != END
-        newest, strings = newest[longer], strings[longer]
+        newest, strings, length = newest[longer], strings[longer], length + 1
         if not len(newest):
             return starts, prefixes
         order = np.argsort(transform, kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        sorted_symbols = transform[order]
+        sorted_before = np.concatenate(([0], np.cumsum(np.bincount(transform, minlength=len(used) + 1))))
+        is_newest = np.zeros(len(order), bool)
+        is_newest[newest] = True
+        at = np.flatnonzero(is_newest[order])
+        remainder = order[at]
+        strings = strings[np.searchsorted(newest, remainder)]
         # Suffixes that start with a symbol stand after the empty ones, in the order of their remainders.
-        shift = len(ends) - np.searchsorted(sorted_symbols, END, side="right")
-        at = rank[newest]
-        by_place = np.argsort(at)
-        at, strings, remainder = at[by_place], strings[by_place], newest[by_place]
-        place = at + shift
+        place = at + len(ends) - sorted_before[1]
 
         symbol = transform[remainder]
-        has_previous = sorted_symbols[at - 1] == symbol
-        has_previous &= at > 0
+        has_previous = at > sorted_before[symbol]
         common = np.zeros(len(at), np.uint8)
         common[has_previous] = 1 + _least_between(prefixes, order[at[has_previous] - 1], remainder[has_previous])
-        following = np.minimum(at + 1, len(order) - 1)
-        has_next = (sorted_symbols[following] == symbol) & (at + 1 < len(order))
-        next_common = 1 + _least_between(prefixes, remainder[has_next], order[following[has_next]])
+        has_next = at + 1 < sorted_before[symbol.astype(np.int64) + 1]
+        next_common = 1 + _least_between(prefixes, remainder[has_next], order[at[has_next] + 1])
 
-        size = len(starts) + len(place)
-        old = np.ones(size, bool)
+        old = np.ones(len(starts) + len(place), bool)
         old[place] = False
+        old = np.flatnonzero(old)
         grown = []
-        start = starts[remainder] - 1
-        string_start = first[strings]
-        ahead = np.where(start > string_start, before[start - 1], END)
+        start = ends[strings] - length
+        ahead = np.where(start > first[strings], before[start - 1], END)
         for kept, new in ((transform, ahead), (starts, start), (prefixes, common)):
-            column = np.empty(size, kept.dtype)
+            column = np.empty(len(starts) + len(place), kept.dtype)
             column[old] = kept
             column[place] = new
             grown.append(column)

@@ -136,6 +136,26 @@ def test_repeats_equal_brute_force(docs):
     assert_repeats_equal_brute_force(docs)
 
 
+def test_bytes_of_repeats_are_not_stored(docs, monkeypatch):
+    store, kinds = repeated_text._stored, []
+
+    def noted(rows):
+        kinds.extend(kind for _, kind in rows.dtypes)
+        return store(rows)
+
+    monkeypatch.setattr(repeated_text, "_stored", noted)
+    repeated_text.repeated_spans(docs, "doc_id", "text")
+    assert kinds and not {"binary", "string"} & set(kinds)
+
+
+def test_rows_given_twice_do_not_repeat_themselves(spark):
+    chosen = random.Random(3)
+    text = "".join(chosen.choices("abcdefgh ", k=400))
+    rows = [(1, text), (1, text), (2, text[:150] + "-" + text[150:])]
+    found = repeated_text.without_repeats(spark.createDataFrame(rows, "id long, text string"), "id", "text")
+    assert sorted((row.id, row.n_removed) for row in found.collect()) == [(1, 0), (1, 0), (2, 400)]
+
+
 def test_segments_around_a_common_line_are_not_sorted_in_one_task(spark, monkeypatch):
     compare, chosen = repeated_text._compare, random.Random(8)
 
